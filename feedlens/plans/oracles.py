@@ -1,0 +1,7 @@
+"""DuckDB statements of what the deterministic jobs return."""
+
+from __future__ import annotations
+
+
+def oracle_statements() -> dict[str, str]:
+    return {}
