@@ -36,8 +36,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.functions.expressions import safe_ratio, uniform_hash
-from feedlens.functions.joins import join_small
+from feedlens.functions.joins import BROADCAST_ROW_LIMIT, join_small
 from feedlens.operators.hypothesis_tests import welch_from_summaries
+from feedlens.session import materialize
 
 def _bootstrap_partials(replicates: int, seed: int, key_cols: list[str]):
     """mapInPandas body: per task, partial weighted sums per key and replicate.
@@ -97,7 +98,10 @@ def poisson_bootstrap(
             T.StructField("w_views", T.LongType()),
         ]
     )
-    partial = pairs.mapInPandas(_bootstrap_partials(replicates, seed, keys), schema)
+    # Pairs are few rows that each expand to `replicates` draws: spread them over every core.
+    parts = pairs.sparkSession.sparkContext.defaultParallelism
+    spread = pairs.repartition(parts, *keys, "likes", "views")
+    partial = spread.mapInPandas(_bootstrap_partials(replicates, seed, keys), schema)
     return (
         partial.groupBy(*keys, "replicate")
         .agg(F.sum("w_likes").alias("w_likes"), F.sum("w_views").alias("w_views"))
@@ -197,7 +201,13 @@ def subsample_arms(
     every listed arm must have at least ``size`` eligible rows.
     """
     spark = eligible.sparkSession
-    with_q = join_small(eligible, rates, group_col, "inner")
+    arms = rates.count()
+    # The draw expands a small unit table into about replicates * (size + slack)
+    # rows per arm: spread the units so the expansion runs on every core.
+    expected = replicates * (size + 5.0 * math.sqrt(size) + 10.0) * max(arms, 1)
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(expected / 1_000_000))
+    small = F.broadcast(rates) if arms <= BROADCAST_ROW_LIMIT else rates
+    with_q = eligible.join(small, group_col, "inner").repartition(parts, "user_id")
     schema = T.StructType(
         [eligible.schema[group_col], eligible.schema["user_id"], eligible.schema[value]]
         + [T.StructField("replicate", T.IntegerType()), T.StructField("_u", T.DoubleType())]
@@ -207,7 +217,9 @@ def subsample_arms(
     )
     rank_w = Window.partitionBy("replicate", group_col).orderBy("_u", "user_id")
     ranked = candidates.withColumn("_rank", F.row_number().over(rank_w)).where(F.col("_rank") <= size)
-    chosen = ranked.select("replicate", group_col, "user_id", value)
+    # Materialize the draw once in the shared checkpoint folder: it feeds both
+    # the completeness check and the result, and must not be drawn twice.
+    chosen = materialize(ranked.select("replicate", group_col, "user_id", value), "subsample")
 
     # Replicates (per arm) with fewer than `size` candidates: redraw exactly from all rows.
     filled = (

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -79,3 +80,16 @@ def table_exists(spark: SparkSession, path: str) -> bool:
             return False
         raise
     return True
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    Cuts the lineage like a checkpoint, but computes the rows only once (an
+    RDD checkpoint recomputes its input to save it) and stores them
+    compressed. The folder is unique to this call.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

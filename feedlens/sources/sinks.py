@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.schemas import CUBE_SCHEMA, OUTBOX_SCHEMA
-from feedlens.session import checkpoint_dir, table_exists
+from feedlens.session import materialize, table_exists
 
 
 def _conform(df: DataFrame, schema) -> DataFrame:
@@ -100,14 +100,13 @@ def write_outbox(messages: DataFrame, path: str) -> DataFrame:
 
     Keys are compared exactly against everything already in the outbox, and
     the candidates are de-duplicated by key, so a replayed run appends
-    nothing. The new rows are checkpointed (written to the shared checkpoint
-    folder) before the append, so the anti-join is never re-run against the
-    outbox it is changing.
+    nothing. The new rows are materialized in the shared checkpoint folder
+    before the append, so the anti-join is never re-run against the outbox
+    it is changing.
     """
     spark = messages.sparkSession
-    checkpoint_dir(spark)
     messages = _conform(messages, OUTBOX_SCHEMA).dropDuplicates(["message_key"])
     sent = read_outbox_table(spark, path).select("message_key").distinct()
-    new = messages.join(sent, "message_key", "left_anti").checkpoint(eager=True)
+    new = materialize(messages.join(sent, "message_key", "left_anti"), "outbox")
     new.write.mode("append").parquet(path)
     return new
