@@ -1,7 +1,9 @@
-"""DuckDB statements of what the deterministic jobs return."""
+"""DuckDB statements of what the deterministic jobs return, by job name."""
 
 from __future__ import annotations
 
+from feedlens.plans.reference_sql import statements
+
 
 def oracle_statements() -> dict[str, str]:
-    return {}
+    return statements()
