@@ -102,10 +102,13 @@ def mann_whitney(
     ).withColumn("k", F.col("ca") + F.col("cb"))
 
     # Range boundaries per key: approximate quantiles of the distinct values.
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = distinct.groupBy(*by).agg(F.percentile_approx("v", probs, 10_000).alias("_bounds"))
-    cut = distinct.join(bounds, by, "inner")
-    cut = cut.withColumn("range", F.size(F.filter("_bounds", lambda x: x < F.col("v")))).drop("_bounds")
+    if ranges > 1:
+        probs = [i / ranges for i in range(1, ranges)]
+        bounds = distinct.groupBy(*by).agg(F.percentile_approx("v", probs, 10_000).alias("_bounds"))
+        cut = distinct.join(bounds, by, "inner")
+        cut = cut.withColumn("range", F.size(F.filter("_bounds", lambda x: x < F.col("v")))).drop("_bounds")
+    else:
+        cut = distinct.withColumn("range", F.lit(0))
 
     within = Window.partitionBy(*by, "range").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
     cut = cut.withColumn("_before_in_range", F.coalesce(F.sum("k").over(within), F.lit(0.0)))

@@ -59,8 +59,8 @@ def ingest(df: DataFrame, schema: T.StructType, rejection: Column, target: str,
     valid.write.mode("overwrite").partitionBy("event_date").parquet(target)
     invalid.write.mode("overwrite").parquet(quarantine)
     spark = df.sparkSession
-    cols = [f.name for f in schema.fields] + ["event_date"]
-    return spark.read.parquet(target).select(*cols)
+    written = T.StructType(schema.fields + [T.StructField("event_date", T.DateType())])
+    return spark.read.schema(written).parquet(target)
 
 
 def ingest_feed_actions(df: DataFrame, target: str, quarantine: str) -> DataFrame:
