@@ -186,20 +186,8 @@ def _sampling_rate(size: int, n: "F.Column") -> "F.Column":
     return F.least(F.lit(1.0), F.lit(size + slack) / n.cast("double"))
 
 
-def subsample_arms(
-    eligible: DataFrame,
-    rates: DataFrame,
-    size: int,
-    replicates: int,
-    seed: int,
-    value: str = "ctr",
-    group_col: str = "exp_group",
-) -> DataFrame:
-    """``size`` distinct rows per replicate and arm, for the arms listed in ``rates``.
-
-    ``rates`` has one row per arm to sample with its candidate rate ``_q``;
-    every listed arm must have at least ``size`` eligible rows.
-    """
+def _draw(eligible: DataFrame, rates: DataFrame, size: int, replicates: int, seed: int, value: str, group_col: str):
+    """The ranked candidates (rank <= size) and the (replicate, arm) pairs that need a draw."""
     spark = eligible.sparkSession
     arms = rates.count()
     # The draw expands a small unit table into about replicates * (size + slack)
@@ -217,29 +205,79 @@ def subsample_arms(
     )
     rank_w = Window.partitionBy("replicate", group_col).orderBy("_u", "user_id")
     ranked = candidates.withColumn("_rank", F.row_number().over(rank_w)).where(F.col("_rank") <= size)
-    # Materialize the draw once in the shared checkpoint folder: it feeds both
-    # the completeness check and the result, and must not be drawn twice.
-    chosen = materialize(ranked.select("replicate", group_col, "user_id", value), "subsample")
-
-    # Replicates (per arm) with fewer than `size` candidates: redraw exactly from all rows.
-    filled = (
-        chosen.groupBy("replicate", group_col).agg(F.count(F.lit(1)).alias("_got"))
-        .where(F.col("_got") >= size)
-        .select("replicate", group_col)
-    )
     all_reps = spark.range(1, replicates + 1).select(F.col("id").cast("int").alias("replicate"), F.lit(1).alias("_one"))
     needed = join_small(all_reps, rates.select(group_col, F.lit(1).alias("_one")), "_one").drop("_one")
-    missing = needed.join(filled, ["replicate", group_col], "left_anti")
+    return ranked.select("replicate", group_col, "user_id", value), needed
+
+
+def _redraw(eligible: DataFrame, missing: DataFrame, size: int, seed: int, value: str, group_col: str) -> DataFrame:
+    """Exact draw from all eligible rows for the (replicate, arm) pairs in ``missing``."""
+    rank_w = Window.partitionBy("replicate", group_col).orderBy("_u", "user_id")
     redraw = join_small(eligible, missing, group_col, "inner").withColumn(
         "_u", uniform_hash(F.lit(seed), F.lit(11), F.col(group_col), F.col("replicate"), F.col("user_id"))
     )
-    redrawn = (
+    return (
         redraw.withColumn("_rank", F.row_number().over(rank_w))
         .where(F.col("_rank") <= size)
         .select("replicate", group_col, "user_id", value)
     )
+
+
+def _summaries(rows: DataFrame, value: str, group_col: str) -> DataFrame:
+    v = F.col(value).cast("double")
+    return rows.groupBy("replicate", group_col).agg(
+        F.count(v).alias("n"), F.avg(v).alias("mean"), F.var_samp(v).alias("var")
+    )
+
+
+def subsample_arms(
+    eligible: DataFrame,
+    rates: DataFrame,
+    size: int,
+    replicates: int,
+    seed: int,
+    value: str = "ctr",
+    group_col: str = "exp_group",
+) -> DataFrame:
+    """``size`` distinct rows per replicate and arm, for the arms listed in ``rates``.
+
+    ``rates`` has one row per arm to sample with its candidate rate ``_q``;
+    every listed arm must have at least ``size`` eligible rows.
+    """
+    ranked, needed = _draw(eligible, rates, size, replicates, seed, value, group_col)
+    # Materialize the draw once in the shared checkpoint folder: it feeds both
+    # the completeness check and the result, and must not be drawn twice.
+    chosen = materialize(ranked, "subsample")
+    filled = (
+        chosen.groupBy("replicate", group_col).agg(F.count(F.lit(1)).alias("_got"))
+        .where(F.col("_got") >= size)
+        .select("replicate", group_col)
+    )
+    missing = needed.join(filled, ["replicate", group_col], "left_anti")
     complete = chosen.join(filled, ["replicate", group_col], "left_semi")
-    return complete.unionByName(redrawn)
+    return complete.unionByName(_redraw(eligible, missing, size, seed, value, group_col))
+
+
+def subsample_summaries(
+    eligible: DataFrame,
+    rates: DataFrame,
+    size: int,
+    replicates: int,
+    seed: int,
+    value: str = "ctr",
+    group_col: str = "exp_group",
+) -> DataFrame:
+    """Count, mean and variance of each (replicate, arm) subsample of ``subsample_arms``.
+
+    The same draw, reduced before anything is stored: only one summary row
+    per replicate and arm is materialized, never the chosen rows.
+    """
+    ranked, needed = _draw(eligible, rates, size, replicates, seed, value, group_col)
+    stats = materialize(_summaries(ranked, value, group_col), "subsample-summaries")
+    filled = stats.where(F.col("n") >= size)
+    missing = needed.join(filled.select("replicate", group_col), ["replicate", group_col], "left_anti")
+    redrawn = _summaries(_redraw(eligible, missing, size, seed, value, group_col), value, group_col)
+    return filled.unionByName(redrawn)
 
 
 def _eligible(units: DataFrame, value: str, group_col: str) -> DataFrame:
@@ -248,6 +286,23 @@ def _eligible(units: DataFrame, value: str, group_col: str) -> DataFrame:
     )
 
 
+def _checked_rates(units: DataFrame, groups, size: int, value: str, group_col: str):
+    """(eligible rows of the arms, candidate rate per arm); fails on a short arm."""
+    spark = units.sparkSession
+    groups = [int(g) for g in groups]
+    eligible = _eligible(units, value, group_col).where(F.col(group_col).isin(groups))
+    counts = eligible.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
+    wanted = spark.createDataFrame([(g,) for g in groups], T.StructType([T.StructField(group_col, T.IntegerType())]))
+    n = F.coalesce(F.col("_n"), F.lit(0))
+    failure = F.raise_error(
+        F.concat(F.lit("arm "), F.col(group_col).cast("string"), F.lit(f" has fewer than {size} eligible units"))
+    )
+    rates = wanted.join(counts, group_col, "left").select(
+        group_col, F.when(n >= F.lit(size), _sampling_rate(size, n)).otherwise(failure).alias("_q")
+    )
+    return eligible, rates
+
+
 def repeated_subsample(
     units: DataFrame,
     groups,
@@ -262,21 +317,32 @@ def repeated_subsample(
     Eligible units have a non-null ``value``. Fails when an arm has fewer
     than ``size`` eligible units.
     """
-    spark = units.sparkSession
-    groups = [int(g) for g in groups]
-    eligible = _eligible(units, value, group_col).where(F.col(group_col).isin(groups))
-    counts = eligible.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
-    wanted = spark.createDataFrame([(g,) for g in groups], T.StructType([T.StructField(group_col, T.IntegerType())]))
-    n = F.coalesce(F.col("_n"), F.lit(0))
-    failure = F.raise_error(
-        F.concat(F.lit("arm "), F.col(group_col).cast("string"), F.lit(f" has fewer than {size} eligible units"))
-    )
-    rates = wanted.join(counts, group_col, "left").select(
-        group_col, F.when(n >= F.lit(size), _sampling_rate(size, n)).otherwise(failure).alias("_q")
-    )
+    eligible, rates = _checked_rates(units, groups, size, value, group_col)
     return subsample_arms(eligible, rates, size, replicates, seed, value, group_col)
 
 
+def aa_test_pvalues(
+    units: DataFrame,
+    a,
+    b,
+    size: int = 500,
+    replicates: int = 10_000,
+    seed: int = 0,
+    value: str = "ctr",
+    group_col: str = "exp_group",
+) -> DataFrame:
+    """One Welch test per replicate on the subsamples of ``repeated_subsample``.
+
+    Same draws and values as ``aa_pvalues(repeated_subsample(...))``, but
+    only per-replicate summaries are ever stored.
+    """
+    eligible, rates = _checked_rates(units, [a, b], size, value, group_col)
+    stats = subsample_summaries(eligible, rates, size, replicates, seed, value, group_col)
+    sa = stats.where(F.col(group_col) == F.lit(a)).drop(group_col)
+    sb = stats.where(F.col(group_col) == F.lit(b)).drop(group_col)
+    return welch_from_summaries(sa, sb, ["replicate"]).select("replicate", "t", "df", "pvalue")
+
+
 def aa_all_pairs(
     units: DataFrame,
     size: int = 500,
@@ -295,11 +361,7 @@ def aa_all_pairs(
     eligible = _eligible(units, value, group_col)
     counts = eligible.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
     rates = counts.where(F.col("_n") >= size).select(group_col, _sampling_rate(size, F.col("_n")).alias("_q"))
-    chosen = subsample_arms(eligible, rates, size, replicates, seed, value, group_col)
-    v = F.col(value).cast("double")
-    stats = chosen.groupBy("replicate", group_col).agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.var_samp(v).alias("var")
-    )
+    stats = subsample_summaries(eligible, rates, size, replicates, seed, value, group_col)
     arms = units.select(group_col).distinct().withColumn("_one", F.lit(1))
     pairs = (
         arms.select(F.col(group_col).alias("group_a"), "_one")

@@ -26,11 +26,10 @@ from feedlens.operators.experiments import (
 from feedlens.operators.hypothesis_tests import mann_whitney, welch_ttest
 from feedlens.operators.resampling import (
     aa_all_pairs,
-    aa_pvalues,
+    aa_test_pvalues,
     bootstrap_difference,
     false_positive_rate,
     poisson_bootstrap,
-    repeated_subsample,
     summarize_difference,
 )
 
@@ -193,7 +192,7 @@ def aa_test_report(
         F.count_if(F.col("exp_group") == a).alias("n_a"), F.count_if(F.col("exp_group") == b).alias("n_b")
     )
     full = welch_ttest(units, "ctr", "exp_group", a, b).select("t", "pvalue")
-    rate = false_positive_rate(aa_pvalues(repeated_subsample(units, [a, b], size, replicates, seed), a, b), alpha)
+    rate = false_positive_rate(aa_test_pvalues(units, a, b, size, replicates, seed), alpha)
     k = F.lit(0).alias("_k")
     out = sizes.select("*", k).join(full.select("*", k), "_k").join(rate.select("rate", k), "_k")
     return out.select(

@@ -115,3 +115,15 @@ def test_poisson_weights_have_unit_mean_and_variance(spark):
     # ctr is 1 whenever the weight is positive, so P(w = 0) = e^-1 shows as the share of nulls.
     zero = draws.where(F.col("ctr").isNull()).count() / draws.count()
     assert abs(zero - math.exp(-1)) < 4 * math.sqrt(math.exp(-1) * (1 - math.exp(-1)) / draws.count())
+
+
+def test_summary_path_equals_row_path(spark):
+    from feedlens.operators.resampling import aa_test_pvalues
+
+    units = make_units(spark, {2: 150, 3: 140}, seed=8)
+    rows = aa_pvalues(repeated_subsample(units, [2, 3], 50, 200, seed=4), 2, 3)
+    fast = aa_test_pvalues(units, 2, 3, 50, 200, seed=4)
+    a = {r["replicate"]: (r["t"], r["pvalue"]) for r in rows.collect()}
+    b = {r["replicate"]: (r["t"], r["pvalue"]) for r in fast.collect()}
+    assert a.keys() == b.keys() and len(a) == 200
+    assert all(a[k][0] == pytest.approx(b[k][0], rel=1e-12) for k in a)
