@@ -498,6 +498,51 @@ zz AS (SELECT *, (abs(u - na * nb / 2) - 0.5) / sigma AS z FROM z)
 SELECT na::BIGINT AS n_a, nb::BIGINT AS n_b, u, z, {_normal_tail('z')} AS pvalue FROM zz
 """
 
+# Outbox, ingestion and streams --------------------------------------------------
+
+NOTIFICATION_OUTBOX_MERGE = f"""
+WITH report AS ({FULL_DAILY_REPORT}),
+alerts AS ({METRIC_ALERTS}),
+candidates AS (
+    SELECT 'report|2026-03-28|full' AS message_key, 'report' AS kind WHERE EXISTS (SELECT 1 FROM report)
+    UNION ALL
+    SELECT 'alert|' || strftime(timezone('UTC', ts), '%Y-%m-%dT%H:%M') || '|' || metric, 'alert' FROM alerts
+)
+SELECT DISTINCT message_key, kind FROM candidates
+WHERE message_key NOT IN (SELECT message_key FROM sent_notifications)
+"""
+
+_FEED_COLUMNS = "user_id, post_id, action, time, received_at, gender, age, country, city, os, source, exp_group"
+_MESSAGE_COLUMNS = "user_id, receiver_id, time, received_at, gender, age, country, city, os, source, exp_group"
+
+INGEST_FEED_ACTIONS = f"""
+SELECT {_FEED_COLUMNS}, {_date('time')} AS event_date FROM feed_actions
+WHERE user_id IS NOT NULL AND time IS NOT NULL AND action IN ('view', 'like')
+"""
+
+INGEST_MESSAGE_ACTIONS = f"""
+SELECT {_MESSAGE_COLUMNS}, {_date('time')} AS event_date FROM message_actions
+WHERE user_id IS NOT NULL AND time IS NOT NULL
+"""
+
+# Eligible rows reached the log within 15 minutes of their event time; a window is
+# final once its end is at or before the latest event time minus those 15 minutes.
+_ELIGIBLE = "time IS NOT NULL AND epoch_us(received_at) - epoch_us(time) <= 900000000"
+_CUTOFF = """(SELECT max(t) - INTERVAL 15 MINUTE FROM (
+    SELECT time AS t FROM feed_actions UNION ALL SELECT time FROM message_actions))"""
+_STREAM_WIDE = f"""
+SELECT * FROM ({_interval_wide(900, _ELIGIBLE)}) w
+WHERE ts + INTERVAL 15 MINUTE <= {_CUTOFF}"""
+
+STREAM_INTERVAL_METRICS = f"""
+SELECT ts, users_feed, users_msg, likes, views, ctr, messages_sent FROM ({_STREAM_WIDE}) s
+"""
+
+STREAM_ALERTS = f"""
+SELECT ts, metric, value, up_band, low_band
+FROM ({_judged(_long(_STREAM_WIDE, 'ts', _ALERT_METRICS))}) j WHERE is_alert
+"""
+
 
 def statements() -> dict[str, str]:
     """Reference statement per job name."""
@@ -545,4 +590,10 @@ def statements() -> dict[str, str]:
         "ctr_histogram_auto": CTR_HISTOGRAM_AUTO,
         "welch_ttest": WELCH_TTEST,
         "mann_whitney_test": MANN_WHITNEY_TEST,
+        "notification_outbox_merge": NOTIFICATION_OUTBOX_MERGE,
+        "ingest_feed_actions": INGEST_FEED_ACTIONS,
+        "ingest_message_actions": INGEST_MESSAGE_ACTIONS,
+        "stream_ingest_feed": INGEST_FEED_ACTIONS,
+        "stream_interval_metrics": STREAM_INTERVAL_METRICS,
+        "stream_alerts": STREAM_ALERTS,
     }
