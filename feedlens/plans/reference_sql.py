@@ -498,6 +498,133 @@ zz AS (SELECT *, (abs(u - na * nb / 2) - 0.5) / sigma AS z FROM z)
 SELECT na::BIGINT AS n_a, nb::BIGINT AS n_b, u, z, {_normal_tail('z')} AS pvalue FROM zz
 """
 
+def _welch_by(values: str, keys: str, a: str, b: str) -> str:
+    """Welch's test per ``keys`` over rows (keys..., arm, v) of ``values``."""
+    ok = "n_a >= 2 AND n_b >= 2 AND (var_a > 0 OR var_b > 0)"
+    return f"""
+    WITH v AS ({values}),
+    s AS (
+        SELECT {keys}, count(v) FILTER (arm = {a}) AS n_a, avg(v) FILTER (arm = {a}) AS mean_a,
+               var_samp(v) FILTER (arm = {a}) AS var_a, count(v) FILTER (arm = {b}) AS n_b,
+               avg(v) FILTER (arm = {b}) AS mean_b, var_samp(v) FILTER (arm = {b}) AS var_b
+        FROM v GROUP BY {keys}
+    ),
+    t AS (
+        SELECT *, CASE WHEN {ok} THEN (mean_a - mean_b) / sqrt(var_a / n_a + var_b / n_b) END AS t,
+               CASE WHEN {ok} THEN pow(var_a / n_a + var_b / n_b, 2)
+                    / (pow(var_a / n_a, 2) / (n_a - 1) + pow(var_b / n_b, 2) / (n_b - 1)) END AS df
+        FROM s
+    )
+    SELECT {keys}, n_a, n_b, t, CASE WHEN t IS NOT NULL THEN {_t_tail('t', 'df')} END AS pvalue FROM t"""
+
+
+def _mann_whitney_by(values: str, keys: str, a: str, b: str) -> str:
+    """Rank-sum test per ``keys`` over rows (keys..., arm, v) of ``values``."""
+    using = ", ".join(k.strip() for k in keys.split(","))
+    return f"""
+    WITH v AS (SELECT * FROM ({values}) x WHERE v IS NOT NULL AND arm IN ({a}, {b})),
+    r AS (
+        SELECT {keys}, arm,
+               rank() OVER (PARTITION BY {keys} ORDER BY v) + (count(*) OVER (PARTITION BY {keys}, v) - 1) / 2.0 AS rnk
+        FROM v
+    ),
+    ties AS (
+        SELECT {keys}, sum(pow(tie_size, 3) - tie_size) AS tie
+        FROM (SELECT {keys}, count(*)::DOUBLE AS tie_size FROM v GROUP BY {keys}, v) c GROUP BY {keys}
+    ),
+    s AS (
+        SELECT {keys}, count(*) FILTER (arm = {a})::DOUBLE AS na, count(*) FILTER (arm = {b})::DOUBLE AS nb,
+               sum(rnk) FILTER (arm = {a}) AS ra
+        FROM r GROUP BY {keys}
+    ),
+    z AS (
+        SELECT s.*, ra - na * (na + 1) / 2 AS u0,
+               sqrt(na * nb / 12 * (na + nb + 1 - ties.tie / ((na + nb) * (na + nb - 1)))) AS sigma
+        FROM s JOIN ties USING ({using})
+    ),
+    zz AS (SELECT *, CASE WHEN sigma > 0 THEN (abs(u0 - na * nb / 2) - 0.5) / sigma END AS z FROM z)
+    SELECT {keys}, na::BIGINT AS n_a, nb::BIGINT AS n_b, CASE WHEN sigma > 0 THEN u0 END AS u, z,
+           CASE WHEN z IS NOT NULL THEN {_normal_tail('z')} END AS pvalue
+    FROM zz"""
+
+
+_BUCKET_VALUES = f"SELECT 1 AS k, exp_group AS arm, bucket_ctr AS v FROM ({BUCKET_CTR}) b"
+
+BUCKETED_TESTS = f"""
+SELECT 'welch' AS test, n_a, n_b, t AS statistic, pvalue FROM ({_welch_by(_BUCKET_VALUES, 'k', '1', '2')}) w
+UNION ALL
+SELECT 'mann_whitney', n_a, n_b, u, pvalue FROM ({_mann_whitney_by(_BUCKET_VALUES, 'k', '1', '2')}) m
+"""
+
+_PAIRED = f"""
+WITH u AS ({_units(_AB_WINDOW, '0, 1, 2, 3')}),
+p AS (SELECT * FROM (VALUES (0, 3), (1, 2)) p(control_group, treatment_group)),
+paired AS (
+    SELECT p.control_group, p.treatment_group,
+           CASE WHEN u.exp_group = p.control_group THEN 'control' ELSE 'treatment' END AS arm,
+           u.likes, u.views, u.ctr
+    FROM u JOIN p ON u.exp_group = p.control_group OR u.exp_group = p.treatment_group
+),
+g AS (
+    SELECT control_group, treatment_group, sum(likes)::DOUBLE / nullif(sum(views), 0) AS gc
+    FROM paired WHERE arm = 'control' GROUP BY 1, 2
+)
+SELECT paired.*, likes - g.gc * views AS lin FROM paired JOIN g USING (control_group, treatment_group)"""
+
+LINEARIZATION_REPORT = f"""
+SELECT control_group, treatment_group, 'ctr' AS metric, n_a AS n_control, n_b AS n_treatment, t, pvalue
+FROM ({_welch_by(f"SELECT control_group, treatment_group, arm, ctr AS v FROM ({_PAIRED}) x",
+                 'control_group, treatment_group', "'control'", "'treatment'")}) c
+UNION ALL
+SELECT control_group, treatment_group, 'linearized_likes', n_a, n_b, t, pvalue
+FROM ({_welch_by(f"SELECT control_group, treatment_group, arm, lin AS v FROM ({_PAIRED}) x",
+                 'control_group, treatment_group', "'control'", "'treatment'")}) l
+"""
+
+_PLAN_VALUES = f"""
+WITH u AS ({PLAN_UNITS}),
+g AS (
+    SELECT exp_id, role, sum(likes)::DOUBLE / nullif(sum(views), 0) AS g FROM u GROUP BY 1, 2
+)
+SELECT u.exp_id, u.role AS arm, u.ctr, (u.likes + 5 * g.g) / (u.views + 5) AS smoothed,
+       u.likes - gc.g * u.views AS lin
+FROM u JOIN g ON u.exp_id = g.exp_id AND u.role = g.role
+LEFT JOIN g AS gc ON u.exp_id = gc.exp_id AND gc.role = 'control'"""
+
+
+def _plan_test(column: str, method: str, test: str) -> str:
+    values = f"SELECT exp_id, arm, {column} AS v FROM ({_PLAN_VALUES}) x"
+    if test == "welch":
+        body, stat = _welch_by(values, "exp_id", "'control'", "'treatment'"), "t"
+    else:
+        body, stat = _mann_whitney_by(values, "exp_id", "'control'", "'treatment'"), "u"
+    return f"SELECT exp_id, '{method}' AS method, n_a, n_b, {stat} AS statistic, pvalue FROM ({body}) r"
+
+
+EXPERIMENT_SCORECARD = f"""
+WITH results AS (
+    {_plan_test('ctr', 'welch', 'welch')}
+    UNION ALL {_plan_test('ctr', 'mann_whitney', 'mw')}
+    UNION ALL {_plan_test('smoothed', 'smoothed_welch', 'welch')}
+    UNION ALL {_plan_test('lin', 'linearized_welch', 'welch')}
+),
+pooled AS (
+    SELECT exp_id,
+           sum(likes) FILTER (role = 'control')::DOUBLE / nullif(sum(views) FILTER (role = 'control'), 0) AS control_ctr,
+           sum(likes) FILTER (role = 'treatment')::DOUBLE / nullif(sum(views) FILTER (role = 'treatment'), 0) AS treatment_ctr
+    FROM ({PLAN_UNITS}) u GROUP BY 1
+),
+grid AS (
+    SELECT exp_id, m.method FROM experiment_plans,
+         (VALUES ('welch'), ('mann_whitney'), ('smoothed_welch'), ('linearized_welch')) m(method)
+)
+SELECT grid.exp_id, grid.method, coalesce(r.n_a, 0)::BIGINT AS n_control, coalesce(r.n_b, 0)::BIGINT AS n_treatment,
+       r.statistic, r.pvalue, p.control_ctr, p.treatment_ctr
+FROM grid LEFT JOIN results r ON grid.exp_id = r.exp_id AND grid.method = r.method
+LEFT JOIN pooled p ON grid.exp_id = p.exp_id
+"""
+
+
 # Outbox, ingestion and streams --------------------------------------------------
 
 NOTIFICATION_OUTBOX_MERGE = f"""
@@ -590,6 +717,9 @@ def statements() -> dict[str, str]:
         "ctr_histogram_auto": CTR_HISTOGRAM_AUTO,
         "welch_ttest": WELCH_TTEST,
         "mann_whitney_test": MANN_WHITNEY_TEST,
+        "bucketed_tests": BUCKETED_TESTS,
+        "linearization_report": LINEARIZATION_REPORT,
+        "experiment_scorecard": EXPERIMENT_SCORECARD,
         "notification_outbox_merge": NOTIFICATION_OUTBOX_MERGE,
         "ingest_feed_actions": INGEST_FEED_ACTIONS,
         "ingest_message_actions": INGEST_MESSAGE_ACTIONS,
