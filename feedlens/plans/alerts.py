@@ -59,12 +59,36 @@ def step_changes(feed: DataFrame, messages: DataFrame, every_seconds: int = 900)
     return step_change(series).select("ts", "metric", "value", "previous", "diff", "abs_diff", "direction")
 
 
-def _judged_lookback(feed, messages, now, a, n, every_seconds, include_open_bucket):
+def lookback_series(
+    feed: DataFrame,
+    messages: DataFrame,
+    now: dt.datetime | str,
+    every_seconds: int = 900,
+    include_open_bucket: bool = False,
+) -> DataFrame:
+    """Long-form bucket metrics over the alert lookback ending at ``now``."""
     f = alert_lookback(feed, now, every_seconds, include_open_bucket)
     m = alert_lookback(messages, now, every_seconds, include_open_bucket)
-    series = metric_series(f, m, every_seconds)
-    judged = detect_anomalies(series, a, n)
-    return step_change(judged)
+    return metric_series(f, m, every_seconds)
+
+
+def latest_alerts(series: DataFrame, a: float = 3.0, n: int = 5) -> DataFrame:
+    """Metrics whose last bucket in ``series`` is anomalous, with its change."""
+    judged = step_change(detect_anomalies(series, a, n))
+    last = Window.partitionBy("metric").orderBy(F.col("ts").desc())
+    latest = judged.withColumn("_r", F.row_number().over(last)).where(F.col("_r") == 1)
+    return latest.where(F.col("is_alert")).select(
+        "ts", "metric", "value", "previous", "diff", "abs_diff", "direction"
+    )
+
+
+def chart_series(series: DataFrame, alerting: DataFrame, a: float = 3.0, n: int = 5) -> DataFrame:
+    """``series`` of the metrics in ``alerting`` with the centred band, for charts."""
+    kept = series.join(alerting.select("metric"), "metric", "left_semi")
+    centred = smooth_band(iqr_fences(kept, a, n), n, centred=True)
+    return centred.select(
+        "metric", "ts", hour_minute("ts").alias("hm"), "value", "up_centred", "low_centred"
+    )
 
 
 def metric_alerts(
@@ -82,12 +106,8 @@ def metric_alerts(
     the last closed bucket; ``include_open_bucket`` judges the bucket holding
     ``now`` with the rows seen so far.
     """
-    judged = _judged_lookback(feed, messages, now, a, n, every_seconds, include_open_bucket)
-    last = Window.partitionBy("metric").orderBy(F.col("ts").desc())
-    latest = judged.withColumn("_r", F.row_number().over(last)).where(F.col("_r") == 1)
-    return latest.where(F.col("is_alert")).select(
-        "ts", "metric", "value", "previous", "diff", "abs_diff", "direction"
-    )
+    series = lookback_series(feed, messages, now, every_seconds, include_open_bucket)
+    return latest_alerts(series, a, n)
 
 
 def alert_chart_series(
@@ -100,14 +120,8 @@ def alert_chart_series(
     include_open_bucket: bool = False,
 ) -> DataFrame:
     """Lookback series with the centred band, for each metric alerting now."""
-    alerts = metric_alerts(feed, messages, now, a, n, every_seconds, include_open_bucket).select("metric")
-    f = alert_lookback(feed, now, every_seconds, include_open_bucket)
-    m = alert_lookback(messages, now, every_seconds, include_open_bucket)
-    series = metric_series(f, m, every_seconds).join(alerts, "metric", "left_semi")
-    centred = smooth_band(iqr_fences(series, a, n), n, centred=True)
-    return centred.select(
-        "metric", "ts", hour_minute("ts").alias("hm"), "value", "up_centred", "low_centred"
-    )
+    series = lookback_series(feed, messages, now, every_seconds, include_open_bucket)
+    return chart_series(series, latest_alerts(series, a, n), a, n)
 
 
 def alert_messages(alerts: DataFrame, now: dt.datetime | str, recipient: str) -> DataFrame:

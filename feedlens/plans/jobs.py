@@ -31,7 +31,7 @@ from feedlens.operators.resampling import (
     summarize_difference,
 )
 from feedlens.plans import alerts, cube_etl, experiments, reports
-from feedlens.session import workspace
+from feedlens.session import materialize, workspace
 from feedlens.sources import ingest, sinks
 from feedlens.sources.tables import (
     query_events,
@@ -121,13 +121,15 @@ def metric_alerts(spark: SparkSession, data_dir: str, now=NOW) -> DataFrame:
     Alerts are recorded in the outbox (keys already sent are skipped) and
     the chart series of each alerting metric is written beside it.
     """
-    feed, messages = _logs(spark, data_dir)
-    found = alerts.metric_alerts(feed, messages, now)
+    # The lookback series (metrics x buckets) is read from the logs once and
+    # serves the verdicts, the outbox and the charts.
+    series = materialize(alerts.lookback_series(*_logs(spark, data_dir), now), "alert-series")
+    found = materialize(alerts.latest_alerts(series), "alerts")
     space = _space(spark, data_dir, "metric_alerts")
     outbox = f"{space}/sent_notifications"
     sinks.ensure_outbox(spark, outbox, read_outbox(spark, data_dir))
     sinks.write_outbox(alerts.alert_messages(found, now, RECIPIENT), outbox)
-    alerts.alert_chart_series(feed, messages, now).write.mode("overwrite").parquet(f"{space}/alert_chart_series")
+    alerts.chart_series(series, found).write.mode("overwrite").parquet(f"{space}/alert_chart_series")
     return found
 
 
