@@ -161,6 +161,38 @@ def experiment_scorecard(feed: DataFrame, plans: DataFrame, alpha: float = 5.0)
     )
 
 
+def plan_bucketed_tests(feed: DataFrame, plans: DataFrame, buckets: int = 50) -> DataFrame:
+    """Every plan: Welch and rank-sum tests on the bucket CTRs of its two arms.
+
+    Each plan's units (its own arms over its own window) are hashed into
+    ``buckets`` groups per arm, and the two tests compare the control and
+    treatment bucket CTRs, all plans in one pass. A plan without units on
+    one side gets zero counts and null statistics.
+    """
+    units = plan_units(feed, plans, plan_window_bounds(plans))
+    by = ["exp_id"]
+    b = bucket_ctr(units, buckets, group_col="role", by=by)
+
+    def tested(test, frame, stat):
+        return frame.select(
+            "exp_id", F.lit(test).alias("test"), F.col("n_a").alias("n_control"),
+            F.col("n_b").alias("n_treatment"), F.col(stat).alias("statistic"), "pvalue",
+        )
+
+    results = tested("welch", welch_ttest(b, "bucket_ctr", "role", "control", "treatment", by=by), "t").unionByName(
+        tested("mann_whitney", mann_whitney(b, "bucket_ctr", "role", "control", "treatment", by=by), "u")
+    )
+    tests = F.array(F.lit("welch"), F.lit("mann_whitney"))
+    grid = plans.select("exp_id", F.explode(tests).alias("test"))
+    out = grid.join(results, ["exp_id", "test"], "left")
+    return out.select(
+        "exp_id", "test",
+        F.coalesce("n_control", F.lit(0)).cast("long").alias("n_control"),
+        F.coalesce("n_treatment", F.lit(0)).cast("long").alias("n_treatment"),
+        "statistic", "pvalue",
+    )
+
+
 def plan_bootstrap(feed: DataFrame, plans: DataFrame, replicates: int = 10_000, seed: int = 0) -> DataFrame:
     """Poisson bootstrap of treatment minus control pooled CTR for every plan."""
     units = plan_units(feed, plans, plan_window_bounds(plans))

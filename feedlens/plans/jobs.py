@@ -385,6 +385,11 @@ def experiment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.experiment_scorecard(read_feed(spark, data_dir), read_plans(spark, data_dir))
 
 
+def plan_bucketed_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bucket Welch and rank-sum tests of every planned experiment."""
+    return experiments.plan_bucketed_tests(read_feed(spark, data_dir), read_plans(spark, data_dir), BUCKETS)
+
+
 def plan_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bootstrap of treatment minus control CTR for every planned experiment."""
     return experiments.plan_bootstrap(read_feed(spark, data_dir), read_plans(spark, data_dir), REPLICATES, SEED)

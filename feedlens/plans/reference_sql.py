@@ -625,6 +625,25 @@ LEFT JOIN pooled p ON grid.exp_id = p.exp_id
 """
 
 
+_PLAN_BUCKET_VALUES = f"""
+SELECT exp_id, role AS arm, sum(likes)::DOUBLE / nullif(sum(views), 0) AS v
+FROM ({PLAN_UNITS}) u GROUP BY exp_id, role, {_BUCKET}"""
+
+PLAN_BUCKETED_TESTS = f"""
+WITH results AS (
+    SELECT exp_id, 'welch' AS test, n_a, n_b, t AS statistic, pvalue
+    FROM ({_welch_by(_PLAN_BUCKET_VALUES, 'exp_id', "'control'", "'treatment'")}) w
+    UNION ALL
+    SELECT exp_id, 'mann_whitney', n_a, n_b, u, pvalue
+    FROM ({_mann_whitney_by(_PLAN_BUCKET_VALUES, 'exp_id', "'control'", "'treatment'")}) m
+),
+grid AS (SELECT exp_id, t.test FROM experiment_plans, (VALUES ('welch'), ('mann_whitney')) t(test))
+SELECT grid.exp_id, grid.test, coalesce(r.n_a, 0)::BIGINT AS n_control, coalesce(r.n_b, 0)::BIGINT AS n_treatment,
+       r.statistic, r.pvalue
+FROM grid LEFT JOIN results r ON grid.exp_id = r.exp_id AND grid.test = r.test
+"""
+
+
 # Outbox, ingestion and streams --------------------------------------------------
 
 NOTIFICATION_OUTBOX_MERGE = f"""
@@ -720,6 +739,7 @@ def statements() -> dict[str, str]:
         "bucketed_tests": BUCKETED_TESTS,
         "linearization_report": LINEARIZATION_REPORT,
         "experiment_scorecard": EXPERIMENT_SCORECARD,
+        "plan_bucketed_tests": PLAN_BUCKETED_TESTS,
         "notification_outbox_merge": NOTIFICATION_OUTBOX_MERGE,
         "ingest_feed_actions": INGEST_FEED_ACTIONS,
         "ingest_message_actions": INGEST_MESSAGE_ACTIONS,
