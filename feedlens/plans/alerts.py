@@ -125,14 +125,20 @@ def alert_chart_series(
 
 
 def alert_messages(alerts: DataFrame, now: dt.datetime | str, recipient: str) -> DataFrame:
-    """Outbox rows for alerts: key ``alert|yyyy-MM-ddTHH:mm|metric`` and a text body."""
+    """Outbox rows for alerts: key ``alert|yyyy-MM-ddTHH:mm|metric`` and a text body.
+
+    The body names the metric, its bucket, the current and previous values
+    and the signed relative change (``value / previous - 1``).
+    """
     marker = F.when(F.col("direction") == "up", F.lit("[UP]")).otherwise(F.lit("[DOWN]"))
+    # Signed change against the previous bucket, so a drop reads as negative.
+    change = F.when(F.col("previous") != 0, F.col("value") / F.col("previous") - F.lit(1.0))
     body = F.concat_ws(
         "\n",
         F.concat(marker, F.lit(" Metric "), F.col("metric"), F.lit(" at "), hour_minute("ts"), F.lit(" UTC")),
         F.concat(F.lit("Current value: "), format_number("value", 2)),
         F.concat(F.lit("Previous bucket: "), format_number("previous", 2)),
-        F.concat(F.lit("Change: "), format_percent(F.col("abs_diff"))),
+        F.concat(F.lit("Change: "), format_percent(change)),
     )
     return alerts.select(
         F.concat(F.lit("alert|"), utc_minute_label("ts"), F.lit("|"), F.col("metric")).alias("message_key"),

@@ -133,6 +133,11 @@ def metric_alerts(spark: SparkSession, data_dir: str, now=NOW) -> DataFrame:
     return found
 
 
+def alert_messages(spark: SparkSession, data_dir: str, now=NOW) -> DataFrame:
+    """Outbox rows the live check at ``now`` would record: key, kind, time, recipient, text."""
+    return alerts.alert_messages(alerts.metric_alerts(*_logs(spark, data_dir), now), now, RECIPIENT)
+
+
 def metric_alerts_open_bucket(spark: SparkSession, data_dir: str, now=NOW) -> DataFrame:
     """The live check judging the bucket that has only just opened."""
     return alerts.metric_alerts(*_logs(spark, data_dir), now, include_open_bucket=True)

@@ -150,6 +150,17 @@ FROM ({_judged(_long(_interval_wide(900, by='os'), 'os, ts', _ALERT_METRICS), 'o
 
 METRIC_ALERTS = _latest_alerts(_LOOKBACK_CLOSED)
 
+ALERT_MESSAGES = f"""
+SELECT 'alert|' || strftime(timezone('UTC', ts), '%Y-%m-%dT%H:%M') || '|' || metric AS message_key,
+       'alert' AS kind, TIMESTAMPTZ '2026-03-20 14:31:00+00' AS as_of, 'chat:analytics-team' AS recipient,
+       CASE WHEN direction = 'up' THEN '[UP]' ELSE '[DOWN]' END || ' Metric ' || metric || ' at '
+       || strftime(timezone('UTC', ts), '%H:%M') || ' UTC' || chr(10)
+       || 'Current value: ' || coalesce(printf('%.2f', round_even(value, 2)), 'n/a') || chr(10)
+       || 'Previous bucket: ' || coalesce(printf('%.2f', round_even(previous, 2)), 'n/a') || chr(10)
+       || 'Change: ' || coalesce(printf('%+.2f', round_even(CASE WHEN previous <> 0 THEN value / previous - 1 END * 100, 2)) || '%', 'n/a') AS body
+FROM ({METRIC_ALERTS}) a
+"""
+
 METRIC_ALERTS_OPEN_BUCKET = _latest_alerts(_LOOKBACK_OPEN)
 
 ALERT_CHART_SERIES = f"""
@@ -739,6 +750,7 @@ def statements() -> dict[str, str]:
         "bucketed_tests": BUCKETED_TESTS,
         "linearization_report": LINEARIZATION_REPORT,
         "experiment_scorecard": EXPERIMENT_SCORECARD,
+        "alert_messages": ALERT_MESSAGES,
         "plan_bucketed_tests": PLAN_BUCKETED_TESTS,
         "notification_outbox_merge": NOTIFICATION_OUTBOX_MERGE,
         "ingest_feed_actions": INGEST_FEED_ACTIONS,
