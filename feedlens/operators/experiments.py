@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.expressions import count_action, hash_bucket, safe_ratio, utc_date, utc_timestamp
 from feedlens.functions.joins import join_small
-from feedlens.operators.filters import between_dates, select_groups
+from feedlens.operators.filters import between_dates, prune_days, select_groups
 
 
 def user_ctr(feed: DataFrame, start=None, end=None, groups=None, by: list[str] | None = None) -> DataFrame:
@@ -57,6 +57,7 @@ def plan_units(feed: DataFrame, plans: DataFrame, window_bounds: tuple[dt.date,
     rows = feed
     if window_bounds is not None:
         lo, hi = window_bounds
+        rows = prune_days(rows, lo, hi)
         rows = rows.where(
             (F.col("time") >= utc_timestamp(lo)) & (F.col("time") < utc_timestamp(hi + dt.timedelta(days=1)))
         )

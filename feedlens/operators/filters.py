@@ -2,6 +2,9 @@
 
 Every calendar filter is a half-open range on the raw timestamp, which Spark
 pushes down to the Parquet reader, instead of a predicate on a derived date.
+When the rows carry ``event_date`` (logs stored partitioned by UTC date), the
+matching date range is added too, so whole partitions outside it are never
+listed or read.
 """
 
 from __future__ import annotations
@@ -14,11 +17,27 @@ from pyspark.sql import functions as F
 from feedlens.functions.expressions import as_date, as_datetime, floor_time, utc_timestamp
 
 
+PARTITION_COLUMN = "event_date"
+
+
+def prune_days(df: DataFrame, first: dt.date, last: dt.date, time_col: str = "time") -> DataFrame:
+    """Add the partition range [first, last] when the rows carry ``event_date``.
+
+    ``event_date`` is the UTC date of ``time`` wherever it is stored, so the
+    range only repeats a filter on ``time`` in a form the scan can use to
+    skip partitions; it never removes a row the time filter keeps.
+    """
+    if PARTITION_COLUMN in df.columns and time_col == "time":
+        return df.where(F.col(PARTITION_COLUMN).between(F.lit(first), F.lit(last)))
+    return df
+
+
 def between_dates(df: DataFrame, start: dt.date | str, end: dt.date | str, time_col: str = "time") -> DataFrame:
     """Rows whose UTC date of ``time_col`` lies in [start, end], both ends included."""
     lo = as_date(start)
     hi = as_date(end) + dt.timedelta(days=1)
-    return df.where((F.col(time_col) >= utc_timestamp(lo)) & (F.col(time_col) < utc_timestamp(hi)))
+    rows = prune_days(df, lo, as_date(end), time_col)
+    return rows.where((F.col(time_col) >= utc_timestamp(lo)) & (F.col(time_col) < utc_timestamp(hi)))
 
 
 def trailing_days(df: DataFrame, as_of: dt.date | str, days: int, time_col: str = "time") -> DataFrame:
@@ -42,6 +61,7 @@ def alert_lookback(
     """
     now = as_datetime(now)
     start = dt.datetime.combine(now.astimezone(dt.timezone.utc).date() - dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    df = prune_days(df, start.date(), now.astimezone(dt.timezone.utc).date(), time_col)
     t = F.col(time_col)
     if include_open_bucket:
         return df.where((t >= utc_timestamp(start)) & (t <= utc_timestamp(now)))

@@ -16,6 +16,10 @@ from feedlens.schemas import (
 )
 
 
+# Partition column of stored logs: the UTC calendar date of ``time``.
+PARTITION_COLUMN = "event_date"
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -32,6 +36,8 @@ def read_events(
 
     Columns are selected in declared order and cast to the declared types,
     so later stages can rely on names and types whatever the storage format.
+    A date column ``event_date`` (the partition column of ingested logs)
+    is kept after them.
     With ``strict`` a missing column or a type that would need a lossy cast
     fails the load instead.
     """
@@ -40,7 +46,17 @@ def read_events(
         problems = schema_mismatches(df.schema, schema)
         if problems:
             raise ValueError(f"{source}: " + "; ".join(problems))
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    # A log stored partitioned by its UTC event date (as ingestion writes it)
+    # keeps that column, so date filters can also prune whole partitions.
+    names = {f.name for f in schema.fields}
+    if PARTITION_COLUMN not in names and isinstance(_field_type(df, PARTITION_COLUMN), T.DateType):
+        columns.append(F.col(PARTITION_COLUMN))
+    return df.select(columns)
+
+
+def _field_type(df: DataFrame, name: str):
+    return df.schema[name].dataType if name in df.schema.fieldNames() else None
 
 
 def read_feed(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
-from feedlens.session import table_exists, workspace
-from feedlens.sources.tables import read_outbox
+from feedlens.session import is_folder, table_exists, workspace
+from feedlens.sources.tables import read_outbox, table_path
 from feedlens.streaming.alerts_stream import AlertJudge, read_alerts
 from feedlens.streaming.ingest_stream import read_ingested, start_feed_ingest
 from feedlens.streaming.interval_stream import read_log_stream, stream_interval_metrics as interval_stream
@@ -25,9 +25,22 @@ RECIPIENT = "chat:analytics-team"
 METRIC_COLUMNS = "ts timestamp, users_feed bigint, users_msg bigint, likes bigint, views bigint, ctr double, messages_sent bigint"
 
 
+def _log_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    """The log ``name`` of ``data_dir`` as a file stream.
+
+    A log stored as a folder (plain or partitioned by date) is streamed
+    from that folder, so files added to it are picked up; a single file is
+    streamed from ``data_dir`` with a file-name filter.
+    """
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return read_log_stream(spark, path, schema)
+    return read_log_stream(spark, data_dir, schema, glob=f"{name}.parquet")
+
+
 def _streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    feed = read_log_stream(spark, data_dir, FEED_SCHEMA, glob="feed_actions.parquet")
-    messages = read_log_stream(spark, data_dir, MESSAGE_SCHEMA, glob="message_actions.parquet")
+    feed = _log_stream(spark, data_dir, "feed_actions", FEED_SCHEMA)
+    messages = _log_stream(spark, data_dir, "message_actions", MESSAGE_SCHEMA)
     return feed, messages
 
 
@@ -84,7 +97,7 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed feed log written by the ingestion stream."""
     space = f"{workspace(spark, data_dir)}/stream_ingest_feed/run-{uuid.uuid4().hex[:12]}"
-    raw = read_log_stream(spark, data_dir, FEED_SCHEMA, glob="feed_actions.parquet")
+    raw = _log_stream(spark, data_dir, "feed_actions", FEED_SCHEMA)
     target = f"{space}/stream_feed_log"
     queries = start_feed_ingest(raw, target, f"{space}/stream_feed_quarantine", f"{space}/checkpoints/stream_ingest")
     for q in queries:
