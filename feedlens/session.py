@@ -15,7 +15,10 @@ def build_session(master: str = "local[*]", app_name: str = "feedlens", **conf:
     """A session with the settings the jobs are tuned for.
 
     AQE re-plans joins and coalesces partitions at run time and splits skewed
-    join partitions; timestamps are rendered in UTC.
+    join partitions; timestamps are rendered in UTC. Scan splits and the
+    target shuffle partition size are set for large inputs: on a cluster,
+    also pass ``spark__sql__shuffle__partitions`` of about two to three times
+    the total cores, and AQE merges the partitions small stages do not need.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -23,6 +26,8 @@ def build_session(master: str = "local[*]", app_name: str = "feedlens", **conf:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+        .config("spark.sql.files.maxPartitionBytes", "256m")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
