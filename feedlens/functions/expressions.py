@@ -112,11 +112,13 @@ def format_number(c: str | Column, decimals: int) -> Column:
     """Fixed-point text of a number, rounded half-even first; 'n/a' for null."""
     c = col(c).cast("double")
     rounded = F.bround(c, decimals)
-    return F.coalesce(F.format_string(f"%.{decimals}f", rounded), F.lit("n/a"))
+    # format_string renders a null argument as text, so nulls are caught first.
+    return F.coalesce(F.when(rounded.isNotNull(), F.format_string(f"%.{decimals}f", rounded)), F.lit("n/a"))
 
 
 def format_percent(c: str | Column, decimals: int = 2) -> Column:
     """A ratio as a percentage with a sign, e.g. 0.0512 -> '+5.12%'."""
     c = col(c).cast("double") * F.lit(100.0)
     rounded = F.bround(c, decimals)
-    return F.coalesce(F.concat(F.format_string(f"%+.{decimals}f", rounded), F.lit("%")), F.lit("n/a"))
+    text = F.concat(F.format_string(f"%+.{decimals}f", rounded), F.lit("%"))
+    return F.coalesce(F.when(rounded.isNotNull(), text), F.lit("n/a"))

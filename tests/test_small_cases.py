@@ -228,3 +228,25 @@ def test_cube_null_dimension_is_its_own_group(spark):
     assert gender == {None: 1, "1": 1}
     totals = {d: sum(r["views"] for r in cube.where(F.col("dimension") == d).collect()) for d in ("os", "gender", "age")}
     assert set(totals.values()) == {2}
+
+
+def test_alert_message_text(spark):
+    from feedlens.plans.alerts import alert_messages
+
+    ts = dt.datetime(2026, 3, 20, 14, 15, tzinfo=dt.timezone.utc)
+    rows = [
+        ("views", ts, 50.0, 200.0, 0.75, 0.75, "down"),
+        ("likes", ts, 12.5, 0.0, None, None, None),
+        ("ctr", ts, 0.3, 0.2, -0.5, 0.5, "up"),
+    ]
+    alerts = spark.createDataFrame(
+        rows, "metric string, ts timestamp, value double, previous double, diff double, abs_diff double, direction string"
+    )
+    now = dt.datetime(2026, 3, 20, 14, 31, tzinfo=dt.timezone.utc)
+    out = {r["message_key"]: r["body"] for r in alert_messages(alerts, now, "chat:x").collect()}
+    assert out["alert|2026-03-20T14:15|views"] == (
+        "[DOWN] Metric views at 14:15 UTC\nCurrent value: 50.00\nPrevious bucket: 200.00\nChange: -75.00%"
+    )
+    assert out["alert|2026-03-20T14:15|likes"].endswith("Current value: 12.50\nPrevious bucket: 0.00\nChange: n/a")
+    assert out["alert|2026-03-20T14:15|ctr"].startswith("[UP] Metric ctr at 14:15 UTC")
+    assert out["alert|2026-03-20T14:15|ctr"].endswith("Change: +50.00%")
