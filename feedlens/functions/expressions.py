@@ -122,3 +122,10 @@ def format_percent(c: str | Column, decimals: int = 2) -> Column:
     rounded = F.bround(c, decimals)
     text = F.concat(F.format_string(f"%+.{decimals}f", rounded), F.lit("%"))
     return F.coalesce(F.when(rounded.isNotNull(), text), F.lit("n/a"))
+
+
+def format_metric(c: str | Column, style: str | int) -> Column:
+    """A metric as text: ``0``, ``2`` or ``4`` decimals, or ``"percent"`` (signed)."""
+    if style == "percent":
+        return format_percent(c)
+    return format_number(c, int(style))

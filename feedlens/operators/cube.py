@@ -136,6 +136,20 @@ def dimension_slices(activity: DataFrame, dimensions: list[str] | None = None) -
     )
 
 
+def stack_slices(slices: list[DataFrame], event_date=None) -> DataFrame:
+    """Union of per-dimension slice tables by column name, optionally stamped with a date.
+
+    ``dimension_slices`` gives the same rows in one pass; this stacks slices
+    that were computed on their own.
+    """
+    stacked = slices[0]
+    for other in slices[1:]:
+        stacked = stacked.unionByName(other)
+    if event_date is not None:
+        stacked = stacked.withColumn("event_date", F.lit(event_date).cast("date"))
+    return stacked
+
+
 def daily_cube_rows(feed: DataFrame, messages: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
     """Cube rows for every day present in the given (already filtered) logs.
 

@@ -87,11 +87,28 @@ def pooled_ctr(units: DataFrame, by: list[str] | None = None, group_col: str = "
     )
 
 
+def attach_group_ctr(
+    units: DataFrame, group=None, by: list[str] | None = None, group_col: str = "exp_group", name: str = "group_ctr"
+) -> DataFrame:
+    """Each unit with a pooled CTR as column ``name``: its own arm's, or arm ``group``'s.
+
+    The per-arm table is an aggregate (one row per arm and ``by`` key), joined
+    back on the arm (and keys); it is broadcast only when its size is checked.
+    """
+    by = list(by or [])
+    pooled = pooled_ctr(units, by, group_col)
+    if group is None:
+        g = pooled.select(*by, group_col, F.col("pooled_ctr").alias(name))
+        return join_small(units, g, [*by, group_col], "left")
+    g = pooled.where(F.col(group_col) == F.lit(group)).select(*by, F.col("pooled_ctr").alias(name))
+    if by:
+        return join_small(units, g, by, "left")
+    return join_small(units.withColumn("_k", F.lit(0)), g.withColumn("_k", F.lit(0)), ["_k"], "left").drop("_k")
+
+
 def smoothed_ctr(units: DataFrame, alpha: float = 5.0, by: list[str] | None = None, group_col: str = "exp_group") -> DataFrame:
     """``(likes + alpha*g) / (views + alpha)`` with ``g`` the user's own arm's pooled CTR."""
-    by = list(by or [])
-    g = pooled_ctr(units, by, group_col).select(*by, group_col, F.col("pooled_ctr").alias("_g"))
-    out = join_small(units, g, [*by, group_col], "left")
+    out = attach_group_ctr(units, by=by, group_col=group_col, name="_g")
     smoothed = (F.col("likes") + F.lit(alpha) * F.col("_g")) / (F.col("views") + F.lit(alpha))
     return out.withColumn("smoothed_ctr", smoothed).drop("_g")
 
@@ -105,19 +122,15 @@ def linearized_likes(
     control arm (for many comparisons at once, keyed by ``by``).
     """
     by = list(by or [])
-    pooled = pooled_ctr(units, by, group_col)
     if isinstance(control, str):
+        pooled = pooled_ctr(units, by, group_col)
         ctl = units.select(*by, F.col(control).alias("_ctl")).distinct()
         g = join_small(
             pooled.withColumnRenamed(group_col, "_ctl"), ctl, [*by, "_ctl"], "inner"
         ).select(*by, "_ctl", F.col("pooled_ctr").alias("_gc"))
         out = join_small(units.withColumn("_ctl", F.col(control)), g, [*by, "_ctl"], "left").drop("_ctl")
     else:
-        g = pooled.where(F.col(group_col) == F.lit(control)).select(*by, F.col("pooled_ctr").alias("_gc"))
-        if by:
-            out = join_small(units, g, by, "left")
-        else:
-            out = join_small(units.withColumn("_k", F.lit(0)), g.withColumn("_k", F.lit(0)), ["_k"], "left").drop("_k")
+        out = attach_group_ctr(units, control, by, group_col, name="_gc")
     return out.withColumn("linearized_likes", F.col("likes") - F.col("_gc") * F.col("views")).drop("_gc")
 
 

@@ -33,6 +33,21 @@ def step_change(series: DataFrame, by: list[str] | None = None, order: str = "ts
     return out.withColumn("direction", direction)
 
 
+def rolling_quartiles(
+    series: DataFrame, n: int = 5, by: list[str] | None = None, order: str = "ts", value: str = "value"
+) -> DataFrame:
+    """Interpolated 25th and 75th percentiles (``q25``, ``q75``) of the ``n`` rows before each row.
+
+    Null unless all ``n`` preceding rows exist and are non-null.
+    """
+    by = list(by or ["metric"])
+    frame = _window(by, order).rowsBetween(-n, -1)
+    full = F.count(value).over(frame) == n
+    q25 = F.when(full, F.percentile(value, 0.25).over(frame))
+    q75 = F.when(full, F.percentile(value, 0.75).over(frame))
+    return series.withColumn("q25", q25).withColumn("q75", q75)
+
+
 def iqr_fences(
     series: DataFrame, a: float = 3.0, n: int = 5, by: list[str] | None = None, order: str = "ts", value: str = "value"
 ) -> DataFrame:
@@ -42,12 +57,7 @@ def iqr_fences(
     preceding rows exist and are non-null; ``up = q75 + a*iqr`` and
     ``low = q25 - a*iqr``.
     """
-    by = list(by or ["metric"])
-    frame = _window(by, order).rowsBetween(-n, -1)
-    full = F.count(value).over(frame) == n
-    q25 = F.when(full, F.percentile(value, 0.25).over(frame))
-    q75 = F.when(full, F.percentile(value, 0.75).over(frame))
-    out = series.withColumn("q25", q25).withColumn("q75", q75)
+    out = rolling_quartiles(series, n, by, order, value)
     iqr = F.col("q75") - F.col("q25")
     return out.withColumn("up", F.col("q75") + F.lit(a) * iqr).withColumn("low", F.col("q25") - F.lit(a) * iqr)
 

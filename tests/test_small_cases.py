@@ -250,3 +250,32 @@ def test_alert_message_text(spark):
     assert out["alert|2026-03-20T14:15|likes"].endswith("Current value: 12.50\nPrevious bucket: 0.00\nChange: n/a")
     assert out["alert|2026-03-20T14:15|ctr"].startswith("[UP] Metric ctr at 14:15 UTC")
     assert out["alert|2026-03-20T14:15|ctr"].endswith("Change: +50.00%")
+
+
+def test_group_ctr_quartiles_slices_and_formats(spark):
+    from feedlens.functions.expressions import format_metric
+    from feedlens.operators.cube import stack_slices
+    from feedlens.operators.experiments import attach_group_ctr
+    from feedlens.operators.timeseries import rolling_quartiles
+
+    u = units(spark)
+    own = {r["user_id"]: r["group_ctr"] for r in attach_group_ctr(u).collect()}
+    assert own == pytest.approx({1: 0.4, 2: 0.4, 3: 0.6, 4: 0.6})
+    ctl = {r["user_id"]: r["group_ctr"] for r in attach_group_ctr(u, 0).collect()}
+    assert ctl == pytest.approx({1: 0.4, 2: 0.4, 3: 0.4, 4: 0.4})
+
+    base = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [("m", base + dt.timedelta(minutes=15 * i), float(v)) for i, v in enumerate([5, 1, 4, 2, 3, 9])]
+    q = rolling_quartiles(spark.createDataFrame(rows, "metric string, ts timestamp, value double")).orderBy("ts").collect()
+    assert all(r["q25"] is None for r in q[:5])
+    assert (q[5]["q25"], q[5]["q75"]) == (2.0, 4.0)
+
+    a = spark.createDataFrame([("os", "iOS", 1)], "dimension string, dimension_value string, views bigint")
+    b = spark.createDataFrame([("age", "20", 2)], "dimension string, dimension_value string, views bigint")
+    stacked = stack_slices([a, b], dt.date(2026, 3, 10)).collect()
+    assert sorted((r["dimension"], r["views"], r["event_date"]) for r in stacked) == [
+        ("age", 2, dt.date(2026, 3, 10)), ("os", 1, dt.date(2026, 3, 10))]
+
+    df = spark.createDataFrame([(0.05123,), (None,)], "x double")
+    texts = [tuple(r) for r in df.select(format_metric("x", 4), format_metric("x", 0), format_metric("x", "percent")).collect()]
+    assert texts == [("0.0512", "0", "+5.12%"), ("n/a", "n/a", "n/a")]
