@@ -4,7 +4,8 @@ Runs as ``foreachBatch`` on the stream of final buckets. Row windows such
 as the IQR band are not available on streams, so each micro-batch joins
 its new buckets with the last ``n + n//2`` judged buckets of each metric
 (all a verdict can depend on), applies the batch rule, and keeps the
-verdicts of the new buckets only.
+verdicts of the new buckets only. Each batch stores that tail for the
+next one, so the rows read per batch stay constant as the stream ages.
 
 Every write of batch ``k`` goes to a folder named after ``k`` and replaces
 it, and history is read from earlier batches only, so a replayed batch
@@ -32,23 +33,33 @@ class AlertJudge:
     def __init__(self, store: str, outbox: str, recipient: str, a: float = 3.0, n: int = 5, seed_outbox: DataFrame | None = None):
         self.buckets = f"{store.rstrip('/')}/judged_buckets"
         self.alerts = f"{store.rstrip('/')}/alerts"
+        self.tails = f"{store.rstrip('/')}/series_tail"
         self.outbox = outbox
         self.recipient = recipient
         self.a = a
         self.n = n
         self.seed_outbox = seed_outbox
 
-    def history(self, spark, batch_id: int) -> DataFrame | None:
-        if not table_exists(spark, self.buckets):
-            return None
-        past = spark.read.parquet(self.buckets).where(F.col("batch_id") < batch_id)
+    def _last_rows(self, series: DataFrame) -> DataFrame:
         keep = self.n + self.n // 2
         last = Window.partitionBy("metric").orderBy(F.col("ts").desc())
-        return (
-            past.withColumn("_r", F.row_number().over(last))
-            .where(F.col("_r") <= keep)
-            .select("ts", "metric", "value", F.lit(False).alias("_new"))
-        )
+        return series.withColumn("_r", F.row_number().over(last)).where(F.col("_r") <= keep).drop("_r")
+
+    def history(self, spark, batch_id: int) -> DataFrame | None:
+        """The last judged buckets of each metric before batch ``batch_id``.
+
+        Read from the tail the previous batch stored (a few rows per metric),
+        so a batch's work does not grow with the stream's age; without that
+        tail, from all buckets of earlier batches.
+        """
+        previous_tail = f"{self.tails}/batch_id={batch_id - 1}"
+        if batch_id > 0 and table_exists(spark, previous_tail):
+            past = spark.read.parquet(previous_tail)
+        elif table_exists(spark, self.buckets):
+            past = spark.read.parquet(self.buckets).where(F.col("batch_id") < batch_id)
+        else:
+            return None
+        return self._last_rows(past.select("ts", "metric", "value")).withColumn("_new", F.lit(False))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -56,6 +67,10 @@ class AlertJudge:
         new.drop("_new").write.mode("overwrite").parquet(f"{self.buckets}/batch_id={batch_id}")
         past = self.history(spark, batch_id)
         series = new if past is None else past.unionByName(new)
+        # The tail of every metric after this batch: the last rows of the
+        # previous tail and the new buckets, all the next batch needs.
+        tail = self._last_rows(series.select("ts", "metric", "value"))
+        tail.write.mode("overwrite").parquet(f"{self.tails}/batch_id={batch_id}")
         judged = step_change(detect_anomalies(series, self.a, self.n)).where(F.col("_new") & F.col("is_alert"))
         found = judged.select("ts", "metric", "value", "up_band", "low_band", "previous", "diff", "abs_diff", "direction")
         found.write.mode("overwrite").parquet(f"{self.alerts}/batch_id={batch_id}")
