@@ -69,8 +69,9 @@ def _possible_neighbours(prints: DataFrame) -> DataFrame:
     # A fingerprint meets the others under every mask, so each group keeps only its extremes until it proves mixed.
     spread = prints.select("fingerprint", F.explode(F.array(*masks)).alias("mask"))
     keyed = spread.select("fingerprint", F.col("mask.n").alias("n"), F.col("fingerprint").bitwiseAND(F.col("mask.bits")).alias("part"))
-    mixed = keyed.groupBy("n", "part").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low <> high")
-    return keyed.join(mixed.select("n", "part"), ["n", "part"], "left_semi").select("fingerprint").distinct()
+    extremes = keyed.groupBy("n", "part").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
+    mixed = materialize(extremes.where("low <> high").select("n", "part"), "simhash-mixed")
+    return keyed.join(mixed, ["n", "part"], "left_semi").select("fingerprint").distinct()
 
 
 def _flip(value: Column, bit: Column) -> Column:
@@ -114,7 +115,8 @@ def simhash_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shi
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
     groups = placed.groupBy("component").agg(F.min("first").alias("group"))
-    named = placed.join(groups, "component").select("fingerprint", "group")
+    # Stored, so that Spark can split a fingerprint that many documents share when it joins them.
+    named = materialize(placed.join(groups, "component").select("fingerprint", "group"), "simhash-groups")
     return marked.join(named, "fingerprint").select(F.col("key").alias(key), "fingerprint", "group")
 
 
