@@ -86,11 +86,6 @@ def count_action(name: str, action: str | Column = "action") -> Column:
     return F.count_if(col(action) == F.lit(name))
 
 
-def nan_to_null(c: str | Column) -> Column:
-    c = col(c)
-    return F.when(~F.isnan(c), c)
-
-
 def hash_bucket(c: str | Column, buckets: int) -> Column:
     """Stable bucket in 0..buckets-1 for an id.
 

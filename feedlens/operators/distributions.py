@@ -21,9 +21,13 @@ def _histogram(values: DataFrame, edges: DataFrame, group_col: str) -> DataFrame
     """Counts per group and bin; ``edges`` has one row: _k, lo, hi, bins."""
     e = F.broadcast(edges)
     width = (F.col("hi") - F.col("lo")) / F.col("bins")
+    # A rounded quotient can miss its bin by one, so it is held against the bin's own edges.
+    near = F.floor((F.col("v") - F.col("lo")) / width)
+    above = (F.col("v") >= F.col("lo") + (near + 1) * width).cast("int")
+    below = (F.col("v") < F.col("lo") + near * width).cast("int")
     binned = values.join(e, "_k", "inner").select(
         group_col,
-        F.when(F.col("hi") > F.col("lo"), F.least(F.floor((F.col("v") - F.col("lo")) / width), F.col("bins") - 1))
+        F.when(F.col("hi") > F.col("lo"), F.least(near + above - below, F.col("bins") - 1))
         .otherwise(F.lit(0))
         .cast("int")
         .alias("bin"),

@@ -75,7 +75,3 @@ def select_groups(df: DataFrame, groups, group_col: str = "exp_group") -> DataFr
     if isinstance(groups, int):
         groups = [groups]
     return df.where(F.col(group_col).isin(list(groups)))
-
-
-def bucket_of(df: DataFrame, every_seconds: int, time_col: str = "time", name: str = "ts") -> DataFrame:
-    return df.withColumn(name, floor_time(time_col, every_seconds))

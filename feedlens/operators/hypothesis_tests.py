@@ -21,14 +21,6 @@ def _arm(group_col: str, arm) -> Column:
     return F.col(group_col) == F.lit(arm)
 
 
-def arm_summaries(df: DataFrame, value: str, by: list[str], arm_col: str) -> DataFrame:
-    """Count, mean and sample variance of the non-null values per key and arm."""
-    v = F.col(value).cast("double")
-    return df.where(v.isNotNull() & ~F.isnan(v)).groupBy(*by, arm_col).agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.var_samp(v).alias("var")
-    )
-
-
 def welch_from_summaries(sa: DataFrame, sb: DataFrame, by: list[str]) -> DataFrame:
     """Welch's test from per-key summaries of two samples (columns n, mean, var)."""
     a = sa.select(*by, F.col("n").alias("n_a"), F.col("mean").alias("mean_a"), F.col("var").alias("var_a"))

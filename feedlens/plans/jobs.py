@@ -4,15 +4,14 @@
 ``message_actions.parquet``, ``experiment_plans.parquet``,
 ``activity_cube.parquet``, ``sent_notifications.parquet``). Each function
 reads what it needs, applies the job's standard parameters and returns a
-DataFrame. Jobs that write (cube, outbox, CSV, ingested logs, streams) write
-under the session's workspace folder, one per application and data folder
-(see ``feedlens.session.workspace``), and return what they wrote.
+DataFrame. Jobs that write (cube, outbox, CSV, ingested logs, streams) keep
+their tables in ``folder``, by default a place of their own in the session's
+workspace (see ``feedlens.session.workspace``), and return what they wrote.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,9 +65,13 @@ def _ab_units(spark: SparkSession, data_dir: str, arms=AB_ARMS, window=AB_WINDOW
     return exp_ops.user_ctr(read_feed(spark, data_dir), *window, groups=list(arms) if arms else None)
 
 
-def _space(spark: SparkSession, data_dir: str, job: str) -> str:
-    """A fresh folder for one run of ``job``, so each call starts from the stored tables."""
-    return f"{workspace(spark, data_dir)}/{job}/run-{uuid.uuid4().hex[:12]}"
+def _space(spark: SparkSession, data_dir: str, job: str, folder: str | None) -> str:
+    """Where ``job`` keeps its tables: ``folder``, or one place per session and data folder.
+
+    The first run seeds them from the stored tables; later runs carry on from
+    what the earlier ones wrote.
+    """
+    return folder.rstrip("/") if folder else f"{workspace(spark, data_dir)}/{job}"
 
 
 # Bucket metrics and alerts ---------------------------------------------------
@@ -115,7 +118,7 @@ def iqr_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.iqr_band(*_logs(spark, data_dir))
 
 
-def metric_alerts(spark: SparkSession, data_dir: str, now=NOW) -> DataFrame:
+def metric_alerts(spark: SparkSession, data_dir: str, now=NOW, folder: str | None = None) -> DataFrame:
     """The live check at ``now``: metrics anomalous in the last closed bucket.
 
     Alerts are recorded in the outbox (keys already sent are skipped) and
@@ -125,7 +128,7 @@ def metric_alerts(spark: SparkSession, data_dir: str, now=NOW) -> DataFrame:
     # serves the verdicts, the outbox and the charts.
     series = materialize(alerts.lookback_series(*_logs(spark, data_dir), now), "alert-series")
     found = materialize(alerts.latest_alerts(series), "alerts")
-    space = _space(spark, data_dir, "metric_alerts")
+    space = _space(spark, data_dir, "metric_alerts", folder)
     outbox = f"{space}/sent_notifications"
     sinks.ensure_outbox(spark, outbox, read_outbox(spark, data_dir))
     sinks.write_outbox(alerts.alert_messages(found, now, RECIPIENT), outbox)
@@ -195,17 +198,17 @@ def dimension_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube_ops.daily_cube_rows(feed, messages)
 
 
-def daily_cube_etl(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+def daily_cube_etl(spark: SparkSession, data_dir: str, as_of=AS_OF, folder: str | None = None) -> DataFrame:
     """Yesterday's cube rows, replacing that day in the workspace cube table."""
     feed, messages = _logs(spark, data_dir)
-    target = f"{_space(spark, data_dir, "daily_cube_etl")}/activity_cube"
+    target = f"{_space(spark, data_dir, "daily_cube_etl", folder)}/activity_cube"
     return cube_etl.daily_cube_etl(spark, feed, messages, as_of, target, read_cube(spark, data_dir))
 
 
-def cube_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def cube_backfill_merge(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every logged day recomputed and merged into the workspace cube table."""
     feed, messages = _logs(spark, data_dir)
-    target = f"{_space(spark, data_dir, "cube_backfill_merge")}/activity_cube"
+    target = f"{_space(spark, data_dir, "cube_backfill_merge", folder)}/activity_cube"
     return cube_etl.cube_backfill_merge(spark, feed, messages, target, read_cube(spark, data_dir))
 
 
@@ -248,11 +251,11 @@ def daily_metrics_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_ops.daily_feed_metrics(read_feed(spark, data_dir), by=["exp_group"])
 
 
-def feed_daily_report(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+def feed_daily_report(spark: SparkSession, data_dir: str, as_of=AS_OF, folder: str | None = None) -> DataFrame:
     """Yesterday's feed metrics; records the report message and its chart series."""
     feed, messages = _logs(spark, data_dir)
     report = reports.feed_daily_report(feed, as_of)
-    space = _space(spark, data_dir, "feed_daily_report")
+    space = _space(spark, data_dir, "feed_daily_report", folder)
     outbox = f"{space}/sent_notifications"
     sinks.ensure_outbox(spark, outbox, read_outbox(spark, data_dir))
     sinks.write_outbox(reports.feed_report_message(report, as_of, RECIPIENT), outbox)
@@ -261,11 +264,11 @@ def feed_daily_report(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFr
     return report
 
 
-def full_daily_report(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+def full_daily_report(spark: SparkSession, data_dir: str, as_of=AS_OF, folder: str | None = None) -> DataFrame:
     """Yesterday's six metrics against the previous week; exports the CSV and records the message."""
     feed, messages = _logs(spark, data_dir)
     report = reports.full_daily_report(feed, messages, as_of)
-    space = _space(spark, data_dir, "full_daily_report")
+    space = _space(spark, data_dir, "full_daily_report", folder)
     sinks.export_csv(reports.full_report_table(feed, messages, as_of), f"{space}/full_report_csv")
     outbox = f"{space}/sent_notifications"
     sinks.ensure_outbox(spark, outbox, read_outbox(spark, data_dir))
@@ -273,10 +276,10 @@ def full_daily_report(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFr
     return report
 
 
-def full_report_csv(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+def full_report_csv(spark: SparkSession, data_dir: str, as_of=AS_OF, folder: str | None = None) -> DataFrame:
     """The full report's daily table, written as one CSV file; returns the file's rows."""
     feed, messages = _logs(spark, data_dir)
-    path = f"{_space(spark, data_dir, "full_report_csv")}/full_report_csv"
+    path = f"{_space(spark, data_dir, "full_report_csv", folder)}/full_report_csv"
     sinks.export_csv(reports.full_report_table(feed, messages, as_of), path)
     return read_report_csv(spark, path)
 
@@ -291,14 +294,14 @@ def report_chart_series(spark: SparkSession, data_dir: str, as_of=AS_OF) -> Data
     return reports.report_chart_series(*_logs(spark, data_dir), as_of)
 
 
-def notification_outbox_merge(spark: SparkSession, data_dir: str, as_of=AS_OF, now=NOW) -> DataFrame:
+def notification_outbox_merge(spark: SparkSession, data_dir: str, as_of=AS_OF, now=NOW, folder: str | None = None) -> DataFrame:
     """The day's full report and the current alerts, appended to the outbox once."""
     feed, messages = _logs(spark, data_dir)
     report = reports.full_daily_report(feed, messages, as_of)
     candidates = reports.full_report_message(report, as_of, RECIPIENT).unionByName(
         alerts.alert_messages(alerts.metric_alerts(feed, messages, now), now, RECIPIENT)
     )
-    outbox = f"{_space(spark, data_dir, "notification_outbox_merge")}/sent_notifications"
+    outbox = f"{_space(spark, data_dir, "notification_outbox_merge", folder)}/sent_notifications"
     sinks.ensure_outbox(spark, outbox, read_outbox(spark, data_dir))
     return sinks.write_outbox(candidates, outbox).select("message_key", "kind")
 
@@ -447,42 +450,38 @@ def aa_calibration_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 # Ingestion and ad-hoc SQL --------------------------------------------------------
 
 
-def ingest_feed_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_feed_actions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Validated feed log written partitioned by event date."""
-    space = _space(spark, data_dir, "ingest_feed_actions")
+    space = _space(spark, data_dir, "ingest_feed_actions", folder)
     raw = spark.read.parquet(table_path(data_dir, "feed_actions"))
     return ingest.ingest_feed_actions(raw, f"{space}/feed_log", f"{space}/feed_quarantine")
 
 
-def ingest_message_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_message_actions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Validated message log written partitioned by event date."""
-    space = _space(spark, data_dir, "ingest_message_actions")
+    space = _space(spark, data_dir, "ingest_message_actions", folder)
     raw = spark.read.parquet(table_path(data_dir, "message_actions"))
     return ingest.ingest_message_actions(raw, f"{space}/message_log", f"{space}/message_quarantine")
 
 
-# An analyst's statement with subqueries in FROM: the joined daily table of the
-# full report, for every day present in both logs.
-ANALYST_DAILY_SQL = """
-SELECT f.date, f.dau, f.likes, f.views, f.ctr, m.messages, m.dau_msg
-FROM (
-    SELECT to_date(time) AS date,
-           count(DISTINCT user_id) AS dau,
-           count_if(action = 'like') AS likes,
-           count_if(action = 'view') AS views,
-           try_divide(count_if(action = 'like'), count_if(action = 'view')) AS ctr
-    FROM {feed_actions}
-    GROUP BY to_date(time)
-) f
-JOIN (
-    SELECT to_date(time) AS date, count(user_id) AS messages, count(DISTINCT user_id) AS dau_msg
-    FROM {message_actions}
-    GROUP BY to_date(time)
-) m ON m.date = f.date
+# Do people who write more also like more? Feed activity by how much users write.
+CHATTINESS_SQL = """
+WITH writers AS (
+    SELECT user_id, count(*) AS sent FROM {message_actions} GROUP BY user_id
+), readers AS (
+    SELECT user_id, count_if(action = 'view') AS seen, count_if(action = 'like') AS liked
+    FROM {feed_actions} GROUP BY user_id
+)
+SELECT CASE WHEN sent IS NULL THEN 'silent' WHEN sent < 10 THEN 'occasional' ELSE 'chatty' END AS habit,
+       count(*) AS readers,
+       sum(seen) AS views_seen,
+       sum(liked) / nullif(sum(seen), 0) AS like_rate
+FROM readers LEFT JOIN writers USING (user_id)
+GROUP BY habit
 """
 
 
-def sql_over_logs(spark: SparkSession, data_dir: str, sql: str = ANALYST_DAILY_SQL) -> DataFrame:
+def sql_over_logs(spark: SparkSession, data_dir: str, sql: str = CHATTINESS_SQL) -> DataFrame:
     """Run an analyst's SQL over the two logs, bound by name at call time."""
     feed, messages = _logs(spark, data_dir)
     return query_events(spark, sql, feed_actions=feed, message_actions=messages)

@@ -1,8 +1,7 @@
 """Judge each final bucket once, as it closes, and record alerts exactly once.
 
-Runs as ``foreachBatch`` on the stream of final buckets. Row windows such
-as the IQR band are not available on streams, so each micro-batch joins
-its new buckets with the last ``n + n//2`` judged buckets of each metric
+Runs on the buckets that become final when a stream has read its input. Each
+such batch joins its new buckets with the last ``n + n//2`` judged buckets of each metric
 (all a verdict can depend on), applies the batch rule, and keeps the
 verdicts of the new buckets only. Each batch stores that tail for the
 next one, so the rows read per batch stay constant as the stream ages.
@@ -52,9 +51,10 @@ class AlertJudge:
         so a batch's work does not grow with the stream's age; without that
         tail, from all buckets of earlier batches.
         """
-        previous_tail = f"{self.tails}/batch_id={batch_id - 1}"
-        if batch_id > 0 and table_exists(spark, previous_tail):
-            past = spark.read.parquet(previous_tail)
+        tails = spark.read.parquet(self.tails).where(F.col("batch_id") < batch_id) if table_exists(spark, self.tails) else None
+        last = tails.agg(F.max("batch_id")).first()[0] if tails is not None else None
+        if last is not None:
+            past = tails.where(F.col("batch_id") == last)
         elif table_exists(spark, self.buckets):
             past = spark.read.parquet(self.buckets).where(F.col("batch_id") < batch_id)
         else:

@@ -1,12 +1,11 @@
-"""The six alert metrics on 15-minute windows, computed from the logs as streams.
-
-Both logs are tagged and unioned into one stream with one watermark on
-event time. A row is eligible when it reached the log within ``lateness``
-of its event time. Distinct users per window come from two chained
-window aggregations (per window and user, then per window), because exact
-distinct counts are not available on streams. In append mode each window
-is emitted once, when the watermark passes its end, and never revised;
-only windows with eligible rows from both logs are kept.
+"""The six alert metrics on 15-minute buckets, computed from the logs as streams.
+
+Both logs are tagged and unioned into one stream. A row is eligible when it
+reached the log within ``lateness`` of its event time. Counting is separate from
+finality: every micro-batch stores its counts per bucket and user under its own
+number, so a replay replaces them and no row is lost whatever the order in which
+files arrive. When the available input is read, the buckets that ended more than
+``lateness`` before the latest event are final and appended once.
 """
 
 from __future__ import annotations
@@ -14,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.expressions import safe_ratio
+from feedlens.functions.expressions import floor_time, safe_ratio
+from feedlens.session import table_exists
 
 
 def read_log_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
     """A Parquet folder (or file) read as a stream of new files, under the declared schema."""
-    reader = spark.readStream.format("parquet").schema(schema)
+    # By default files older than a week are skipped, however late they are added.
+    reader = spark.readStream.format("parquet").schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if glob:
@@ -43,43 +44,71 @@ def tagged_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return f.unionByName(m)
 
 
-def stream_interval_metrics(
-    feed: DataFrame,
-    messages: DataFrame,
-    lateness_seconds: int = 900,
-    every_seconds: int = 900,
-) -> DataFrame:
-    """Final windows with users_feed, users_msg, likes, views, ctr, messages_sent."""
-    every = f"{every_seconds} seconds"
-    events = tagged_events(feed, messages).where(F.col("time").isNotNull())
-    # The watermark follows every row's event time; eligibility is applied after it.
-    events = events.withWatermark("time", f"{lateness_seconds} seconds")
-    late_by = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("time"))
-    eligible = events.where(late_by <= F.lit(lateness_seconds * 1_000_000))
-    per_user = eligible.groupBy(F.window("time", every).alias("window"), "log", "user_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("is_like").alias("likes"),
-        F.sum("is_view").alias("views"),
-        F.sum("has_receiver").alias("sent"),
-    )
-    is_feed = F.col("log") == "feed"
-    is_msg = F.col("log") == "msg"
-    per_window = per_user.groupBy(F.window(F.window_time("window"), every).alias("w")).agg(
-        F.count(F.when(is_feed & F.col("user_id").isNotNull(), F.lit(1))).alias("users_feed"),
-        F.count(F.when(is_msg & F.col("user_id").isNotNull(), F.lit(1))).alias("users_msg"),
-        F.sum(F.when(is_feed, F.col("rows"))).alias("feed_rows"),
-        F.sum(F.when(is_msg, F.col("rows"))).alias("msg_rows"),
-        F.coalesce(F.sum(F.when(is_feed, F.col("likes"))), F.lit(0)).alias("likes"),
-        F.coalesce(F.sum(F.when(is_feed, F.col("views"))), F.lit(0)).alias("views"),
-        F.coalesce(F.sum(F.when(is_msg, F.col("sent"))), F.lit(0)).alias("messages_sent"),
-    )
-    both = per_window.where((F.col("feed_rows") > 0) & (F.col("msg_rows") > 0))
-    return both.select(
-        F.col("w.start").alias("ts"),
-        F.col("users_feed").cast("long").alias("users_feed"),
-        F.col("users_msg").cast("long").alias("users_msg"),
-        F.col("likes").cast("long").alias("likes"),
-        F.col("views").cast("long").alias("views"),
-        safe_ratio("likes", "views").alias("ctr"),
-        F.col("messages_sent").cast("long").alias("messages_sent"),
-    )
+class BucketCounts:
+    """The counts of all micro-batches, and the final buckets made from them."""
+
+    def __init__(self, counts: str, final: str, lateness_seconds: int = 900, every_seconds: int = 900):
+        self.counts = counts.rstrip("/")
+        self.final = final.rstrip("/")
+        self.lateness = lateness_seconds
+        self.every = every_seconds
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch, as the function of ``foreachBatch``."""
+        late_by = F.unix_micros("received_at") - F.unix_micros("time")
+        fits = late_by <= self.lateness * 1_000_000
+        counted = batch.where("time is not null").groupBy(floor_time("time", self.every).alias("ts"), "log", "user_id").agg(
+            F.count_if(fits).alias("rows"),
+            *[F.sum(F.when(fits, F.col(c)).otherwise(0)).alias(c) for c in ("is_like", "is_view", "has_receiver")],
+            F.max("time").alias("latest"),
+        )
+        counted.write.mode("overwrite").parquet(f"{self.counts}/batch_id={batch_id}")
+
+    def close(self, spark: SparkSession) -> tuple[DataFrame, int] | None:
+        """Append the buckets that have become final; returns them with the last micro-batch they rest on.
+
+        The rows go to a folder of that micro-batch's number, which a repeated
+        call replaces with the same rows.
+        """
+        if not table_exists(spark, self.counts):
+            return None
+        counts = spark.read.parquet(self.counts)
+        end = counts.agg(F.max("latest").alias("latest"), F.max("batch_id").alias("batch")).first()
+        if end["latest"] is None:
+            return None
+        is_feed, known = F.col("log") == "feed", F.col("user_id").isNotNull()
+        per_user = counts.where("rows > 0").groupBy("ts", "log", "user_id").agg(
+            *[F.sum(c).alias(c) for c in ("is_like", "is_view", "has_receiver")]
+        )
+        buckets = per_user.groupBy("ts").agg(
+            F.count_if(is_feed & known).alias("users_feed"),
+            F.count_if(~is_feed & known).alias("users_msg"),
+            F.sum("is_like").alias("likes"),
+            F.sum("is_view").alias("views"),
+            F.sum("has_receiver").alias("messages_sent"),
+            F.count_if(is_feed).alias("feed_rows"),
+            F.count_if(~is_feed).alias("msg_rows"),
+        )
+        closed = F.unix_micros("ts") + (self.every + self.lateness) * 1_000_000 <= F.unix_micros(F.lit(end["latest"]))
+        ready = buckets.where(closed & (F.col("feed_rows") > 0) & (F.col("msg_rows") > 0))
+        if table_exists(spark, self.final):
+            before = spark.read.parquet(self.final).where(F.col("through") < end["batch"])
+            ready = ready.join(before.select("ts"), "ts", "left_anti")
+        rows = ready.select(
+            "ts", "users_feed", "users_msg", "likes", "views", safe_ratio("likes", "views").alias("ctr"), "messages_sent"
+        )
+        path = f"{self.final}/through={end['batch']}"
+        rows.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path), end["batch"]
+
+
+class ClosingQuery:
+    """A running stream whose buckets are closed once its available input is read."""
+
+    def __init__(self, query, finish):
+        self.query = query
+        self._finish = finish
+
+    def awaitTermination(self) -> None:
+        self.query.awaitTermination()
+        self._finish()

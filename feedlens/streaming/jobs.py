@@ -2,14 +2,13 @@
 
 Each job reads the logs of ``data_dir`` as file streams, runs until all
 available input is processed (``availableNow``), and returns the table its
-sink holds. Checkpoints and sinks live in the session's workspace, so a
-second call resumes from the checkpoint and processes only new files.
+sink holds. Checkpoints and sinks live in ``folder``, by default one place per
+job in the session's workspace, so a second call resumes from the checkpoint
+and processes only new files.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from feedlens.session import is_folder, table_exists, workspace
 from feedlens.sources.tables import read_outbox, table_path
 from feedlens.streaming.alerts_stream import AlertJudge, read_alerts
 from feedlens.streaming.ingest_stream import read_ingested, start_feed_ingest
-from feedlens.streaming.interval_stream import read_log_stream, stream_interval_metrics as interval_stream
+from feedlens.streaming.interval_stream import BucketCounts, ClosingQuery, read_log_stream, tagged_events
 
 LATENESS_SECONDS = 900
 RECIPIENT = "chat:analytics-team"
@@ -44,36 +43,44 @@ def _streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return feed, messages
 
 
-def run_interval_metrics(feed: DataFrame, messages: DataFrame, sink: str, checkpoint: str, lateness_seconds: int = LATENESS_SECONDS, trigger: dict | None = None):
-    """Start the window-metrics stream into a Parquet table (exactly-once file sink)."""
+def _count(feed: DataFrame, messages: DataFrame, buckets: BucketCounts, checkpoint: str, trigger: dict | None):
+    events = tagged_events(feed, messages)
     return (
-        interval_stream(feed, messages, lateness_seconds)
-        .writeStream.format("parquet")
-        .option("path", sink)
+        events.writeStream.foreachBatch(buckets)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
+def run_interval_metrics(feed: DataFrame, messages: DataFrame, sink: str, checkpoint: str, lateness_seconds: int = LATENESS_SECONDS, trigger: dict | None = None) -> ClosingQuery:
+    """Start counting buckets; the final ones are appended to the table ``sink`` when the input is read."""
+    buckets = BucketCounts(f"{sink.rstrip('/')}-counts", sink, lateness_seconds)
+    query = _count(feed, messages, buckets, checkpoint, trigger)
+    return ClosingQuery(query, lambda: buckets.close(feed.sparkSession))
+
+
 def run_alerts(feed: DataFrame, messages: DataFrame, store: str, outbox: str, checkpoint: str,
-               seed_outbox: DataFrame | None = None, lateness_seconds: int = LATENESS_SECONDS, trigger: dict | None = None):
-    """Start the alert judge on the stream of final windows."""
+               seed_outbox: DataFrame | None = None, lateness_seconds: int = LATENESS_SECONDS, trigger: dict | None = None) -> ClosingQuery:
+    """Start counting buckets; the final ones are judged when the input is read."""
     judge = AlertJudge(store, outbox, RECIPIENT, seed_outbox=seed_outbox)
-    return (
-        interval_stream(feed, messages, lateness_seconds)
-        .writeStream.foreachBatch(judge)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
+    buckets = BucketCounts(f"{store.rstrip('/')}/counts", f"{store.rstrip('/')}/final", lateness_seconds)
+
+    def finish() -> None:
+        closed = buckets.close(feed.sparkSession)
+        if closed:
+            judge(*closed)
+
+    return ClosingQuery(_count(feed, messages, buckets, checkpoint, trigger), finish)
+
+
+def _space(spark: SparkSession, data_dir: str, job: str, folder: str | None) -> str:
+    return folder.rstrip("/") if folder else f"{workspace(spark, data_dir)}/{job}"
 
 
-def stream_interval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_interval_metrics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Final 15-minute windows of the six alert metrics, from the logs read as streams."""
-    space = f"{workspace(spark, data_dir)}/stream_interval_metrics/run-{uuid.uuid4().hex[:12]}"
+    space = _space(spark, data_dir, "stream_interval_metrics", folder)
     sink = f"{space}/stream_interval_metrics"
     query = run_interval_metrics(*_streams(spark, data_dir), sink, f"{space}/checkpoints/stream_interval_metrics")
     query.awaitTermination()
@@ -82,9 +89,9 @@ def stream_interval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(sink).select(*[c.split()[0] for c in METRIC_COLUMNS.split(", ")])
 
 
-def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Alerts judged once per final window, recorded in tables and the outbox."""
-    space = f"{workspace(spark, data_dir)}/stream_alerts/run-{uuid.uuid4().hex[:12]}"
+    space = _space(spark, data_dir, "stream_alerts", folder)
     store = f"{space}/stream_alerts"
     query = run_alerts(
         *_streams(spark, data_dir), store, f"{space}/sent_notifications",
@@ -94,9 +101,9 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_alerts(spark, store)
 
 
-def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_feed(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The typed feed log written by the ingestion stream."""
-    space = f"{workspace(spark, data_dir)}/stream_ingest_feed/run-{uuid.uuid4().hex[:12]}"
+    space = _space(spark, data_dir, "stream_ingest_feed", folder)
     raw = _log_stream(spark, data_dir, "feed_actions", FEED_SCHEMA)
     target = f"{space}/stream_feed_log"
     queries = start_feed_ingest(raw, target, f"{space}/stream_feed_quarantine", f"{space}/checkpoints/stream_ingest")
