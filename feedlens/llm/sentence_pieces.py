@@ -144,6 +144,8 @@ def _edges(text: np.ndarray, model: PieceModel) -> tuple[np.ndarray, np.ndarray,
 
 def encode_segments(segments: list[str], model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
     """Pieces of all segments in a row, and how many each has."""
+    if not segments:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     raw = [s.encode("utf-8", "replace") for s in segments]
     sizes = np.array([len(r) for r in raw])
     text = np.frombuffer(b"".join(raw), np.uint8)
@@ -174,8 +176,6 @@ def encode_segments(segments: list[str], model: PieceModel) -> tuple[np.ndarray,
         found.append(last[at[active]])
         whose.append(active)
         at[active] = came[at[active]]
-    if not found:
-        return np.zeros(0, np.int64), np.zeros(len(raw), np.int64)
     pieces, whose = np.concatenate(found[::-1]), np.concatenate(whose[::-1])
     return pieces[np.argsort(whose, kind="stable")], np.bincount(whose, minlength=len(raw))
 
