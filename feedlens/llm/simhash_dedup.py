@@ -67,7 +67,8 @@ def _possible_neighbours(prints: DataFrame) -> DataFrame:
         bits = F.lit(int.from_bytes(kept, "big", signed=True)).cast("long")
         masks.append(F.struct(F.lit(len(masks)).alias("n"), bits.alias("bits")))
     # A fingerprint meets the others under every mask, so each group keeps only its extremes until it proves mixed.
-    spread = prints.select("fingerprint", F.explode(F.array(*masks)).alias("mask"))
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = prints.repartition(tasks, "fingerprint").select("fingerprint", F.explode(F.array(*masks)).alias("mask"))
     keyed = spread.select("fingerprint", F.col("mask.n").alias("n"), F.col("fingerprint").bitwiseAND(F.col("mask.bits")).alias("part"))
     extremes = keyed.groupBy("n", "part").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
     mixed = materialize(extremes.where("low <> high").select("n", "part"), "simhash-mixed")
@@ -94,7 +95,8 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     two = even.select("fingerprint", "value", F.explode(F.sequence(F.col("i") + 1, F.lit(63))).alias("j")).select(
         _flip(F.col("value"), F.col("j")).alias("value"), "fingerprint"
     )
-    met = within_one.unionByName(two).join(hosts, "value").where("fingerprint <> host")
+    # Spark judges the size of ``hosts`` by its input, which exploding has outgrown, so it must not send it to all tasks.
+    met = within_one.unionByName(two).join(hosts.hint("merge"), "value").where("fingerprint <> host")
     close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("host"))) <= MAX_DISTANCE
     return met.where(close).select(F.col("fingerprint").alias("a"), F.col("host").alias("b")).distinct()
 
