@@ -86,14 +86,19 @@ def count_action(name: str, action: str | Column = "action") -> Column:
     return F.count_if(col(action) == F.lit(name))
 
 
-def hash_bucket(c: str | Column, buckets: int) -> Column:
+def hash_bucket(c: str | Column, buckets: int, salt: str | int | Column | None = None) -> Column:
     """Stable bucket in 0..buckets-1 for an id.
 
     Uses the first 13 hex digits of the MD5 of the id's decimal text, so the
     assignment is the same in every run, arm and window, and can be
-    recomputed by any SQL engine that has MD5.
+    recomputed by any SQL engine that has MD5. Another ``salt``, put before the
+    id as ``salt:id``, splits the same ids anew.
     """
-    digest = F.conv(F.substring(F.md5(col(c).cast("string")), 1, 13), 16, 10).cast("long")
+    text = col(c).cast("string")
+    if salt is not None:
+        salt = salt if isinstance(salt, Column) else F.lit(salt)
+        text = F.concat(salt.cast("string"), F.lit(":"), text)
+    digest = F.conv(F.substring(F.md5(text), 1, 13), 16, 10).cast("long")
     return F.pmod(digest, F.lit(buckets)).cast("int")
 
 

@@ -12,9 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.expressions import count_action, hash_bucket, safe_ratio, utc_date, utc_timestamp
+from feedlens.functions.expressions import count_action, hash_bucket, safe_ratio, utc_date
 from feedlens.functions.joins import join_small
-from feedlens.operators.filters import between_dates, prune_days, select_groups
+from feedlens.operators.filters import between_dates, select_groups
 
 
 def user_ctr(feed: DataFrame, start=None, end=None, groups=None, by: list[str] | None = None) -> DataFrame:
@@ -43,34 +43,35 @@ def plan_arms(plans: DataFrame) -> DataFrame:
     )
 
 
-def plan_units(feed: DataFrame, plans: DataFrame, window_bounds: tuple[dt.date, dt.date] | None = None) -> DataFrame:
-    """Unit tables of every plan at once: each plan's two arms over its own window.
+def plan_activity(
+    feed: DataFrame, plans: DataFrame, window_bounds: tuple[dt.date, dt.date] | None = None, by: list[str] | None = None
+) -> DataFrame:
+    """Likes and views per plan, role, arm, user and ``by`` columns, each plan over its own window.
 
-    Plan arms are expanded to one row per arm and day of the window and
-    joined to feed rows on (exp_group, day), so overlapping plans each get
-    their rows. ``window_bounds`` (the union of all windows) lets the feed
-    scan skip other days.
+    The feed is summed per arm, day and user before it meets the plans' days,
+    so overlapping plans copy those sums and not the events.
+    ``window_bounds`` (the union of all windows) lets the feed scan skip other days.
     """
+    by = list(by or [])
     days = plan_arms(plans).select(
-        "exp_id", "role", "exp_group", F.explode(F.sequence("start_date", "end_date")).alias("event_date")
+        "exp_id", "role", "exp_group", F.explode(F.sequence("start_date", "end_date")).alias("day")
+    )
+    rows = between_dates(feed, *window_bounds) if window_bounds is not None else feed
+    daily = rows.groupBy("exp_group", utc_date("time").alias("day"), "user_id", *by).agg(
+        count_action("like").alias("likes"), count_action("view").alias("views")
     )
-    rows = feed
-    if window_bounds is not None:
-        lo, hi = window_bounds
-        rows = prune_days(rows, lo, hi)
-        rows = rows.where(
-            (F.col("time") >= utc_timestamp(lo)) & (F.col("time") < utc_timestamp(hi + dt.timedelta(days=1)))
-        )
-    rows = rows.select("exp_group", "user_id", "action", utc_date("time").alias("event_date"))
-    joined = join_small(rows, days, ["exp_group", "event_date"])
     return (
-        joined.groupBy("exp_id", "role", "exp_group", "user_id")
-        .agg(count_action("like").alias("likes"), count_action("view").alias("views"))
-        .withColumn("ctr", safe_ratio("likes", "views"))
-        .select("exp_id", "role", "exp_group", "user_id", "likes", "views", "ctr")
+        join_small(daily, days, ["exp_group", "day"])
+        .groupBy("exp_id", "role", "exp_group", "user_id", *by)
+        .agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"))
     )
 
 
+def plan_units(feed: DataFrame, plans: DataFrame, window_bounds: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Unit tables of every plan at once: each plan's two arms over its own window."""
+    return plan_activity(feed, plans, window_bounds).withColumn("ctr", safe_ratio("likes", "views"))
+
+
 def group_sizes(units: DataFrame, group_col: str = "exp_group") -> DataFrame:
     """Non-null count of each column per arm."""
     cols = [c for c in units.columns if c != group_col]

@@ -7,10 +7,11 @@ first sample (``a``) is the control, so ``t > 0`` means the treatment is lower.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.stats import normal_two_sided, student_t_two_sided, welch_columns
+from feedlens.operators.ranks import running_counts
 
 
 def _arm(group_col: str, arm) -> Column:
@@ -69,11 +70,8 @@ def mann_whitney(
 ) -> DataFrame:
     """Two-sided Mann-Whitney U test with tie and continuity corrections.
 
-    Ranks are computed without sorting all values on one task: values are
-    first collapsed to distinct values with per-arm counts, then cut into
-    ``ranges`` value ranges (approximate quantiles of the distinct values,
-    so equal values always share a range). Each range takes running counts
-    on its own, and a small table of range totals supplies the offsets.
+    Values are ranked in ``ranges`` value ranges (see ``ranks.running_counts``),
+    so neither all values nor those of one key meet in one task.
 
     A value seen ``k`` times after ``c`` smaller values has mid-rank
     ``c + (k + 1) / 2``; ``u = R_a - n_a(n_a + 1)/2``;
@@ -93,24 +91,8 @@ def mann_whitney(
         F.count_if(~F.col("_is_a")).cast("double").alias("cb"),
     ).withColumn("k", F.col("ca") + F.col("cb"))
 
-    # Range boundaries per key: approximate quantiles of the distinct values.
-    if ranges > 1:
-        probs = [i / ranges for i in range(1, ranges)]
-        bounds = distinct.groupBy(*by).agg(F.percentile_approx("v", probs, 10_000).alias("_bounds"))
-        cut = distinct.join(bounds, by, "inner")
-        cut = cut.withColumn("range", F.size(F.filter("_bounds", lambda x: x < F.col("v")))).drop("_bounds")
-    else:
-        cut = distinct.withColumn("range", F.lit(0))
-
-    within = Window.partitionBy(*by, "range").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    cut = cut.withColumn("_before_in_range", F.coalesce(F.sum("k").over(within), F.lit(0.0)))
-    totals = cut.groupBy(*by, "range").agg(F.sum("k").alias("_range_total"))
-    offset_w = Window.partitionBy(*by).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_range_total").over(offset_w), F.lit(0.0))).drop(
-        "_range_total"
-    )
-    ranked = cut.join(offsets, [*by, "range"], "inner").withColumn(
-        "midrank", F.col("_offset") + F.col("_before_in_range") + (F.col("k") + F.lit(1.0)) / F.lit(2.0)
+    ranked = running_counts(distinct, by, constant_key=not keys, ranges=ranges).withColumn(
+        "midrank", F.col("before") + (F.col("k") + F.lit(1.0)) / F.lit(2.0)
     )
     stats = ranked.groupBy(*by).agg(
         F.sum("ca").alias("n_a"),

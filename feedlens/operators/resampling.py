@@ -16,8 +16,9 @@ Repeated subsamples
     replacement, every subset equally likely. Each (unit, replicate) gets
     an independent uniform key and the ``size`` smallest keys win. Keys are
     only generated below a threshold ``q`` chosen so that about
-    ``size + slack`` candidates survive per replicate: each unit draws how
-    many replicates it is a candidate in (Binomial(B, q)) and which ones, so
+    ``size + slack`` candidates survive per replicate. A hash decides in which
+    replicate a unit is first a candidate; most units of a large arm never are
+    and stay out of Python. The others draw the rest of their replicates, so
     no (unit x replicate) grid is ever materialized. The rare replicate with
     fewer than ``size`` candidates is drawn again exactly from all units.
 
@@ -50,6 +51,14 @@ def _bootstrap_partials(replicates: int, seed: int, key_cols: list[str]):
 
     def run(batches):
         sums: dict[tuple, list[np.ndarray]] = {}
+        rep = np.arange(1, replicates + 1, dtype=np.int32)
+
+        def summed():
+            for key, (wl, wv) in sums.items():
+                out = {c: np.repeat(np.array([k]), replicates) for c, k in zip(key_cols, key)}
+                yield pd.DataFrame(out | {"replicate": rep, "w_likes": wl, "w_views": wv})
+            sums.clear()
+
         for pdf in batches:
             keys = pdf[key_cols].itertuples(index=False, name=None)
             for key, likes, views, m in zip(keys, pdf["likes"], pdf["views"], pdf["m"]):
@@ -59,17 +68,13 @@ def _bootstrap_partials(replicates: int, seed: int, key_cols: list[str]):
                 w = rng.poisson(float(m), replicates).astype(np.int64)
                 acc = sums.get(key)
                 if acc is None:
+                    # Rows come sorted by key, so a new key ends the one before.
+                    yield from summed()
                     acc = [np.zeros(replicates, np.int64), np.zeros(replicates, np.int64)]
                     sums[key] = acc
                 acc[0] += w * int(likes)
                 acc[1] += w * int(views)
-        rep = np.arange(1, replicates + 1, dtype=np.int32)
-        for key, (wl, wv) in sums.items():
-            out = {c: np.repeat(np.array([k]), replicates) for c, k in zip(key_cols, key)}
-            out["replicate"] = rep
-            out["w_likes"] = wl
-            out["w_views"] = wv
-            yield pd.DataFrame(out)
+        yield from summed()
 
     return run
 
@@ -100,7 +105,7 @@ def poisson_bootstrap(
     )
     # Pairs are few rows that each expand to `replicates` draws: spread them over every core.
     parts = pairs.sparkSession.sparkContext.defaultParallelism
-    spread = pairs.repartition(parts, *keys, "likes", "views")
+    spread = pairs.repartition(parts, *keys, "likes", "views").sortWithinPartitions(*keys)
     partial = spread.mapInPandas(_bootstrap_partials(replicates, seed, keys), schema)
     return (
         partial.groupBy(*keys, "replicate")
@@ -138,7 +143,7 @@ def summarize_difference(diffs: DataFrame, by: list[str] | None = None) -> DataF
 
 
 def _candidate_rows(replicates: int, seed: int, key_cols: list[str], flush_rows: int = 1 << 18):
-    """mapInPandas body: for each unit, the replicates it is a candidate in.
+    """mapInPandas body: for each unit, the replicates it is a candidate in, from its first one on.
 
     Output frames are flushed every ``flush_rows`` rows so a task's memory
     stays bounded whatever the batch size.
@@ -148,18 +153,14 @@ def _candidate_rows(replicates: int, seed: int, key_cols: list[str], flush_rows:
     def run(batches):
         for pdf in batches:
             out_rep, out_key, out_idx, pending = [], [], [], 0
-            for i, (keys, user, q) in enumerate(
-                zip(pdf[key_cols].itertuples(index=False, name=None), pdf["user_id"], pdf["_q"])
+            for i, (keys, user, q, first) in enumerate(
+                zip(pdf[key_cols].itertuples(index=False, name=None), pdf["user_id"], pdf["_q"], pdf["_first"])
             ):
                 entropy = [int(p) & mask for p in (seed, *keys, int(user), 7)]
                 rng = np.random.default_rng(entropy)
-                k = int(rng.binomial(replicates, float(q))) if q < 1.0 else replicates
-                if k == 0:
-                    continue
-                if k < replicates:
-                    reps = rng.choice(replicates, size=k, replace=False) + 1
-                else:
-                    reps = np.arange(1, replicates + 1)
+                later = replicates - int(first)
+                k = 1 + int(rng.binomial(later, float(q)))
+                reps = np.append(rng.choice(later, size=k - 1, replace=False) + 1, 0) + int(first)
                 out_rep.append(reps.astype(np.int32))
                 out_key.append(rng.random(k))
                 out_idx.append(np.full(k, i, np.int64))
@@ -172,7 +173,7 @@ def _candidate_rows(replicates: int, seed: int, key_cols: list[str], flush_rows:
 
     def _frame(pdf, out_idx, out_rep, out_key):
         idx = np.concatenate(out_idx)
-        frame = pdf.iloc[idx].drop(columns=["_q"]).reset_index(drop=True)
+        frame = pdf.iloc[idx].drop(columns=["_q", "_first"]).reset_index(drop=True)
         frame["replicate"] = np.concatenate(out_rep)
         frame["_u"] = np.concatenate(out_key)
         return frame
@@ -195,12 +196,16 @@ def _draw(eligible: DataFrame, rates: DataFrame, size: int, replicates: int, see
     expected = replicates * (size + 5.0 * math.sqrt(size) + 10.0) * max(arms, 1)
     parts = max(spark.sparkContext.defaultParallelism, math.ceil(expected / 1_000_000))
     small = F.broadcast(rates) if arms <= BROADCAST_ROW_LIMIT else rates
-    with_q = eligible.join(small, group_col, "inner").repartition(parts, "user_id")
+    # The first replicate that takes the unit: a geometric draw, beyond the last for most units.
+    u = uniform_hash(F.lit(seed), F.lit(13), F.col(group_col), F.col("user_id"))
+    first = F.when(F.col("_q") < 1, F.floor(F.log1p(-u) / F.log1p(-F.col("_q"))) + 1).otherwise(1)
+    with_q = eligible.join(small, group_col, "inner").withColumn("_first", first)
+    with_q = with_q.where(F.col("_first") <= replicates).repartition(parts, "user_id")
     schema = T.StructType(
         [eligible.schema[group_col], eligible.schema["user_id"], eligible.schema[value]]
         + [T.StructField("replicate", T.IntegerType()), T.StructField("_u", T.DoubleType())]
     )
-    candidates = with_q.select(group_col, "user_id", value, "_q").mapInPandas(
+    candidates = with_q.select(group_col, "user_id", value, "_q", "_first").mapInPandas(
         _candidate_rows(replicates, seed, [group_col]), schema
     )
     rank_w = Window.partitionBy("replicate", group_col).orderBy("_u", "user_id")
@@ -211,13 +216,23 @@ def _draw(eligible: DataFrame, rates: DataFrame, size: int, replicates: int, see
 
 
 def _redraw(eligible: DataFrame, missing: DataFrame, size: int, seed: int, value: str, group_col: str) -> DataFrame:
-    """Exact draw from all eligible rows for the (replicate, arm) pairs in ``missing``."""
+    """Exact draw from all eligible rows for the (replicate, arm) pairs in ``missing``.
+
+    The smallest keys are first found within 64 shares of an arm, so no task sorts a whole arm.
+    """
+    share_w = Window.partitionBy("replicate", group_col, "_share").orderBy("_u", "user_id")
     rank_w = Window.partitionBy("replicate", group_col).orderBy("_u", "user_id")
     redraw = join_small(eligible, missing, group_col, "inner").withColumn(
         "_u", uniform_hash(F.lit(seed), F.lit(11), F.col(group_col), F.col("replicate"), F.col("user_id"))
     )
+    smallest = (
+        redraw.withColumn("_share", F.pmod(F.xxhash64("user_id"), F.lit(64)))
+        .repartition("replicate", group_col, "_share")
+        .withColumn("_rank", F.row_number().over(share_w))
+        .where(F.col("_rank") <= size)
+    )
     return (
-        redraw.withColumn("_rank", F.row_number().over(rank_w))
+        smallest.withColumn("_rank", F.row_number().over(rank_w))
         .where(F.col("_rank") <= size)
         .select("replicate", group_col, "user_id", value)
     )

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.expressions import as_date, utc_date
-from feedlens.operators.cube import daily_cube_rows, user_profiles
+from feedlens.functions.joins import join_small
+from feedlens.operators.cube import CUBE_COUNTERS, daily_cube_rows, user_profiles
 from feedlens.operators.filters import between_dates
+from feedlens.session import materialize
 from feedlens.sources.sinks import ensure_cube_table, read_cube_table, write_cube
 
 
@@ -67,3 +69,68 @@ def logged_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return feed.select(utc_date("time").alias("event_date")).union(
         messages.select(utc_date("time").alias("event_date"))
     ).distinct()
+
+
+def cube_missing_days(
+    spark: SparkSession,
+    feed: DataFrame,
+    messages: DataFrame,
+    as_of,
+    target: str,
+    stored: DataFrame | None = None,
+) -> DataFrame:
+    """Append the logged days before ``as_of`` that the cube table at ``target`` lacks.
+
+    Stored days stay as found. Returns the appended rows; none when no day is missing.
+    """
+    ensure_cube_table(spark, target, stored)
+    days = logged_days(feed, messages).where(F.col("event_date") < F.lit(as_date(as_of)))
+    have = read_cube_table(spark, target).select("event_date").distinct()
+    missing = materialize(days.join(have, "event_date", "left_anti"), "missing-days")
+    span = missing.agg(F.min("event_date").alias("first"), F.max("event_date").alias("last")).first()
+    if span["first"] is None:
+        return read_cube_table(spark, target).limit(0)
+
+    def on_missing_days(log: DataFrame) -> DataFrame:
+        rows = between_dates(log, span["first"], span["last"]).withColumn("_day", utc_date("time"))
+        return join_small(rows, missing.withColumnRenamed("event_date", "_day"), "_day", "left_semi").drop("_day")
+
+    rows = daily_cube_rows(on_missing_days(feed), on_missing_days(messages), user_profiles(messages))
+    new = materialize(rows, "missing-cube-days")
+    write_cube(new, target, append=True)
+    return new
+
+
+def cube_audit(feed: DataFrame, messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per logged day, how the stored cube differs from the one the logs give.
+
+    ``expected`` slices split into ``correct``, ``stale`` (a stored copy has another
+    counter) and ``missing``; ``unfounded`` slices are stored without cause, and
+    ``repeated`` counts the copies beyond the first.
+    """
+    counters = F.struct(*CUBE_COUNTERS)
+    slices = ["event_date", "dimension", "dimension_value"]
+    wanted = daily_cube_rows(feed, messages, user_profiles(messages)).select(
+        *slices, counters.alias("wanted"), F.lit(None).cast(_counter_type()).alias("kept")
+    )
+    kept = stored.select(*slices, F.lit(None).cast(_counter_type()).alias("wanted"), counters.alias("kept"))
+    # Grouping matches a null value with a null value, which an equi-join would not.
+    matched = wanted.unionByName(kept).groupBy(*slices).agg(
+        F.max("wanted").alias("wanted"), F.count("kept").alias("copies"), F.min("kept").alias("low"), F.max("kept").alias("high")
+    )
+    due, held = F.col("wanted").isNotNull(), F.col("copies") > 0
+    equal = (F.col("low") == F.col("wanted")) & (F.col("high") == F.col("wanted"))
+    per_day = matched.groupBy("event_date").agg(
+        F.count_if(due).alias("expected"),
+        F.count_if(due & held & equal).alias("correct"),
+        F.count_if(due & held & ~equal).alias("stale"),
+        F.count_if(due & ~held).alias("missing"),
+        F.count_if(~due & held).alias("unfounded"),
+        F.sum(F.greatest(F.col("copies") - 1, F.lit(0))).alias("repeated"),
+    )
+    found = logged_days(feed, messages).where("event_date is not null").join(per_day, "event_date", "left")
+    return found.na.fill(0)
+
+
+def _counter_type() -> str:
+    return f"struct<{','.join(f'{c}:bigint' for c in CUBE_COUNTERS)}>"

@@ -14,16 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlens.functions.expressions import hash_bucket, safe_ratio
 from feedlens.functions.joins import join_small
+from feedlens.operators.distributions import histogram, histogram_auto
 from feedlens.operators.experiments import (
     bucket_ctr,
     linearized_likes,
+    plan_activity,
     plan_units,
     pooled_ctr,
     smoothed_ctr,
     user_ctr,
 )
-from feedlens.operators.hypothesis_tests import mann_whitney, welch_ttest
+from feedlens.operators.hypothesis_tests import mann_whitney, welch_from_summaries, welch_ttest
 from feedlens.operators.resampling import (
     aa_all_pairs,
     aa_test_pvalues,
@@ -32,6 +35,7 @@ from feedlens.operators.resampling import (
     poisson_bootstrap,
     summarize_difference,
 )
+from feedlens.session import materialize
 
 
 def _method_row(df: DataFrame, method: str, statistic: str) -> DataFrame:
@@ -61,7 +65,7 @@ def ab_test_report(
     seed: int = 0,
 ) -> DataFrame:
     """One row per method: Welch, Mann-Whitney, smoothed Welch, bootstrap, bucket Welch, bucket Mann-Whitney."""
-    units = user_ctr(feed, start, end, [a, b])
+    units = materialize(user_ctr(feed, start, end, [a, b]), "units")
     welch = _method_row(welch_ttest(units, "ctr", "exp_group", a, b), "welch", "t")
     mw = _method_row(mann_whitney(units, "ctr", "exp_group", a, b), "mann_whitney", "u")
     smoothed = smoothed_ctr(units, alpha)
@@ -86,7 +90,10 @@ def _pairs_frame(spark, pairs) -> DataFrame:
 
 
 def linearization_report(feed: DataFrame, pairs=((0, 3), (1, 2)), start="2026-03-08", end="2026-03-14") -> DataFrame:
-    """Welch on CTR next to Welch on linearized likes, per (control, treatment) pair."""
+    """Welch on CTR next to Welch on linearized likes, per (control, treatment) pair.
+
+    A pair without users has rows with zero counts.
+    """
     spark = feed.sparkSession
     pair_df = _pairs_frame(spark, pairs)
     arms = pair_df.select(
@@ -104,9 +111,11 @@ def linearization_report(feed: DataFrame, pairs=((0, 3), (1, 2)), start="2026-03
     ll = welch_ttest(lin, "linearized_likes", "_role", "control", "treatment", by=keys).withColumn(
         "metric", F.lit("linearized_likes")
     )
-    out = ctr.unionByName(ll)
+    metrics = F.explode(F.array(F.lit("ctr"), F.lit("linearized_likes"))).alias("metric")
+    out = pair_df.distinct().select(*keys, metrics).join(ctr.unionByName(ll), [*keys, "metric"], "left")
     return out.select(
-        *keys, "metric", F.col("n_a").alias("n_control"), F.col("n_b").alias("n_treatment"), "t", "pvalue"
+        *keys, "metric", F.coalesce("n_a", F.lit(0)).cast("long").alias("n_control"),
+        F.coalesce("n_b", F.lit(0)).cast("long").alias("n_treatment"), "t", "pvalue",
     )
 
 
@@ -120,7 +129,7 @@ def plan_window_bounds(plans: DataFrame) -> tuple[dt.date, dt.date] | None:
 
 def experiment_scorecard(feed: DataFrame, plans: DataFrame, alpha: float = 5.0) -> DataFrame:
     """Every plan: pooled CTRs and the deterministic tests on its own arms and window."""
-    units = plan_units(feed, plans, plan_window_bounds(plans))
+    units = materialize(plan_units(feed, plans, plan_window_bounds(plans)), "plan-units")
     by = ["exp_id"]
     pooled = pooled_ctr(units, by, "role").groupBy("exp_id").agg(
         F.max(F.when(F.col("role") == "control", F.col("pooled_ctr"))).alias("control_ctr"),
@@ -171,7 +180,7 @@ def plan_bucketed_tests(feed: DataFrame, plans: DataFrame, buckets: int = 50) ->
     """
     units = plan_units(feed, plans, plan_window_bounds(plans))
     by = ["exp_id"]
-    b = bucket_ctr(units, buckets, group_col="role", by=by)
+    b = materialize(bucket_ctr(units, buckets, group_col="role", by=by), "plan-buckets")
 
     def tested(test, frame, stat):
         return frame.select(
@@ -250,3 +259,100 @@ def aa_calibration_all_pairs(
     """
     units = user_ctr(feed, start, end)
     return aa_all_pairs(units, size, replicates, alpha, seed)
+
+
+SEGMENT_DIMENSIONS = ("os", "gender", "age", "country", "city", "source")
+
+
+def experiment_segment_effects(feed: DataFrame, plans: DataFrame, dimensions=SEGMENT_DIMENSIONS) -> DataFrame:
+    """Every plan within every segment of its users: CTR of both arms, Welch and rank-sum tests.
+
+    A unit is a user with the activity of the segment alone, so someone who
+    changed phone counts in both systems. Rows without a value form a segment
+    of their own. P-values are not corrected for the number of segments.
+    """
+    activity = plan_activity(feed, plans, plan_window_bounds(plans), by=list(dimensions))
+    # Joins and grouping need a key for the missing value that no text can equal.
+    labels = F.array(*[
+        F.struct(F.lit(d).alias("dimension"), F.coalesce(F.concat(F.lit("="), F.col(d).cast("string")), F.lit("")).alias("key"))
+        for d in dimensions
+    ])
+    by = ["exp_id", "dimension", "key"]
+    units = (
+        activity.select("exp_id", "role", "user_id", "likes", "views", F.explode(labels).alias("label"))
+        .groupBy("exp_id", "role", "label.dimension", "label.key", "user_id")
+        .agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"))
+        .withColumn("ctr", safe_ratio("likes", "views"))
+    )
+    units = materialize(units, "segment-units")
+
+    def total(column: str, role: str):
+        return F.sum(F.when(F.col("role") == role, F.col(column)))
+
+    pooled = units.groupBy(*by).agg(*[
+        safe_ratio(total("likes", role), total("views", role)).alias(f"{role}_ctr") for role in ("control", "treatment")
+    ])
+    welch = welch_ttest(units, "ctr", "role", "control", "treatment", by)
+    ranks = mann_whitney(units, "ctr", "role", "control", "treatment", by)
+    out = pooled.join(welch.select(*by, "n_a", "n_b", F.col("pvalue").alias("welch_pvalue")), by, "left").join(
+        ranks.select(*by, F.col("pvalue").alias("rank_pvalue")), by, "left"
+    )
+    return out.select(
+        "exp_id", "dimension", F.when(F.col("key") != "", F.substring("key", 2, 1 << 30)).alias("segment"),
+        F.col("n_a").alias("n_control"), F.col("n_b").alias("n_treatment"),
+        "control_ctr", "treatment_ctr", "welch_pvalue", "rank_pvalue",
+    )
+
+
+def resplit_salt_check(feed: DataFrame, start, end, salts: int = 1000) -> DataFrame:
+    """An A/A test of the split of all users into two halves under each salt from 1 to ``salts``.
+
+    The halves are those of ``hash_bucket(user_id, 2, salt)``, so an experiment
+    that splits by a salt chosen here gets the halves that were tested. Users are
+    summed per salt and half before anything is shuffled.
+    """
+    units = feed_users(feed, start, end)
+    parts = feed.sparkSession.sparkContext.defaultParallelism
+    tried = units.repartition(parts, "user_id").select(
+        "user_id", "ctr", F.explode(F.sequence(F.lit(1), F.lit(salts))).alias("salt")
+    )
+    halves = tried.groupBy("salt", hash_bucket("user_id", 2, F.col("salt")).alias("half")).agg(
+        F.count(F.lit(1)).alias("users"), F.count("ctr").alias("n"), F.avg("ctr").alias("mean"), F.var_samp("ctr").alias("var")
+    )
+    halves = materialize(halves, "salt-halves")
+    tests = welch_from_summaries(halves.where("half = 0"), halves.where("half = 1"), ["salt"])
+    sizes = halves.groupBy("salt").agg(*[
+        F.coalesce(F.sum(F.when(F.col("half") == half, F.col("users"))), F.lit(0)).alias(name)
+        for half, name in ((0, "users_a"), (1, "users_b"))
+    ])
+    return sizes.join(tests, "salt").select("salt", "users_a", "users_b", "t", "pvalue")
+
+
+def feed_users(feed: DataFrame, start, end) -> DataFrame:
+    """Likes, views and CTR per user over [start, end], whatever the arm."""
+    return user_ctr(feed.withColumn("exp_group", F.lit(0)), start, end).drop("exp_group")
+
+
+def ab_chart_histograms(
+    feed: DataFrame, a: int, b: int, start, end, alpha: float = 5.0, replicates: int = 10_000, buckets: int = 50, seed: int = 0
+) -> DataFrame:
+    """Bins behind the charts of an A/B analysis, one row per chart, arm and bin.
+
+    Smoothed and bootstrap CTR have edges per arm, bucket CTR has shared ones. The
+    bootstrap difference has no arm, and as many bins as its values call for.
+    """
+    units = materialize(user_ctr(feed, start, end, [a, b]), "units")
+    smoothed = materialize(smoothed_ctr(units, alpha), "smoothed")
+    draws = materialize(poisson_bootstrap(units, replicates, seed), "bootstrap")
+    difference = materialize(bootstrap_difference(draws, a, b).withColumn("exp_group", F.lit(0)), "difference")
+    charts = {
+        "smoothed_ctr": histogram(smoothed, "smoothed_ctr", 50, shared_edges=False),
+        "bootstrap_ctr": histogram(draws, "ctr", 50, shared_edges=False),
+        "bucket_ctr": histogram(bucket_ctr(units, buckets), "bucket_ctr", 20),
+        "bootstrap_difference": histogram_auto(difference, "diff").withColumn("exp_group", F.lit(None).cast("int")),
+    }
+    out = None
+    for name, bins in charts.items():
+        rows = bins.select(F.lit(name).alias("chart"), "exp_group", "bin", "lower", "upper", "count")
+        out = rows if out is None else out.unionByName(rows)
+    return out

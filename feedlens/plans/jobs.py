@@ -50,6 +50,8 @@ AA_WINDOW = ("2026-03-01", "2026-03-07")
 AB_ARMS = (1, 2)
 AB_WINDOW = ("2026-03-08", "2026-03-14")
 LINEARIZATION_PAIRS = ((0, 3), (1, 2))
+RESPLIT_WINDOW = ("2026-03-22", "2026-03-28")
+SALTS = 1000
 AA_SIZE = 500
 REPLICATES = 10_000
 BUCKETS = 50
@@ -212,6 +214,17 @@ def cube_backfill_merge(spark: SparkSession, data_dir: str, folder: str | None =
     return cube_etl.cube_backfill_merge(spark, feed, messages, target, read_cube(spark, data_dir))
 
 
+def cube_missing_days(spark: SparkSession, data_dir: str, as_of=AS_OF, folder: str | None = None) -> DataFrame:
+    """Logged days that the workspace cube table lacks, computed and appended."""
+    target = f"{_space(spark, data_dir, "cube_missing_days", folder)}/activity_cube"
+    return cube_etl.cube_missing_days(spark, *_logs(spark, data_dir), as_of, target, read_cube(spark, data_dir))
+
+
+def cube_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored cube held against the logs, day by day."""
+    return cube_etl.cube_audit(*_logs(spark, data_dir), read_cube(spark, data_dir))
+
+
 # Daily metrics and reports -----------------------------------------------------
 
 
@@ -266,10 +279,10 @@ def feed_daily_report(spark: SparkSession, data_dir: str, as_of=AS_OF, folder: s
 
 def full_daily_report(spark: SparkSession, data_dir: str, as_of=AS_OF, folder: str | None = None) -> DataFrame:
     """Yesterday's six metrics against the previous week; exports the CSV and records the message."""
-    feed, messages = _logs(spark, data_dir)
-    report = reports.full_daily_report(feed, messages, as_of)
+    days = materialize(reports.full_report_days(*_logs(spark, data_dir), as_of), "report-days")
+    report = reports.compare_with_week(days, as_of)
     space = _space(spark, data_dir, "full_daily_report", folder)
-    sinks.export_csv(reports.full_report_table(feed, messages, as_of), f"{space}/full_report_csv")
+    sinks.export_csv(days.select(*reports.REPORT_COLUMNS), f"{space}/full_report_csv")
     outbox = f"{space}/sent_notifications"
     sinks.ensure_outbox(spark, outbox, read_outbox(spark, data_dir))
     sinks.write_outbox(reports.full_report_message(report, as_of, RECIPIENT), outbox)
@@ -294,6 +307,11 @@ def report_chart_series(spark: SparkSession, data_dir: str, as_of=AS_OF) -> Data
     return reports.report_chart_series(*_logs(spark, data_dir), as_of)
 
 
+def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's report as sent against its figures with late rows."""
+    return reports.report_restatement(*_logs(spark, data_dir))
+
+
 def notification_outbox_merge(spark: SparkSession, data_dir: str, as_of=AS_OF, now=NOW, folder: str | None = None) -> DataFrame:
     """The day's full report and the current alerts, appended to the outbox once."""
     feed, messages = _logs(spark, data_dir)
@@ -393,6 +411,22 @@ def experiment_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.experiment_scorecard(read_feed(spark, data_dir), read_plans(spark, data_dir))
 
 
+def experiment_segment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every planned experiment within each segment of its users."""
+    return experiments.experiment_segment_effects(read_feed(spark, data_dir), read_plans(spark, data_dir))
+
+
+def resplit_salt_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A/A tests of 1,000 new splits of last week's users."""
+    return experiments.resplit_salt_check(read_feed(spark, data_dir), *RESPLIT_WINDOW, SALTS)
+
+
+def ab_chart_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of the A/B arms: smoothed, bootstrap and bucket CTR, and the bootstrap difference."""
+    a, b = AB_ARMS
+    return experiments.ab_chart_histograms(read_feed(spark, data_dir), a, b, *AB_WINDOW, 5.0, REPLICATES, BUCKETS, SEED)
+
+
 def plan_bucketed_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket Welch and rank-sum tests of every planned experiment."""
     return experiments.plan_bucketed_tests(read_feed(spark, data_dir), read_plans(spark, data_dir), BUCKETS)

@@ -654,6 +654,89 @@ SELECT grid.exp_id, grid.test, coalesce(r.n_a, 0)::BIGINT AS n_control, coalesce
 FROM grid LEFT JOIN results r ON grid.exp_id = r.exp_id AND grid.test = r.test
 """
 
+# A segment is labelled '=value', or '' without a value.
+_SEGMENT_UNITS = "\nUNION ALL\n".join(
+    f"""SELECT exp_id, role AS arm, '{d}' AS dimension, coalesce('=' || {d}::VARCHAR, '') AS label, user_id,
+       count_if(action = 'like') AS likes, count_if(action = 'view') AS views,
+       count_if(action = 'like')::DOUBLE / nullif(count_if(action = 'view'), 0) AS v
+FROM planned GROUP BY ALL"""
+    for d in ("os", "gender", "age", "country", "city", "source")
+)
+_SEGMENT_KEYS = "exp_id, dimension, label"
+
+EXPERIMENT_SEGMENT_EFFECTS = f"""
+WITH planned AS (
+    SELECT p.exp_id, r.role, f.* FROM experiment_plans p, (VALUES ('control'), ('treatment')) r(role), feed_actions f
+    WHERE f.exp_group = CASE r.role WHEN 'control' THEN p.control_group ELSE p.treatment_group END
+      AND {_date('f.time')} BETWEEN p.start_date AND p.end_date
+),
+units AS ({_SEGMENT_UNITS}),
+pooled AS (
+    SELECT {_SEGMENT_KEYS},
+           (sum(likes) FILTER (arm = 'control'))::DOUBLE / nullif(sum(views) FILTER (arm = 'control'), 0) AS control_ctr,
+           (sum(likes) FILTER (arm = 'treatment'))::DOUBLE / nullif(sum(views) FILTER (arm = 'treatment'), 0) AS treatment_ctr
+    FROM units GROUP BY {_SEGMENT_KEYS}
+)
+SELECT p.exp_id, p.dimension, CASE WHEN p.label <> '' THEN substr(p.label, 2) END AS segment,
+       w.n_a AS n_control, w.n_b AS n_treatment, p.control_ctr, p.treatment_ctr,
+       w.pvalue AS welch_pvalue, m.pvalue AS rank_pvalue
+FROM pooled p
+JOIN ({_welch_by('SELECT * FROM units', _SEGMENT_KEYS, "'control'", "'treatment'")}) w USING ({_SEGMENT_KEYS})
+LEFT JOIN ({_mann_whitney_by('SELECT * FROM units', _SEGMENT_KEYS, "'control'", "'treatment'")}) m USING ({_SEGMENT_KEYS})
+"""
+
+_RESPLIT_UNITS = """
+SELECT user_id, count_if(action = 'like')::DOUBLE / nullif(count_if(action = 'view'), 0) AS v
+FROM feed_actions
+WHERE time >= TIMESTAMPTZ '2026-03-22 00:00:00+00' AND time < TIMESTAMPTZ '2026-03-29 00:00:00+00' GROUP BY user_id"""
+_RESPLIT_HALVES = f"""
+SELECT s.salt::INTEGER AS salt, u.v,
+       CAST('0x' || substr(md5(s.salt || ':' || u.user_id), 1, 13) AS BIGINT) % 2 AS arm
+FROM ({_RESPLIT_UNITS}) u, range(1, 1001) s(salt)"""
+
+RESPLIT_SALT_CHECK = f"""
+SELECT salt, n.users_a, n.users_b, w.t, w.pvalue
+FROM (SELECT salt, count_if(arm = 0)::BIGINT AS users_a, count_if(arm = 1)::BIGINT AS users_b FROM ({_RESPLIT_HALVES}) h GROUP BY salt) n
+JOIN ({_welch_by(_RESPLIT_HALVES, 'salt', '0', '1')}) w USING (salt)
+"""
+
+CUBE_MISSING_DAYS = f"""
+SELECT * FROM ({DIMENSION_SLICES}) s
+WHERE event_date < DATE '2026-03-29' AND event_date NOT IN (SELECT event_date FROM activity_cube)
+"""
+
+CUBE_AUDIT = f"""
+WITH expected AS ({DIMENSION_SLICES}),
+slices AS (
+    SELECT s.event_date, s.dimension, s.dimension_value, count(*) AS copies, bool_and(e.event_date IS NOT NULL) AS due,
+           bool_and((s.views, s.likes, s.messages_received, s.messages_sent, s.users_sent, s.users_received)
+                  = (e.views, e.likes, e.messages_received, e.messages_sent, e.users_sent, e.users_received)) AS same
+    FROM activity_cube s LEFT JOIN expected e ON s.event_date = e.event_date AND s.dimension = e.dimension
+         AND s.dimension_value IS NOT DISTINCT FROM e.dimension_value
+    GROUP BY 1, 2, 3
+),
+kept AS (
+    SELECT event_date, count_if(due AND same) AS correct, count_if(due AND NOT same) AS stale,
+           count_if(NOT due) AS unfounded, sum(copies - 1) AS repeated FROM slices GROUP BY 1
+),
+days AS (SELECT {_date('time')} AS event_date FROM feed_actions UNION SELECT {_date('time')} FROM message_actions),
+due AS (SELECT event_date, count(*) AS expected FROM expected GROUP BY 1)
+SELECT event_date, coalesce(expected, 0)::BIGINT AS expected, coalesce(correct, 0)::BIGINT AS correct,
+       coalesce(stale, 0)::BIGINT AS stale,
+       (coalesce(expected, 0) - coalesce(correct, 0) - coalesce(stale, 0))::BIGINT AS missing,
+       coalesce(unfounded, 0)::BIGINT AS unfounded, coalesce(repeated, 0)::BIGINT AS repeated
+FROM days LEFT JOIN due USING (event_date) LEFT JOIN kept USING (event_date) WHERE event_date IS NOT NULL
+"""
+
+# Received before 11:00 UTC on the day after the event.
+_IN_TIME = "WHERE epoch_us(received_at) < (epoch_us(time) // 86400000000 + 1) * 86400000000 + 39600000000"
+
+REPORT_RESTATEMENT = f"""
+SELECT f.date, f.metric, r.value AS reported, f.value AS final, f.value / nullif(r.value, 0) - 1 AS restatement
+FROM ({_long(_daily(), 'date', _DAILY_METRICS)}) f
+LEFT JOIN ({_long(_daily(_IN_TIME), 'date', _DAILY_METRICS)}) r ON f.date = r.date AND f.metric = r.metric
+"""
+
 
 # Outbox, ingestion and streams --------------------------------------------------
 
@@ -750,6 +833,11 @@ def statements() -> dict[str, str]:
         "bucketed_tests": BUCKETED_TESTS,
         "linearization_report": LINEARIZATION_REPORT,
         "experiment_scorecard": EXPERIMENT_SCORECARD,
+        "experiment_segment_effects": EXPERIMENT_SEGMENT_EFFECTS,
+        "resplit_salt_check": RESPLIT_SALT_CHECK,
+        "cube_missing_days": CUBE_MISSING_DAYS,
+        "cube_audit": CUBE_AUDIT,
+        "report_restatement": REPORT_RESTATEMENT,
         "alert_messages": ALERT_MESSAGES,
         "plan_bucketed_tests": PLAN_BUCKETED_TESTS,
         "notification_outbox_merge": NOTIFICATION_OUTBOX_MERGE,

@@ -56,7 +56,8 @@ def ingest(df: DataFrame, schema: T.StructType, rejection: Column, target: str,
     """Check, split and write a raw log; returns the written valid table."""
     raw = check_schema(df, schema, what)
     valid, invalid = split_valid(raw, rejection)
-    valid.write.mode("overwrite").partitionBy("event_date").parquet(target)
+    # Few files per day: rows meet by date, and large days are split again.
+    valid.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(target)
     invalid.write.mode("overwrite").parquet(quarantine)
     spark = df.sparkSession
     written = T.StructType(schema.fields + [T.StructField("event_date", T.DateType())])

@@ -38,17 +38,21 @@ def read_cube_table(spark: SparkSession, path: str) -> DataFrame:
     return _conform(spark.read.schema(CUBE_SCHEMA).parquet(path), CUBE_SCHEMA)
 
 
-def write_cube(rows: DataFrame, path: str, days: list[dt.date] | None = None) -> None:
+def write_cube(rows: DataFrame, path: str, days: list[dt.date] | None = None, append: bool = False) -> None:
     """Replace whole days of the cube table with ``rows``; other days stay untouched.
 
     With ``days`` given, each of those days is replaced even when ``rows``
     has nothing for it (its partition is emptied). Without, every day
-    present in ``rows`` is replaced (dynamic partition overwrite).
+    present in ``rows`` is replaced (dynamic partition overwrite). ``append``
+    adds the rows and replaces nothing.
     """
     rows = _conform(rows, CUBE_SCHEMA)
+    if append:
+        rows.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(path)
+        return
     if days is None:
         (
-            rows.write.mode("overwrite")
+            rows.hint("rebalance", "event_date").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date")
             .parquet(path)
