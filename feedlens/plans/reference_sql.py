@@ -550,7 +550,8 @@ def _mann_whitney_by(values: str, keys: str, a: str, b: str) -> str:
     ),
     z AS (
         SELECT s.*, ra - na * (na + 1) / 2 AS u0,
-               sqrt(na * nb / 12 * (na + nb + 1 - ties.tie / ((na + nb) * (na + nb - 1)))) AS sigma
+               CASE WHEN na > 0 AND nb > 0
+                    THEN sqrt(na * nb / 12 * (na + nb + 1 - ties.tie / ((na + nb) * (na + nb - 1)))) END AS sigma
         FROM s JOIN ties USING ({using})
     ),
     zz AS (SELECT *, CASE WHEN sigma > 0 THEN (abs(u0 - na * nb / 2) - 0.5) / sigma END AS z FROM z)

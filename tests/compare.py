@@ -45,7 +45,7 @@ def _close(a, b, rel=1e-9, abs_tol=1e-12):
     return a == b
 
 
-def assert_same(spark_df, data_dir: str, sql: str, rel: float = 1e-9):
+def assert_same(spark_df, data_dir: str, sql: str, rel: float = 1e-9, abs_tol: float = 1e-12):
     cols, expected = duck_rows(data_dir, sql)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     actual = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
@@ -54,4 +54,4 @@ def assert_same(spark_df, data_dir: str, sql: str, rel: float = 1e-9):
     actual.sort(key=_key)
     expected.sort(key=_key)
     for a, e in zip(actual, expected):
-        assert all(_close(x, y, rel) for x, y in zip(a, e)), (a, e)
+        assert all(_close(x, y, rel, abs_tol) for x, y in zip(a, e)), (a, e)
