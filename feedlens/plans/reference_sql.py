@@ -465,7 +465,13 @@ def _t_tail(t: str, df: str, steps: int = 20000) -> str:
         f"exp(lgamma(({df} + 1) / 2) - lgamma({df} / 2)) / sqrt({df} * pi()) "
         f"* pow(1 + pow(abs({t}) / {{u}}, 2) / {df}, -({df} + 1) / 2) * abs({t}) / ({{u}} * {{u}})"
     )
-    return f"CASE WHEN {t} = 0 THEN 1.0 ELSE least(1.0, 2 * {_simpson(density, steps)}) END"
+    # Near 0 the tail is nearly everything and has a sharp peak, so the middle is integrated instead.
+    scale = f"exp(lgamma(({df} + 1) / 2) - lgamma({df} / 2)) / sqrt({df} * pi())"
+    middle = f"({_simpson(f'pow(1 + pow({t} * {{u}}, 2) / {df}, -({df} + 1) / 2)', 1000)} + 1 / 3000.0)"
+    return (
+        f"CASE WHEN abs({t}) < 1 THEN 1 - 2 * abs({t}) * {scale} * {middle} "
+        f"ELSE least(1.0, 2 * {_simpson(density, steps)}) END"
+    )
 
 
 def _normal_tail(z: str, steps: int = 20000) -> str:

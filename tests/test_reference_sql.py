@@ -20,9 +20,8 @@ JOB_FUNCTIONS = {
     "stream_ingest_feed": stream_jobs.stream_ingest_feed,
 }
 
-# Among a thousand splits some have nearly equal means. Their t is a difference of rounded
-# sums, and the reference integrates nearly the whole tail numerically for a p near 1.
-ABSOLUTE = {"resplit_salt_check": 1e-7}
+# Among a thousand splits some have nearly equal means, whose t is a difference of rounded sums.
+ABSOLUTE = {"resplit_salt_check": 1e-9}
 
 
 @pytest.mark.parametrize("name", sorted(statements()))
