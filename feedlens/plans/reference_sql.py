@@ -465,11 +465,11 @@ def _t_tail(t: str, df: str, steps: int = 20000) -> str:
         f"exp(lgamma(({df} + 1) / 2) - lgamma({df} / 2)) / sqrt({df} * pi()) "
         f"* pow(1 + pow(abs({t}) / {{u}}, 2) / {df}, -({df} + 1) / 2) * abs({t}) / ({{u}} * {{u}})"
     )
-    # Near 0 the tail is nearly everything and has a sharp peak, so the middle is integrated instead.
+    # Near 0 the tail is nearly everything, and with few degrees of freedom it is long: there the middle is integrated.
     scale = f"exp(lgamma(({df} + 1) / 2) - lgamma({df} / 2)) / sqrt({df} * pi())"
-    middle = f"({_simpson(f'pow(1 + pow({t} * {{u}}, 2) / {df}, -({df} + 1) / 2)', 1000)} + 1 / 3000.0)"
+    middle = f"({_simpson(f'pow(1 + pow({t} * {{u}}, 2) / {df}, -({df} + 1) / 2)', steps)} + 1 / (3.0 * {steps}))"
     return (
-        f"CASE WHEN abs({t}) < 1 THEN 1 - 2 * abs({t}) * {scale} * {middle} "
+        f"CASE WHEN abs({t}) < 1 OR {df} < 10 THEN 1 - 2 * abs({t}) * {scale} * {middle} "
         f"ELSE least(1.0, 2 * {_simpson(density, steps)}) END"
     )
 
