@@ -143,7 +143,8 @@ def delete_repeated_blocks(
         "lines-cut",
     )
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    joined = docs.select(row.alias("row"), doc.alias("doc")).join(cut, "doc", "left")
+    # The cuts grow with the documents, so they are never sent to all tasks.
+    joined = docs.select(row.alias("row"), doc.alias("doc")).join(cut.hint("merge"), "doc", "left")
     split = F.split(F.col("row").getField(text), "\n")
     kept = F.array_join(F.filter(split, lambda line, i: ~F.array_contains("cut", i)), "\n")
     gone = F.array_join(F.filter(split, lambda line, i: F.array_contains("cut", i)), "\n")
