@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.llm.samples import thinned
+
 # Labelled texts to learn from, the only part of the work that does not grow with the corpus.
 SAMPLE_ROWS = 4000
 BUCKETS = 4096
@@ -101,10 +103,15 @@ def train(shares: np.ndarray, labels: list[str], epochs: int = 30, rate: float =
     return LanguageModel(languages, whole, bias, float(temperature), float(best[good[-1]]) if len(good) else 1.0)
 
 
-def fit_languages(labelled: DataFrame, text: str = "text", language: str = "lang", rows: int = SAMPLE_ROWS) -> LanguageModel | None:
-    """Learn from at most ``rows`` labelled texts, chosen by a hash of their content; None without any."""
-    slim = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").alias("language"))
-    sample = slim.where("text is not null and language is not null").orderBy(F.xxhash64("text", "language")).limit(rows)
+def fit_languages(
+    labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", rows: int = SAMPLE_ROWS
+) -> LanguageModel | None:
+    """Learn from at most ``rows`` labelled texts, chosen by a hash of their ``key``; None without any."""
+    slim = labelled.select(
+        F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").alias("language")
+    )
+    near = thinned(slim.where("language is not null"), "key", rows).where("text is not null")
+    sample = near.orderBy(F.xxhash64("key"), "key").limit(rows).select("text", "language")
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -97,7 +97,7 @@ def _let(value: Column, body) -> Column:
 
 def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with one struct column ``measures`` holding the counts and ratios the rules use."""
-    content = F.coalesce(F.col(text), F.lit(""))
+    content = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     lines = F.filter(F.split(content, "\n"), lambda line: line.rlike(WORD))
     stops = [*STOP_WORDS, *[w.capitalize() for w in STOP_WORDS]]
 

@@ -22,6 +22,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.llm.samples import thinned
 from feedlens.session import materialize
 
 # Labelled texts to learn from, the only part of the work that does not grow with the corpus.
@@ -139,7 +140,8 @@ def score_toxicity(
     """
     slim = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
     marks = labels.select(F.col(f"`{key}`").alias("key"), F.col(f"`{label}`").cast("double").alias("toxic"))
-    known = marks.where("key is not null and toxic is not null").groupBy("key").agg(F.max("toxic").alias("toxic"))
+    near = thinned(marks.where("key is not null and toxic is not null"), "key", rows)
+    known = near.groupBy("key").agg(F.max("toxic").alias("toxic"))
     # The sample is bounded, so it may be sent to every task.
     sample = F.broadcast(materialize(known.orderBy(F.xxhash64("key"), "key").limit(rows), "toxic-sample"))
     labelled = materialize(slim.join(sample, "key"), "toxic-labelled")
