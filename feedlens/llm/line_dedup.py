@@ -1,11 +1,15 @@
 """Delete passages that a document shares with an earlier one, line by line.
 
-Two documents overlap where they hold equal lines. Every line points to the
-first document that holds it, so each document meets as many earlier ones as it
-has lines at most, however many documents share a passage. The partner with the
-rarest shared line comes first. Each pair is aligned as a patience diff does:
-lines that occur equally often in both are paired in order, the longest chain
-that rises in both documents is kept, and it grows over equal neighbours. Common
+A run of lines that any earlier document holds in one piece is found by hashes:
+every line starts and ends a shortest passage of enough words, these passages
+cover each longer run, and each is looked up among all documents at once.
+
+Passages may also have lost lines on their way. Every line points to the first
+document that holds it, so each document meets as many earlier ones as it has
+lines at most, however many documents share a passage. Each pair is aligned as a
+patience diff does: lines that occur equally often in both are paired in order,
+the longest chain that rises in both documents is kept, it grows over equal
+neighbours, and the gaps between its links are aligned in the same way. Common
 blocks of enough words are deleted from the later document.
 """
 
@@ -15,6 +19,7 @@ from bisect import bisect_left
 from collections import defaultdict
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,46 +49,80 @@ def rising_chain(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
-def align(shared: list[tuple[list[int], list[int]]], words: dict[int, int], min_words: int) -> set[int]:
+def align(shared: list[tuple[list[int], list[int]]]) -> set[int]:
     """Lines of the later document that align with the earlier one.
 
     ``shared`` lists each common line's places in the later and in the earlier
-    document. Blocks that stand in another order than in the earlier document
-    fall outside the chain; they count when they hold ``min_words`` themselves.
+    document. Where no line of a gap occurs equally often in both, its lines are
+    paired from the front, as many as both have.
     """
     ours = {n: k for k, (mine, _) in enumerate(shared) for n in mine}
     theirs = {n: k for k, (_, other) in enumerate(shared) for n in other}
-    pairs = sorted(p for mine, other in shared if len(mine) == len(other) for p in zip(mine, other, strict=True))
-    chain = rising_chain(pairs)
-    aligned = dict(chain)
-    for start, opposite in chain:
-        for step in (1, -1):
-            mine, other = start + step, opposite + step
-            while mine not in aligned and mine in ours and ours[mine] == theirs.get(other):
-                aligned[mine] = other
-                mine, other = mine + step, other + step
-    block: list[int] = []
-    expected = None
-    for mine, other in [*(p for p in pairs if p[0] not in aligned), (-9, -9)]:
-        if (mine, other) != expected:
-            if sum(words[n] for n in block) >= min_words:
-                aligned.update((n, -1) for n in block)
-            block = []
-        block.append(mine)
-        expected = (mine + 1, other + 1)
+    aligned: dict[int, int] = {}
+    gaps = [(sorted(ours), sorted(theirs))]
+    while gaps:
+        mine, other = gaps.pop()
+        places = defaultdict(lambda: ([], []))
+        for n in mine:
+            places[ours[n]][0].append(n)
+        for n in other:
+            places[theirs[n]][1].append(n)
+        common = [p for p in places.values() if p[0] and p[1]]
+        even = [p for p in common if len(p[0]) == len(p[1])]
+        chain = rising_chain(sorted(pair for p in even or common for pair in zip(*p, strict=False)))
+        aligned.update(chain)
+        for start, opposite in chain:
+            for step in (1, -1):
+                a, b = start + step, opposite + step
+                while a not in aligned and a in ours and ours[a] == theirs.get(b):
+                    aligned[a] = b
+                    a, b = a + step, b + step
+        i = j = 0
+        for a, b in [*chain, (mine[-1] + 1, other[-1] + 1)] if chain else []:
+            i_end, j_end = bisect_left(mine, a), bisect_left(other, b)
+            left = [n for n in mine[i:i_end] if n not in aligned]
+            if left and j < j_end:
+                gaps.append((left, other[j:j_end]))
+            i, j = i_end + 1, j_end + 1
     return set(aligned)
 
 
-def repeated_lines(shared: list[dict], min_words: int = MIN_BLOCK_WORDS) -> list[int]:
-    """Places of the lines to delete from a document, given the lines it shares with earlier ones."""
+def shortest_passages(shared: list[dict], min_words: int = MIN_BLOCK_WORDS) -> list[tuple[bytes, int, int]]:
+    """Hash, first and last line of the shortest passages of ``min_words`` that start or end at each line.
+
+    Only lines that other documents hold too are given, so passages end where one is missing.
+    """
+    lines = sorted((p["nth"], line["words"], line["line"], line["check"]) for line in shared for p in line["places"])
+    spans, begin, start, total = set(), 0, 0, 0
+    for end, (nth, words, _, _) in enumerate(lines):
+        if end and nth != lines[end - 1][0] + 1:
+            begin, start, total = end, end, 0
+        total += words
+        while start <= end and total >= min_words:
+            spans.add((start, end))
+            total -= lines[start][1]
+            start += 1
+        if start > begin:
+            spans.add((start - 1, end))
+    marks = [b"%d,%d;" % line[2:] for line in lines]
+    return [(xxhash.xxh3_128_digest(b"".join(marks[a : b + 1])), lines[a][0], lines[b][0]) for a, b in sorted(spans)]
+
+
+def repeated_lines(shared: list[dict], passages: list[dict], min_words: int = MIN_BLOCK_WORDS) -> list[int]:
+    """Places of the lines to delete from a document.
+
+    ``shared`` are the lines it has in common with others, and ``passages`` the
+    first and last lines of what an earlier document holds in one piece.
+    """
     words = {place["nth"]: line["words"] for line in shared for place in line["places"]}
     at = {place["nth"]: place["at"] for line in shared for place in line["places"]}
     partners = defaultdict(list)
-    for line in sorted(shared, key=lambda line: line["documents"]):
-        partners[line["first"]].append((sorted(p["nth"] for p in line["places"]), sorted(line["first_places"])))
-    aligned: set[int] = set()
+    for line in shared:
+        if line["first"] is not None:
+            partners[line["first"]].append((sorted(p["nth"] for p in line["places"]), sorted(line["first_places"])))
+    aligned = {n for passage in passages for n in range(passage["start"], passage["end"] + 1)}
     for lines in partners.values():
-        aligned |= align(lines, words, min_words)
+        aligned |= align(lines)
     deleted, block = [], []
     for n in [*sorted(aligned), -9]:
         if block and n != block[-1] + 1:
@@ -128,18 +167,43 @@ def delete_repeated_blocks(
         held.groupBy("line", "check")
         .agg(F.min(F.struct("doc", F.col("places.nth").alias("places"))).alias("first"), F.count("*").alias("documents"))
         .where("documents > 1")
-        .select("line", "check", "documents", F.col("first.doc").alias("first_doc"), F.col("first.places").alias("first_places")),
+        .select("line", "check", F.col("first.doc").alias("first_doc"), F.col("first.places").alias("first_places")),
         "lines-first",
     )
-    shared = held.join(first, ["line", "check"]).where(~F.col("doc").eqNullSafe(F.col("first_doc")))
-    met = F.struct("words", "places", "documents", F.xxhash64("first_doc").alias("first"), "first_places")
+    later = ~F.col("doc").eqNullSafe(F.col("first_doc"))
+    met = F.struct(
+        "line", "check", "words", "places",
+        F.when(later, F.xxhash64("first_doc")).alias("first"), F.when(later, F.col("first_places")).alias("first_places"),
+    )
+    shared = materialize(
+        held.join(first, ["line", "check"]).groupBy("doc").agg(F.collect_list(met).alias("shared"), F.max(later).alias("later")),
+        "lines-shared",
+    )
+
+    @F.pandas_udf("array<struct<hash binary, start int, end int>>")
+    def passages_of(shared: pd.Series) -> pd.Series:
+        return shared.map(lambda lines: shortest_passages(list(lines), min_words))
+
+    passages = materialize(shared.select("doc", F.explode(passages_of("shared")).alias("passage")).select("doc", "passage.*"), "lines-passages")
+    holders = materialize(
+        passages.groupBy("hash").agg(F.min("doc").alias("holder"), F.max("doc").alias("last")).where(~F.col("holder").eqNullSafe(F.col("last"))),
+        "lines-holders",
+    ).select("hash", "holder")
+    # These tables grow with the documents, so they are never sent to all tasks.
+    repeated = (
+        passages.join(holders.hint("merge"), "hash")
+        .where(~F.col("doc").eqNullSafe(F.col("holder")))
+        .groupBy("doc")
+        .agg(F.collect_list(F.struct("start", "end")).alias("passages"))
+    )
 
     @F.pandas_udf("array<int>")
-    def deletions(shared: pd.Series) -> pd.Series:
-        return shared.map(lambda lines: repeated_lines(list(lines), min_words))
+    def deletions(shared: pd.Series, passages: pd.Series) -> pd.Series:
+        rows = [repeated_lines(list(s), [] if p is None else list(p), min_words) for s, p in zip(shared, passages, strict=True)]
+        return pd.Series(rows, dtype=object)
 
     cut = materialize(
-        shared.groupBy("doc").agg(F.collect_list(met).alias("shared")).select("doc", deletions("shared").alias("cut")).where(F.size("cut") > 0),
+        shared.where("later").join(repeated.hint("merge"), "doc", "left").select("doc", deletions("shared", "passages").alias("cut")).where(F.size("cut") > 0),
         "lines-cut",
     )
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])

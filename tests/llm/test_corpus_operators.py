@@ -90,6 +90,38 @@ def test_line_dedup_deletes_shared_passages_from_the_later_document(spark, odd_d
     assert line_dedup.delete_repeated_blocks(odd_docs.limit(0)).count() == 0
 
 
+def test_line_dedup_finds_passages_that_earlier_documents_hold_more_often_or_in_part(spark):
+    notice = "\n".join(words(8, n) for n in range(20, 24))
+    a, b, c, d = (words(8, n) for n in range(30, 34))
+    own = [words(30, n) for n in range(40, 48)]
+    rows = [
+        (1, f"{notice}\n{own[0]}\n{notice}"), (2, f"{own[1]}\n{notice}"), (3, f"{notice}\n{own[2]}\n{notice}\n{notice}"),
+        # The first holder has these lines in another order, the second as the third has them.
+        (4, f"{c}\n{own[3]}\n{b}\n{own[4]}\n{a}"), (5, f"{a}\n{b}\n{c}\n{own[5]}"), (6, f"{own[6]}\n{a}\n{b}\n{c}"),
+        (7, f"{a}\n{d}\n{b}\n{own[7]}"),
+    ]
+    cut = {r["doc_id"]: r["text"] for r in line_dedup.delete_repeated_blocks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert cut == dict(rows) | {2: own[1], 3: own[2], 6: own[6]}
+
+
+def test_alignment_goes_on_in_the_gaps_between_anchors():
+    # Line 0 occurs twice in the earlier document and once in the later one, line 1 once in both.
+    assert line_dedup.align([([0], [0, 5]), ([2], [3]), ([4], [4, 8])]) == {0, 2, 4}
+
+
+def test_shortest_passages_cover_every_shared_run():
+    pick = random.Random(1)
+    for _ in range(200):
+        counts = [pick.randint(1, 12) for _ in range(12)]
+        shared = [{"line": n, "check": 0, "words": w, "places": [{"nth": n, "at": n}]} for n, w in enumerate(counts)]
+        spans = [(a, b) for _, a, b in line_dedup.shortest_passages(shared, 20)]
+        assert all(sum(counts[a : b + 1]) >= 20 for a, b in spans)
+        for a in range(12):
+            for b in range(a, 12):
+                covered = {n for x, y in spans if a <= x and y <= b for n in range(x, y + 1)}
+                assert covered == (set(range(a, b + 1)) if sum(counts[a : b + 1]) >= 20 else set())
+
+
 def test_rising_chain_is_the_longest():
     assert line_dedup.rising_chain([(0, 5), (1, 1), (2, 2), (3, 0), (4, 3)]) == [(1, 1), (2, 2), (4, 3)]
 
