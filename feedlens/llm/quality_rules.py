@@ -25,23 +25,57 @@ STOP_WORDS = (
     "el los las y del se con no una su para al lo como más o pero sus"
 ).split()
 
+# Letters that these four languages do not use, of any script.
+OTHER_LETTER = r"[\p{L}&&[^A-Za-zªºµÀÂÄÆÇÈÉÊËÎÏÔÖŒÙÛÜŸẞÁÍÑÓÚàâäæçèéêëîïôöœùûüÿßáíñóú]]"
+# Frequent function words of languages that get by with their letters, without those that are mere syllables of the four.
+OTHER_STOP_WORDS = (
+    "ja että ovat oli mutta kun myös hän niin kuin joka tai sekä ei "  # Finnish
+    "ning oma kui aga oli selle "  # Estonian
+    "het een van niet zijn voor maar ook naar wordt nie vir "  # Dutch, Afrikaans
+    "och att som inte för har med till og ikke til af det jeg "  # Swedish, Danish, Norwegian
+    "við sem ekki hann "  # Icelandic
+    "che di della sono anche nel gli "  # Italian
+    "não uma dos mais como foi "  # Portuguese
+    "amb els les per és "  # Catalan
+    "yang dan untuk dengan dari ini itu tidak pada adalah "  # Indonesian, Malay
+    "ang ng mga sa ay hindi "  # Tagalog
+    "ya wa na kwa katika ni hii "  # Swahili
+    "ukuthi futhi noma kodwa ukuba kunye "  # Zulu, Xhosa
+    "waxaa iyo ayaa oo ka ku "  # Somali
+    "da kuma wannan cikin suka "  # Hausa
+    "eta bat dira zen baina "  # Basque
+    "agus bhí seo tá yn yr ei wedi "  # Irish, Welsh
+    "dhe një për nuk "  # Albanian
+    "hogy nem egy és volt "  # Hungarian
+    "nie jest się jak to na že nije koji "  # Polish, Czech, Croatian
+    "bir ve bu için ile "  # Turkish
+    "quod sed cum ad atque sunt "  # Latin
+    "ny ary amin izay tamin "  # Malagasy
+    "yo nan ak pou ki te "  # Haitian Creole
+).split()
+
 
 class Rule(NamedTuple):
-    """A document passes when ``low <= measure <= high``; an open end is None."""
+    """A document passes when ``low <= measure <= high``; an open end is None.
+
+    It also passes when its measure ``unless`` reaches ``reaches``.
+    """
 
     measure: str
     low: float | None
     high: float | None
+    unless: str | None = None
+    reaches: float = 0.0
 
 
 # A text without function words may still be clean prose in another language,
-# so the stop-word rule only asks for them where a text is long.
+# so the stop-word rule spares texts with letters or function words of others.
 RULES = (
     Rule("n_words", 50, None),
     Rule("repeat_word_ratio", None, 0.5),
     Rule("mean_word_length", 2, 20),
     Rule("symbol_ratio", None, 0.25),
-    Rule("stop_word_ratio", 0.02, None),
+    Rule("stop_word_ratio", 0.02, None, unless="other_language_ratio", reaches=0.02),
     Rule("dup_line_ratio", None, 0.7),
 )
 # The rules every caller gets before thresholds of taste apply.
@@ -100,6 +134,7 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     content = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     lines = F.filter(F.split(content, "\n"), lambda line: line.rlike(WORD))
     stops = [*STOP_WORDS, *[w.capitalize() for w in STOP_WORDS]]
+    others = [w for word in OTHER_STOP_WORDS for w in (word, word.capitalize()) if w not in stops]
 
     def word_counts(words: Column) -> Column:
         return F.struct(
@@ -107,6 +142,7 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             repeated_window_words(words).cast("long").alias("n_repeat_words"),
             F.size(F.filter(words, lambda w: w.isin(stops))).cast("long").alias("n_stop_words"),
+            F.size(F.filter(words, lambda w: w.isin(others))).cast("long").alias("n_other_stop_words"),
         )
 
     def line_counts(lines: Column) -> Column:
@@ -121,8 +157,9 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
             _let(split_words(content), word_counts).alias("words"),
             _let(lines, line_counts).alias("lines"),
             F.regexp_count(content, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
+            F.regexp_count(content, F.lit(OTHER_LETTER)).cast("long").alias("n_other_letters"),
         ),
-    ).withColumn("measures", F.struct("measures.words.*", "measures.lines.*", "measures.n_symbols"))
+    ).withColumn("measures", F.struct("measures.words.*", "measures.lines.*", "measures.n_symbols", "measures.n_other_letters"))
     m = F.col("measures")
 
     def share(part: str, whole: str) -> Column:
@@ -135,6 +172,7 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
             share("word_chars", "n_words").alias("mean_word_length"),
             share("n_symbols", "word_chars").alias("symbol_ratio"),
             share("n_stop_words", "n_words").alias("stop_word_ratio"),
+            F.greatest(share("n_other_letters", "word_chars"), share("n_other_stop_words", "n_words")).alias("other_language_ratio"),
             share("n_dup_lines", "n_lines").alias("dup_line_ratio"),
             share("n_repeat_words", "n_words").alias("repeat_word_ratio"),
         ),
@@ -146,10 +184,11 @@ def passes(rules: Sequence[Rule]) -> Column:
     verdict = F.lit(True)
     for rule in rules:
         value = F.col("measures")[rule.measure]
+        spared = F.lit(False) if rule.unless is None else F.col("measures")[rule.unless] >= rule.reaches
         if rule.low is not None:
-            verdict = verdict & (value >= rule.low)
+            verdict = verdict & ((value >= rule.low) | spared)
         if rule.high is not None:
-            verdict = verdict & (value <= rule.high)
+            verdict = verdict & ((value <= rule.high) | spared)
     return verdict
 
 

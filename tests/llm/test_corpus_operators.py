@@ -207,6 +207,24 @@ def test_quality_measures_equal_plain_python(spark, odd_docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == [4, 4, 5, 7]
 
 
+def test_clean_prose_of_other_languages_passes_the_quality_rules(spark):
+    finnish = (
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto, ja heidän on "
+        "toimittava toisiaan kohtaan veljeyden hengessä. Jokainen on oikeutettu kaikkiin tässä julistuksessa esitettyihin oikeuksiin ja "
+        "vapauksiin ilman minkäänlaista rotuun, väriin, sukupuoleen, kieleen, uskontoon, poliittiseen tai muuhun mielipiteeseen, kansalliseen "
+        "tai yhteiskunnalliseen alkuperään, omaisuuteen, syntyperään tai muuhun tekijään perustuvaa erotusta."
+    )
+    russian = (
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью и должны поступать в "
+        "отношении друг друга в духе братства. Каждый человек должен обладать всеми правами и всеми свободами, провозглашенными настоящей "
+        "Декларацией, без какого бы то ни было различия, как-то в отношении расы, цвета кожи, пола, языка, религии, политических или иных "
+        "убеждений, национального или социального происхождения, имущественного, сословного или иного положения."
+    )
+    rows = [(1, finnish), (2, russian), (3, words(60, 1))]
+    kept = quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
 def test_licenses_are_found_by_their_key_phrase(spark, odd_docs):
     rows = [
         (1, "Released under the MIT License."), (2, "the mit license is under review"), (3, None), (4, ""),
