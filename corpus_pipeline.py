@@ -34,18 +34,34 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return left.select(*[f"`{c}`" for c in docs.columns])
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Every document as ``row``, with a ``key`` that only equal rows share. Keys sort by id, null last."""
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    # Hashes pass over nulls, so the columns that are null count too.
+    version = F.xxhash64(*columns, *[c.isNull() for c in columns])
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), version.alias("version"))
+    return docs.select(key.alias("key"), F.struct(*columns).alias("row"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    groups = simhash_groups(docs)
-    dropped = groups.where(~F.col("doc_id").eqNullSafe(F.col("group"))).select(F.col("doc_id").alias("copy")).distinct()
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["copy"]), "left_anti")
+    """One row of each group of near-duplicates: the one with the smallest id."""
+    rows = keyed_rows(docs)
+    groups = simhash_groups(rows.select("key", "row.text"), key="key")
+    counted = groups.groupBy("key").agg(F.first("group").alias("group"), F.count("*").alias("times"))
+    first = F.col("key") == F.col("group")
+    repeats = materialize(counted.where(~first | (F.col("times") > 1)).select("key", first.alias("first")), "rows-repeats")
+    # Equal rows that come first in their group are few as a rule; stored, they do not make Spark shuffle all texts.
+    equal = materialize(repeats.where("first").select("key"), "rows-equal")
+    single = rows.join(repeats.hint("merge"), "key", "left_anti")
+    return single.unionByName(rows.join(equal, "key", "left_semi").dropDuplicates(["key"])).select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    taken = mix_sources(docs).where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies").distinct()
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    chosen = docs.select(row).join(taken, F.col("row.doc_id").eqNullSafe(F.col("taken_id")))
+    rows = keyed_rows(docs)
+    mixed = mix_sources(rows.select("key", "row.text", "row.source"), key="key")
+    taken = mixed.where("copies > 0").select("key", "copies").distinct()
+    chosen = rows.join(taken, "key")
     return chosen.select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("row.*")
 
 

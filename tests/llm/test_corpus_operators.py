@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedlens.llm import language_id, license_scan, line_dedup, quality_rules, sentence_pieces, simhash_dedup
 from feedlens.llm import source_mix, token_counts, topk_search, toxicity
 from feedlens.llm.components import connected_components
@@ -225,6 +227,25 @@ def test_clean_prose_of_other_languages_passes_the_quality_rules(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
 
 
+def test_pipeline_keeps_one_row_of_each_group_whatever_the_ids(spark):
+    copied, other, third = (words(60, n) for n in (1, 2, 3))
+    rows = [(None, copied), (None, other), (5, copied), (5, third), (3, copied), (3, copied)]
+    docs = spark.createDataFrame([(n, t, "en", "a") for n, t in rows], DOC)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(3, copied), (5, third), (None, other)} and kept.count() == 3
+
+
+def test_pipeline_mixes_rows_that_share_an_id_on_their_own(spark):
+    rows = [(1, words(10, 0), "en", "a"), (None, words(10, 1), "en", "a")]
+    rows += [(n if n % 2 else None, words(10, n + 2), "en", "b") for n in range(60)]
+    mixed = corpus_pipeline.mix_to_weights(spark, spark.createDataFrame(rows, DOC), "").collect()
+    times = Counter(map(tuple, mixed))
+    # Source a is too small for its weight, so it is taken three times; b fills up with the rest, 56 of its 60 rows.
+    assert [times[r] for r in rows[:2]] == [3, 3]
+    assert sorted(times[r] for r in rows[2:]) == [0] * 4 + [1] * 56
+
+
 def test_licenses_are_found_by_their_key_phrase(spark, odd_docs):
     rows = [
         (1, "Released under the MIT License."), (2, "the mit license is under review"), (3, None), (4, ""),
