@@ -314,7 +314,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, a digest and the places of the personal data in every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     found = find_personal_data(docs, fit_field(docs))
-    counts = [F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    kinds = F.transform("known", lambda s: s["kind"])
+    counts = [(F.size("known") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
     rank = F.array(*[F.lit(k) for k in KINDS])
     every = F.transform(
         F.concat("known", "further"), lambda s: F.struct(s["start"], F.array_position(rank, s["kind"]).alias("nth"), s["end"], s["kind"])
