@@ -106,3 +106,14 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def complete_parts(spark: SparkSession, path: str) -> list[int]:
+    """Sorted numbers of the folders ``name=number`` at ``path`` whose write was completed."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    parts = fs.globStatus(jvm.org.apache.hadoop.fs.Path(folder, "*=*/_SUCCESS")) or []
+    return sorted(int(part.getPath().getParent().getName().split("=")[1]) for part in parts)

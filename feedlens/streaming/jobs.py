@@ -17,12 +17,19 @@ from feedlens.session import is_folder, table_exists, workspace
 from feedlens.sources.tables import read_outbox, table_path
 from feedlens.streaming.alerts_stream import AlertJudge, read_alerts
 from feedlens.streaming.ingest_stream import read_ingested, start_feed_ingest
-from feedlens.streaming.interval_stream import BucketCounts, ClosingQuery, read_log_stream, tagged_events
+from feedlens.streaming.interval_stream import BucketCounts, ClosingQuery, CorrectedCounts, read_log_stream, tagged_events
 
 LATENESS_SECONDS = 900
+# Input of one micro-batch, so that a backlog is worked off in steps.
+BATCH_BYTES = 64 << 30
 RECIPIENT = "chat:analytics-team"
 METRIC_COLUMNS = "ts timestamp, users_feed bigint, users_msg bigint, likes bigint, views bigint, ctr double, messages_sent bigint"
 
+CORRECTION_COLUMNS = (
+    "ts timestamp, late_feed bigint, late_messages bigint, users_feed bigint, likes bigint, views bigint, ctr double, "
+    "users_msg bigint, messages_sent bigint"
+)
+
 
 def _log_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
     """The log ``name`` of ``data_dir`` as a file stream.
@@ -33,8 +40,8 @@ def _log_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFr
     """
     path = table_path(data_dir, name)
     if is_folder(spark, path):
-        return read_log_stream(spark, path, schema)
-    return read_log_stream(spark, data_dir, schema, glob=f"{name}.parquet")
+        return read_log_stream(spark, path, schema, max_bytes_per_trigger=BATCH_BYTES)
+    return read_log_stream(spark, data_dir, schema, glob=f"{name}.parquet", max_bytes_per_trigger=BATCH_BYTES)
 
 
 def _streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -63,17 +70,24 @@ def run_interval_metrics(feed: DataFrame, messages: DataFrame, sink: str, checkp
 def run_alerts(feed: DataFrame, messages: DataFrame, store: str, outbox: str, checkpoint: str,
                seed_outbox: DataFrame | None = None, lateness_seconds: int = LATENESS_SECONDS, trigger: dict | None = None) -> ClosingQuery:
     """Start counting buckets; the final ones are judged when the input is read."""
-    judge = AlertJudge(store, outbox, RECIPIENT, seed_outbox=seed_outbox)
-    buckets = BucketCounts(f"{store.rstrip('/')}/counts", f"{store.rstrip('/')}/final", lateness_seconds)
+    final = f"{store.rstrip('/')}/final"
+    judge = AlertJudge(store, final, outbox, RECIPIENT, seed_outbox=seed_outbox)
+    buckets = BucketCounts(f"{store.rstrip('/')}/counts", final, lateness_seconds)
 
     def finish() -> None:
-        closed = buckets.close(feed.sparkSession)
-        if closed:
-            judge(*closed)
+        buckets.close(feed.sparkSession)
+        judge.catch_up(feed.sparkSession)
 
     return ClosingQuery(_count(feed, messages, buckets, checkpoint, trigger), finish)
 
 
+def run_corrections(feed: DataFrame, messages: DataFrame, store: str, checkpoint: str, lateness_seconds: int = LATENESS_SECONDS, trigger: dict | None = None) -> tuple[ClosingQuery, CorrectedCounts]:
+    """Start counting buckets and keeping late rows; ``corrections`` of the second value are up to date when the input is read."""
+    buckets = CorrectedCounts(store, f"{store.rstrip('/')}/final", lateness_seconds)
+    query = _count(feed, messages, buckets, checkpoint, trigger)
+    return ClosingQuery(query, lambda: buckets.close(feed.sparkSession)), buckets
+
+
 def _space(spark: SparkSession, data_dir: str, job: str, folder: str | None) -> str:
     return folder.rstrip("/") if folder else f"{workspace(spark, data_dir)}/{job}"
 
@@ -101,6 +115,17 @@ def stream_alerts(spark: SparkSession, data_dir: str, folder: str | None = None)
     return read_alerts(spark, store)
 
 
+def stream_late_corrections(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Buckets with late rows: how many, and the metrics with them; the buckets emitted before stay as they are."""
+    space = _space(spark, data_dir, "stream_late_corrections", folder)
+    query, buckets = run_corrections(*_streams(spark, data_dir), f"{space}/late_corrections", f"{space}/checkpoints/late_corrections")
+    query.awaitTermination()
+    found = buckets.corrections(spark)
+    if found is None:
+        return spark.createDataFrame([], CORRECTION_COLUMNS)
+    return found.select(*[c.split()[0] for c in CORRECTION_COLUMNS.split(", ")])
+
+
 def stream_ingest_feed(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The typed feed log written by the ingestion stream."""
     space = _space(spark, data_dir, "stream_ingest_feed", folder)

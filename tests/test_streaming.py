@@ -6,18 +6,20 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from feedlens.functions.expressions import utc_date
-from feedlens.operators.metrics import interval_metrics
+from feedlens.functions.expressions import floor_time, utc_date
+from feedlens.operators.metrics import feed_bucket_metrics, interval_metrics, melt_metrics, message_bucket_metrics
+from feedlens.operators.timeseries import detect_anomalies
 from feedlens.plans.alerts import alert_backtest
-from feedlens.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
+from feedlens.schemas import ALERT_METRICS, FEED_SCHEMA, MESSAGE_SCHEMA
 from feedlens.sources.ingest import feed_rejection, split_valid
 from feedlens.sources.tables import read_feed, read_messages
-from feedlens.streaming.alerts_stream import read_alerts
+from feedlens.streaming.alerts_stream import read_alerts, read_verdicts, recorded_verdicts
 from feedlens.streaming.ingest_stream import read_ingested, start_feed_ingest
-from feedlens.streaming.interval_stream import read_log_stream
-from feedlens.streaming.jobs import run_alerts, run_interval_metrics
+from feedlens.streaming.interval_stream import BucketCounts, read_log_stream, tagged_events
+from feedlens.streaming.jobs import run_alerts, run_corrections, run_interval_metrics
 
 METRICS = ["ts", "users_feed", "users_msg", "likes", "views", "ctr", "messages_sent"]
 
@@ -102,8 +104,7 @@ def test_stream_alerts_equal_batch_replay(spark, sf0001, scratch):
     assert len(got) == len(set(got))
 
     # Batch replay over exactly the windows the stream emitted.
-    judged = spark.read.parquet(os.path.join(store, "judged_buckets")).select("ts", "metric", "value")
-    from feedlens.operators.timeseries import detect_anomalies
+    judged = read_verdicts(spark, store).select("ts", "metric", "value")
 
     expected = sorted(
         (r["metric"], r["ts"]) for r in detect_anomalies(judged).where("is_alert").collect()
@@ -136,6 +137,90 @@ def test_stream_ingest_restart_exactly_once(spark, sf0001, scratch):
     assert spark.read.parquet(quarantine).count() == invalid.count()
 
 
+def test_alerts_survive_a_stop_between_closing_and_judging(spark, sf0001, scratch, monkeypatch):
+    feed, messages = read_feed(spark, sf0001), read_messages(spark, sf0001)
+    feed_dir, msg_dir = os.path.join(scratch, "feed"), os.path.join(scratch, "msg")
+    days = logged_days(feed.select("received_at").union(messages.select("received_at")))
+    store, outbox, ckpt = os.path.join(scratch, "store"), os.path.join(scratch, "outbox"), os.path.join(scratch, "ckpt")
+
+    def run(first, last):
+        write_days(feed, feed_dir, days[first:last])
+        write_days(messages, msg_dir, days[first:last])
+        fs, ms = read_log_stream(spark, feed_dir, FEED_SCHEMA), read_log_stream(spark, msg_dir, MESSAGE_SCHEMA)
+        run_alerts(fs, ms, store, outbox, ckpt).awaitTermination()
+
+    class Stopped(Exception):
+        pass
+
+    def stop(*_):
+        raise Stopped
+
+    run(0, 8)
+    # Stopped before anything is judged, then after the verdicts but before the outbox.
+    for place in ("AlertJudge.catch_up", "write_outbox"):
+        with monkeypatch.context() as broken, pytest.raises(Stopped):
+            broken.setattr(f"feedlens.streaming.alerts_stream.{place}", stop)
+            run(8, 16) if place == "AlertJudge.catch_up" else run(16, 20)
+    run(20, len(days))
+    final = melt_metrics(spark.read.parquet(f"{store}/final"), ["ts"], ALERT_METRICS)
+    columns = ["metric", "ts", "value", "up_band", "low_band", "is_alert"]
+    expected = sorted(map(tuple, detect_anomalies(final).select(*columns).collect()), key=str)
+    assert sorted(map(tuple, read_verdicts(spark, store).select(*columns).collect()), key=str) == expected
+    sent = recorded_verdicts(spark, store, outbox)
+    assert sent.where("outbox_rows <> cast(is_alert AS int)").count() == 0
+
+
+def test_a_closing_cut_off_is_done_again_alike(spark, sf0001, scratch, monkeypatch):
+    feed, messages = read_feed(spark, sf0001), read_messages(spark, sf0001)
+    events = tagged_events(feed, messages).withColumn("part", F.crc32(F.col("user_id").cast("string")) % 3)
+    buckets = BucketCounts(f"{scratch}/state", f"{scratch}/final")
+    parts = [events.where(F.col("part") == n).drop("part") for n in range(3)]
+    buckets(parts[0], 0)
+    buckets(parts[1], 1)
+    with monkeypatch.context() as broken, pytest.raises(RuntimeError):
+        broken.setattr(BucketCounts, "carry_out", lambda *_: (_ for _ in ()).throw(RuntimeError()))
+        buckets.close(spark)
+    # The last micro-batch comes again, and then one that the closing does not cover.
+    buckets(parts[1], 1)
+    buckets(parts[2], 2)
+    buckets.close(spark)
+    whole = BucketCounts(f"{scratch}/other-state", f"{scratch}/other-final")
+    whole(parts[0].unionByName(parts[1]), 0)
+    whole.close(spark)
+    assert rows(spark.read.parquet(f"{scratch}/final")) == rows(spark.read.parquet(f"{scratch}/other-final"))
+    # Eligible rows that came after their bucket was closed are kept, and only open buckets are carried on.
+    late = F.unix_micros("received_at") - F.unix_micros("time") > 900_000_000
+    missed = spark.read.parquet(f"{scratch}/state/missed").agg(F.sum("rows")).first()[0]
+    still_open = spark.read.parquet(f"{scratch}/state/open/closing=2")
+    assert missed + still_open.agg(F.sum("rows")).first()[0] >= parts[2].where(~late).count() > missed
+    assert still_open.select("ts").distinct().count() <= 3
+
+
+def test_late_rows_correct_their_buckets(spark, sf0001, scratch):
+    feed, messages = read_feed(spark, sf0001), read_messages(spark, sf0001)
+    feed_dir, msg_dir = os.path.join(scratch, "feed"), os.path.join(scratch, "msg")
+    days = logged_days(feed.select("received_at").union(messages.select("received_at")))
+    found = None
+    for part in (days[::2], days[1::2]):
+        write_days(feed, feed_dir, part)
+        write_days(messages, msg_dir, part)
+        fs = read_log_stream(spark, feed_dir, FEED_SCHEMA, max_files_per_trigger=5)
+        query, buckets = run_corrections(fs, read_log_stream(spark, msg_dir, MESSAGE_SCHEMA), f"{scratch}/store", f"{scratch}/ckpt")
+        query.awaitTermination()
+        found = buckets.corrections(spark)
+
+    def late(log, name):
+        slow = log.where(F.unix_micros("received_at") - F.unix_micros("time") > 900_000_000)
+        return slow.groupBy(floor_time("time").alias("ts")).agg(F.count("*").alias(name))
+
+    expected = late(feed, "late_feed").join(late(messages, "late_messages"), "ts", "full")
+    expected = expected.join(feed_bucket_metrics(feed), "ts", "left").join(message_bucket_metrics(messages), "ts", "left")
+    expected = expected.na.fill(0, [c for c in expected.columns if c != "ctr"]).select(*found.columns)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+    stored = spark.read.parquet(f"{scratch}/store/late")
+    assert stored.count() == expected.agg(F.sum(F.col("late_feed") + F.col("late_messages"))).first()[0]
+
+
 def test_batch_alert_backtest_equals_stream_rule_on_final_windows(spark, sf0001):
     # The stream judges with the same rule; on the full series the batch replay is its reference.
     feed, messages = read_feed(spark, sf0001), read_messages(spark, sf0001)
