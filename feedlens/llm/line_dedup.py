@@ -1,22 +1,23 @@
 """Delete passages that a document shares with an earlier one, line by line.
 
-A run of lines that any earlier document holds in one piece is found by hashes:
-every line starts and ends a shortest passage of enough words, these passages
-cover each longer run, and each is looked up among all documents at once.
-
-Passages may also have lost lines on their way. Every line points to the first
-document that holds it, so each document meets as many earlier ones as it has
-lines at most, however many documents share a passage. Each pair is aligned as a
-patience diff does: lines that occur equally often in both are paired in order,
-the longest chain that rises in both documents is kept, it grows over equal
-neighbours, and the gaps between its links are aligned in the same way. Common
-blocks of enough words are deleted from the later document.
+Documents that overlap are found through hashes of what is rare: lines that their
+first holder has once, and passages, the shortest runs of lines with enough words.
+Each points to one place in the earliest document that holds it, so a document
+meets as many earlier ones as it has lines at most, however many share a passage,
+and no document is copied to the others.
+
+Each pair is aligned as a patience diff does. Equal lines in a row are a block, and
+the longest chain of blocks that rises in both documents is kept. Where blocks of the
+chain adjoin in the later document, only the earlier one has lines between them, and
+they count as one. A block outside the chain has moved and counts on its own. Blocks
+of enough words are deleted from the later document.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import defaultdict
+from itertools import count
 
 import pandas as pd
 import xxhash
@@ -49,42 +50,20 @@ def rising_chain(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
-def align(shared: list[tuple[list[int], list[int]]]) -> set[int]:
-    """Lines of the later document that align with the earlier one.
-
-    ``shared`` lists each common line's places in the later and in the earlier
-    document. Where no line of a gap occurs equally often in both, its lines are
-    paired from the front, as many as both have.
-    """
-    ours = {n: k for k, (mine, _) in enumerate(shared) for n in mine}
-    theirs = {n: k for k, (_, other) in enumerate(shared) for n in other}
-    aligned: dict[int, int] = {}
-    gaps = [(sorted(ours), sorted(theirs))]
-    while gaps:
-        mine, other = gaps.pop()
-        places = defaultdict(lambda: ([], []))
-        for n in mine:
-            places[ours[n]][0].append(n)
-        for n in other:
-            places[theirs[n]][1].append(n)
-        common = [p for p in places.values() if p[0] and p[1]]
-        even = [p for p in common if len(p[0]) == len(p[1])]
-        chain = rising_chain(sorted(pair for p in even or common for pair in zip(*p, strict=False)))
-        aligned.update(chain)
-        for start, opposite in chain:
-            for step in (1, -1):
-                a, b = start + step, opposite + step
-                while a not in aligned and a in ours and ours[a] == theirs.get(b):
-                    aligned[a] = b
-                    a, b = a + step, b + step
-        i = j = 0
-        for a, b in [*chain, (mine[-1] + 1, other[-1] + 1)] if chain else []:
-            i_end, j_end = bisect_left(mine, a), bisect_left(other, b)
-            left = [n for n in mine[i:i_end] if n not in aligned]
-            if left and j < j_end:
-                gaps.append((left, other[j:j_end]))
-            i, j = i_end + 1, j_end + 1
-    return set(aligned)
+def aligned_lines(points: set[tuple[int, int]], words: dict[int, int], min_words: int = MIN_BLOCK_WORDS) -> set[int]:
+    """Lines of the later document to delete, given pairs of equal lines in the later and in the earlier one."""
+    blocks = []
+    for start, place in sorted(points):
+        if (start - 1, place - 1) not in points:
+            end = start
+            while (end + 1, place + 1 + end - start) in points:
+                end += 1
+            blocks.append((start, place, end))
+    ends = {(start, place): end for start, place, end in blocks}
+    in_order = {n for start, place in rising_chain(sorted(ends)) for n in range(start, ends[start, place] + 1)}
+    stretches = [(start, end) for start, _, end in blocks]
+    stretches += [(n, next(m for m in count(n) if m + 1 not in in_order)) for n in in_order if n - 1 not in in_order]
+    return {n for start, end in stretches if sum(words[m] for m in range(start, end + 1)) >= min_words for n in range(start, end + 1)}
 
 
 def shortest_passages(shared: list[dict], min_words: int = MIN_BLOCK_WORDS) -> list[tuple[bytes, int, int]]:
@@ -111,26 +90,21 @@ def shortest_passages(shared: list[dict], min_words: int = MIN_BLOCK_WORDS) -> l
 def repeated_lines(shared: list[dict], passages: list[dict], min_words: int = MIN_BLOCK_WORDS) -> list[int]:
     """Places of the lines to delete from a document.
 
-    ``shared`` are the lines it has in common with others, and ``passages`` the
-    first and last lines of what an earlier document holds in one piece.
+    ``shared`` are the lines it has in common with others, and ``passages`` the runs
+    of them that an earlier document holds in one piece. Both name that document and
+    a place in it.
     """
     words = {place["nth"]: line["words"] for line in shared for place in line["places"]}
     at = {place["nth"]: place["at"] for line in shared for place in line["places"]}
-    partners = defaultdict(list)
+    partners = defaultdict(set)
     for line in shared:
-        if line["first"] is not None:
-            partners[line["first"]].append((sorted(p["nth"] for p in line["places"]), sorted(line["first_places"])))
-    aligned = {n for passage in passages for n in range(passage["start"], passage["end"] + 1)}
-    for lines in partners.values():
-        aligned |= align(lines)
-    deleted, block = [], []
-    for n in [*sorted(aligned), -9]:
-        if block and n != block[-1] + 1:
-            if sum(words[i] for i in block) >= min_words:
-                deleted += [at[i] for i in block]
-            block = []
-        block.append(n)
-    return deleted
+        if line["first"] is not None and line["first_place"] is not None:
+            partners[line["first"]].update((p["nth"], line["first_place"]) for p in line["places"])
+    for passage in passages:
+        start = passage["start"]
+        partners[passage["holder"]].update((n, passage["place"] + n - start) for n in range(start, passage["end"] + 1))
+    deleted = set().union(*[aligned_lines(points, words, min_words) for points in partners.values()])
+    return sorted(at[n] for n in deleted)
 
 
 def delete_repeated_blocks(
@@ -163,18 +137,19 @@ def delete_repeated_blocks(
         .agg(F.collect_set("place").alias("places")),
         "lines-held",
     )
+    once = F.when(F.size("places") == 1, F.col("places")[0]["nth"]).alias("place")
     first = materialize(
         held.groupBy("line", "check")
-        .agg(F.min(F.struct("doc", F.col("places.nth").alias("places"))).alias("first"), F.count("*").alias("documents"))
+        .agg(F.min(F.struct("doc", once)).alias("first"), F.count("*").alias("documents"))
         .where("documents > 1")
-        .select("line", "check", F.col("first.doc").alias("first_doc"), F.col("first.places").alias("first_places")),
+        .select("line", "check", F.col("first.doc").alias("first_doc"), F.col("first.place").alias("first_place")),
         "lines-first",
     )
     later = ~F.col("doc").eqNullSafe(F.col("first_doc"))
     met = F.struct(
         "line", "check", "words", "places",
-        F.when(later, F.xxhash64("first_doc")).alias("first"), F.when(later, F.col("first_places")).alias("first_places"),
-    )
+        F.when(later, F.xxhash64("first_doc")).alias("first"), F.when(later, F.col("first_place")).alias("first_place"),
+    )
     shared = materialize(
         held.join(first, ["line", "check"]).groupBy("doc").agg(F.collect_list(met).alias("shared"), F.max(later).alias("later")),
         "lines-shared",
@@ -186,15 +161,15 @@ def delete_repeated_blocks(
 
     passages = materialize(shared.select("doc", F.explode(passages_of("shared")).alias("passage")).select("doc", "passage.*"), "lines-passages")
     holders = materialize(
-        passages.groupBy("hash").agg(F.min("doc").alias("holder"), F.max("doc").alias("last")).where(~F.col("holder").eqNullSafe(F.col("last"))),
+        passages.groupBy("hash").agg(F.min(F.struct("doc", "start")).alias("first"), F.max("doc").alias("last")).where(~F.col("first.doc").eqNullSafe(F.col("last"))),
         "lines-holders",
-    ).select("hash", "holder")
+    ).select("hash", F.col("first.doc").alias("holder"), F.col("first.start").alias("place"))
     # These tables grow with the documents, so they are never sent to all tasks.
     repeated = (
         passages.join(holders.hint("merge"), "hash")
         .where(~F.col("doc").eqNullSafe(F.col("holder")))
         .groupBy("doc")
-        .agg(F.collect_list(F.struct("start", "end")).alias("passages"))
+        .agg(F.collect_list(F.struct("start", "end", F.xxhash64("holder").alias("holder"), "place")).alias("passages"))
     )
 
     @F.pandas_udf("array<int>")

@@ -30,7 +30,7 @@ def odd_docs(spark):
     rows = [
         (1, None, None, None), (2, "", "en", "a"), (3, " \t\n ", "en", "a"), (4, words(60, 4), "en", "b"), (4, words(60, 4), "en", "b"),
         (5, long, "de", "b"), (6, "the same line", None, "b"), (7, long, "de", None), (8, "x\x00y 日本 😀", "en", "c"),
-    ]
+    ]
     docs = spark.createDataFrame(rows, DOC)
     return docs.withColumns({c: F.lit("own") for c in ("size", "key", "row", "measures", "fingerprint", "hash", "doc", "line", "copies")})
 
@@ -82,7 +82,7 @@ def test_line_dedup_deletes_shared_passages_from_the_later_document(spark, odd_d
     a, b, c = (words(30, n) for n in (1, 2, 3))
     rows = [
         (1, f"{a}\nyes\n{b}\n{words(30, 9)}"), (2, f"own start\n{a}\nyes\n{b}\nown end"), (3, f"{b}\n{a}"), (4, f"{c}\nyes"), (5, "yes\nno"),
-    ]
+    ]
     cut = {r["doc_id"]: r["text"] for r in line_dedup.delete_repeated_blocks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert cut == {1: rows[0][1], 2: "own start\nown end", 3: "", 4: rows[3][1], 5: "yes\nno"}
     odd = line_dedup.delete_repeated_blocks(odd_docs)
@@ -101,14 +101,44 @@ def test_line_dedup_finds_passages_that_earlier_documents_hold_more_often_or_in_
         # The first holder has these lines in another order, the second as the third has them.
         (4, f"{c}\n{own[3]}\n{b}\n{own[4]}\n{a}"), (5, f"{a}\n{b}\n{c}\n{own[5]}"), (6, f"{own[6]}\n{a}\n{b}\n{c}"),
         (7, f"{a}\n{d}\n{b}\n{own[7]}"),
-    ]
+    ]
     cut = {r["doc_id"]: r["text"] for r in line_dedup.delete_repeated_blocks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert cut == dict(rows) | {2: own[1], 3: own[2], 6: own[6]}
 
 
-def test_alignment_goes_on_in_the_gaps_between_anchors():
-    # Line 0 occurs twice in the earlier document and once in the later one, line 1 once in both.
-    assert line_dedup.align([([0], [0, 5]), ([2], [3]), ([4], [4, 8])]) == {0, 2, 4}
+def test_line_dedup_equals_a_search_through_all_earlier_documents(spark):
+    pick = random.Random(12)
+    lines = [words(n, n) for n in (3, 5, 6, 8, 9, 12, 14, 21)]
+    docs = {n: [pick.choice(lines) if pick.random() < 0.7 else words(6, 1000 * n + k) for k in range(pick.randint(1, 9))] for n in range(60)}
+    # The first document holds one line, the second another, and the third both: no common passage is long enough.
+    docs |= {100: [words(12, 71)], 101: [words(12, 72)], 102: [words(12, 71), words(12, 72)]}
+    # Made up: a line that one document repeats thousands of times.
+    docs |= {103: ["-"] * 3000, **{n: [words(30, n), "-"] for n in range(104, 130)}}
+    table = spark.createDataFrame([(n, "\n".join(d)) for n, d in docs.items()], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"].split("\n") if r["text"] else [] for r in line_dedup.delete_repeated_blocks(table).collect()}
+    for n, doc in docs.items():
+        earlier = [docs[m] for m in docs if m < n]
+        must = set()
+        for a, b in ((a, b) for a in range(len(doc)) for b in range(a + 1, len(doc) + 1) if len(doc) < 100):
+            run = doc[a:b]
+            if len(" ".join(run).split()) >= 20 and any(run == other[k : k + b - a] for other in earlier for k in range(len(other))):
+                must |= set(range(a, b))
+        kept, gone = Counter(found[n]), Counter(doc) - Counter(found[n])
+        assert all(kept[line] <= sum(doc[k] == line for k in range(len(doc)) if k not in must) for line in kept), n
+        # A stretch that lost lines on its way counts too, but all of it comes from earlier documents.
+        assert all(any(line in other for other in earlier) for line in gone), n
+    assert found[102] == docs[102] and found[110] == docs[110]
+
+
+def test_a_block_counts_per_earlier_document_and_wherever_it_moved():
+    count = {n: 12 for n in range(9)}
+    align = line_dedup.aligned_lines
+    assert align({(0, 4)}, count) == set()
+    assert align({(0, 4), (1, 5)}, count) == {0, 1}
+    # Lines 0 and 1 adjoin here but not there; 3 and 4 have moved before them.
+    assert align({(0, 4), (1, 7), (3, 1), (4, 2)}, count) == {0, 1, 3, 4}
+    # Crossing lines are no common passage.
+    assert align({(0, 4), (1, 2)}, count) == set()
 
 
 def test_shortest_passages_cover_every_shared_run():
@@ -250,7 +280,7 @@ def test_licenses_are_found_by_their_key_phrase(spark, odd_docs):
     rows = [
         (1, "Released under the MIT License."), (2, "the mit license is under review"), (3, None), (4, ""),
         (5, "CC BY-NC and cc by nc; GNU General Public License, version 3"),
-    ]
+    ]
     found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"))
     places = {r["doc_id"]: {(m["label"], tuple(m["places"])) for m in r["matches"]} for r in found.collect()}
     assert places == {1: {("mit", (1,))}, 2: set(), 3: set(), 4: set(), 5: {("cc-by-nc", (0, 4)), ("gpl-3", (7,))}}
@@ -275,3 +305,18 @@ def test_toxic_texts_score_high(spark, odd_docs):
     assert all((s >= 0.3) == (n % 4 == 0) and 0 <= s <= 1 for n, s in scores.items())
     blank = toxicity.score_toxicity(odd_docs, labels.limit(0))
     assert blank.where("score = 0").count() == odd_docs.count()
+
+
+def test_toxicity_with_few_labels_scores_every_document(spark, odd_docs):
+    labels = spark.createDataFrame([(n, n % 2) for n in range(2, 8)], "doc_id long, toxic int")
+    for known in (labels.limit(0), labels.where("doc_id < 4"), labels.where("toxic = 1"), labels):
+        scores = [r["score"] for r in toxicity.score_toxicity(odd_docs, known).collect()]
+        assert len(scores) == odd_docs.count() and all(0 <= s <= 1 for s in scores)
+
+
+def test_texts_without_a_letter_have_no_language(spark):
+    docs = spark.createDataFrame([(n, "ein zwei drei" if n % 2 else "one two three", "de" if n % 2 else "en") for n in range(20)], "doc_id long, text string, lang string")
+    model = language_id.fit_languages(docs)
+    texts = spark.createDataFrame([("½",), ("² 3 _",), ("",), (None,), ("zwei",)], "text string")
+    found = texts.select(language_id.predicted_language(spark, "text", model)["language"]).collect()
+    assert [r[0] for r in found] == ["und"] * 4 + ["de"]
