@@ -1,9 +1,10 @@
 """SentencePiece encoding and decoding with a given byte-pair model.
 
-A task encodes a batch of texts at once. It indexes the batch's text in a suffix
-array, with each distinct word once, finds every place of every piece by binary
+A task encodes a batch of texts at once. It indexes the words that are new to it in
+a suffix array, each distinct one once, finds every place of every piece by binary
 search, and sorts the resulting edges by where they end in their word. One pass
-over those positions then settles all words side by side.
+over those positions then settles all words side by side. Their pieces are kept for
+the next batches, up to a fixed size.
 
 The pass needs no scores along a path: a byte-pair encoding is the one sequence
 of pieces in which every two neighbours, joined and encoded on their own, stay as
@@ -16,9 +17,11 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +29,12 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # A segment is a run of spaces with the text up to the next one; no piece goes beyond it.
 SEGMENT = re.compile(r" *[^ ]+| +")
-# Characters of text that are indexed at a time, which bounds a task's memory; one text stays whole.
-BATCH_CHARS = 8_000_000
+# Characters of words that are indexed at a time, which bounds a task's memory; one word stays whole.
+INDEXED_CHARS = 250_000
+# Characters of known words that a task keeps at most between batches.
+KEPT_CHARS = 4_000_000
+# Characters of text that are encoded at a time; one text stays whole.
+BATCH_CHARS = 2_000_000
 
 
 class PieceModel:
@@ -55,6 +62,31 @@ class PieceModel:
         self.size = np.array([len(self.raw[i]) for i in self.ids])
         self.depth = -(-int(self.size.max()) // 8)
         self.pairs: dict[int, bool] = {}
+        self.as_array = pa.array(self.raw, pa.binary())
+        self.forget()
+
+    def forget(self) -> None:
+        """Start without known words."""
+        self.index: dict[str, int] = {}
+        self.kept_chars = 0
+        # Pieces of all known words in a row, and where those of each word begin.
+        self.pieces, self.begin = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words, in groups of a bounded size, and know them from now on."""
+        found, sizes, group, chars = [self.pieces], [], [], 0
+        for word in [*words, None]:
+            if group and (word is None or chars + len(word) > INDEXED_CHARS):
+                pieces, counts = encode_segments(group, self)
+                found.append(pieces.astype(np.int32))
+                sizes.append(counts)
+                group, chars = [], 0
+            if word is not None:
+                group.append(word)
+                chars += len(word)
+                self.kept_chars += len(word)
+        self.pieces = np.concatenate(found)
+        self.begin = np.concatenate((self.begin, self.begin[-1] + np.cumsum(np.concatenate(sizes)))) if sizes else self.begin
 
     def get_on(self, left: int, right: int) -> bool:
         """Whether the two pieces, joined, are encoded as just these two; ``left`` is -1 at the start of a word."""
@@ -182,20 +214,49 @@ def encode_segments(segments: list[str], model: PieceModel) -> tuple[np.ndarray,
 
 def encode_texts(texts: list[str | None], model: PieceModel) -> pa.ListArray:
     """Piece ids of every text; null for a null text and none for an empty one."""
-    index: dict[str, int] = {}
+    if model.kept_chars > KEPT_CHARS:
+        model.forget()
+    index, known = model.index, len(model.index)
     words, counts = [], []
     for text in texts:
         found = SEGMENT.findall(" " + text.replace(SPACE, " ")) if text else []
-        words += [index.setdefault(word, len(index)) for word in found]
+        words.append(np.fromiter([index.setdefault(word, len(index)) for word in found], np.int64, len(found)))
         counts.append(len(found))
-    pieces, sizes = encode_segments(list(index), model)
-    words = np.array(words, np.int64)
-    values = pieces[_ranges((np.cumsum(sizes) - sizes)[words], sizes[words])]
-    ends = np.concatenate(([0], np.cumsum(sizes[words])))[np.cumsum([0, *counts])]
+    model.learn(list(islice(index, known, None)))
+    words = np.concatenate(words) if words else np.zeros(0, np.int64)
+    sizes = np.diff(model.begin)[words]
+    values = model.pieces[_ranges(model.begin[words], sizes)]
+    ends = np.concatenate(([0], np.cumsum(sizes)))[np.cumsum([0, *counts])]
     nulls = pa.array([t is None for t in texts], pa.bool_())
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()), mask=nulls)
 
 
+def decode_pieces(rows: pa.ListArray, model: PieceModel) -> pa.Array:
+    """The text of every list of piece ids; undoes ``encode_texts``."""
+    parts = pc.take(model.as_array, rows.flatten())
+    lengths = pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
+    ends = pa.array(np.concatenate(([0], np.cumsum(lengths))), pa.int32())
+    joined = pc.binary_join(pa.ListArray.from_arrays(ends, parts), b"")
+    try:
+        texts = joined.cast(pa.string())
+    except pa.ArrowInvalid:
+        texts = pa.array([raw.decode("utf-8", "replace") for raw in joined.to_pylist()], pa.string())
+    # The first space was put there by the encoding.
+    return pc.if_else(rows.is_valid(), pc.utf8_slice_codeunits(texts, 1), pa.scalar(None, pa.string()))
+
+
+def _encode(texts: pa.Array, model: PieceModel) -> pa.Array:
+    """``encode_texts`` in batches of a bounded size."""
+    done, batch, chars = [], [], 0
+    for text in texts:
+        batch.append(text.as_py())
+        chars += len(batch[-1] or "")
+        if chars >= BATCH_CHARS:
+            done.append(encode_texts(batch, model))
+            batch, chars = [], 0
+    return pa.concat_arrays([*done, encode_texts(batch, model)])
+
+
 def read_model(path: str | None = None) -> bytes:
     """A model file's content; by default the piece model in the folder that TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
@@ -213,14 +274,7 @@ def encoded(spark: SparkSession, text: str | Column, model: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        pieces, done, batch, chars = _piece_model(shared.value), [], [], 0
-        for text in texts:
-            batch.append(text.as_py())
-            chars += len(batch[-1] or "")
-            if chars >= BATCH_CHARS:
-                done.append(encode_texts(batch, pieces))
-                batch, chars = [], 0
-        return pa.concat_arrays([*done, encode_texts(batch, pieces)])
+        return _encode(texts, _piece_model(shared.value))
 
     return encode(text)
 
@@ -231,9 +285,7 @@ def decoded(spark: SparkSession, ids: str | Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        raw = _piece_model(shared.value).raw
-        texts = (None if (row := ids.as_py()) is None else b"".join([raw[i] for i in row]) for ids in rows)
-        return pa.array([t if t is None else t[1:].decode("utf-8", "replace") for t in texts], pa.string())
+        return decode_pieces(rows, _piece_model(shared.value))
 
     return decode(ids)
 
@@ -246,9 +298,20 @@ def encode_documents(docs: DataFrame, text: str = "text", model: bytes | None =
     )
 
 
+def round_trip(spark: SparkSession, text: str | Column, model: bytes) -> Column:
+    """Struct of ``pieces`` and ``decoded``, the text that they stand for; each text is encoded once."""
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf("struct<pieces array<int>, decoded string>")
+    def both(texts: pa.Array) -> pa.Array:
+        pieces = _encode(texts, _piece_model(shared.value))
+        return pa.StructArray.from_arrays([pieces, decode_pieces(pieces, _piece_model(shared.value))], ["pieces", "decoded"])
+
+    return both(text)
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document and the text that they decode to."""
-    model = read_model()
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    pieces = encode_documents(docs, model=model).select("doc_id", "pieces", "n_pieces")
-    return pieces.withColumn("decoded", decoded(spark, "pieces", model))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    coded = docs.select("doc_id", round_trip(spark, "text", read_model()).alias("coded"))
+    return coded.select("doc_id", "coded.pieces", F.coalesce(F.size("coded.pieces"), F.lit(0)).alias("n_pieces"), "coded.decoded")
