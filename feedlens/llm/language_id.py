@@ -9,7 +9,6 @@ score below which a prediction is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,7 +28,6 @@ SUBWORD_BYTES = (2, 3, 4)
 PRECISION = 0.99
 UNDETERMINED = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII bytes that are no letters count as one blank.
 BLANKS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -138,7 +136,7 @@ def predicted_language(spark: SparkSession, text: str | Column, model: LanguageM
         model, rows = shared.value, []
         for value in texts:
             text = value.as_py()
-            if model is None or not text or not LETTER.search(text):
+            if model is None or not text or not any(map(str.isalpha, text)):
                 rows.append((UNDETERMINED, 0.0, False))
                 continue
             logits = subword_shares(text) @ model.weights + model.bias

@@ -78,7 +78,7 @@ def text_features(text: str | None, stems: frozenset[str]) -> tuple[float, ...]:
     return (
         100 * len(listed) / size, 100 * len(learned) / size, float(len({words[n] for n in hits})), 100 * addressed / size,
         upper / letters, marks / size, stops / size, len(disguised) / size, float(np.log1p(size)),
-    )
+    )
 
 
 _INSULTS, _SECOND_PERSON, _UPPER = frozenset(INSULTS), frozenset(SECOND_PERSON), re.compile("[A-ZÀ-ÖØ-Þ]")
@@ -135,8 +135,9 @@ def score_toxicity(
     Learns from at most ``rows`` of ``labels`` (``key`` and a 0/1 ``label``; null
     ones are left out), chosen by a hash of the key. Returns one row per document
     with ``key`` and ``score``. Null and empty texts are scored like any other,
-    by features that are all zero. Where the labels know only one class, or
-    none, every score is the share of toxic labels, or 0.
+    by features that are all zero. Seven tenths of the labels train the trees, the
+    others calibrate them. Where either part knows one class only, or none, every
+    score is the share of toxic labels, or 0.
     """
     slim = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
     marks = labels.select(F.col(f"`{key}`").alias("key"), F.col(f"`{label}`").cast("double").alias("toxic"))
@@ -145,13 +146,14 @@ def score_toxicity(
     # The sample is bounded, so it may be sent to every task.
     sample = F.broadcast(materialize(known.orderBy(F.xxhash64("key"), "key").limit(rows), "toxic-sample"))
     labelled = materialize(slim.join(sample, "key"), "toxic-labelled")
-    base = labelled.agg(F.avg("toxic")).first()[0] or 0.0
-    if base in (0.0, 1.0):
+    seen = F.pmod(F.xxhash64("key", F.lit(1)), F.lit(10)) < 7
+    both = labelled.groupBy(seen).agg(F.count_distinct("toxic").alias("classes")).where("classes > 1").count() == 2
+    if not both:
+        base = labelled.agg(F.avg("toxic")).first()[0] or 0.0
         return slim.select(F.col("key").alias(key), F.lit(base).alias("score"))
-    features = materialize(with_features(slim, learn_stems(labelled)), "toxic-features")
+    features = materialize(with_features(slim, learn_stems(labelled.where(seen))), "toxic-features")
     ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features)
     known = ready.join(sample, "key").select("key", "features", "toxic").coalesce(4)
-    seen = F.pmod(F.xxhash64("key", F.lit(1)), F.lit(10)) < 7
     trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, seed=7).fit(known.where(seen))
     chance = vector_to_array("probability")[1]
     raised = trees.transform(known.where(~seen)).select("toxic", chance.alias("chance"))
