@@ -27,7 +27,9 @@ def running_counts(distinct: DataFrame, by: list[str], constant_key: bool = Fals
         cut = distinct.join(F.broadcast(bounds), by)
     else:
         cut = join_small(distinct, materialize(bounds, "range-bounds"), by)
-    cut = cut.withColumn("range", F.size(F.filter("_bounds", lambda x: x < F.col("v")))).drop("_bounds")
+    below = F.size(F.filter("_bounds", lambda x: x < F.col("v")))
+    # A single range has no bounds.
+    cut = cut.withColumn("range", F.when(F.col("_bounds").isNull(), 0).otherwise(below)).drop("_bounds")
     # Without this, a layout by key alone would satisfy the window, with one task per key.
     cut = cut.repartition(*by, "range")
 

@@ -476,7 +476,12 @@ def _t_tail(t: str, df: str, steps: int = 20000) -> str:
 
 def _normal_tail(z: str, steps: int = 20000) -> str:
     density = f"exp(-pow({z} / {{u}}, 2) / 2) / sqrt(2 * pi()) * {z} / ({{u}} * {{u}})"
-    return f"CASE WHEN {z} <= 0 THEN 1.0 ELSE least(1.0, 2 * {_simpson(density, steps)}) END"
+    # As in the t-test, the middle is integrated where the tail is nearly everything.
+    middle = f"({_simpson(f'exp(-pow({z} * {{u}}, 2) / 2)', steps)} + 1 / (3.0 * {steps}))"
+    return (
+        f"CASE WHEN {z} <= 0 THEN 1.0 WHEN {z} < 1 THEN 1 - 2 * {z} * {middle} / sqrt(2 * pi()) "
+        f"ELSE least(1.0, 2 * {_simpson(density, steps)}) END"
+    )
 
 
 WELCH_TTEST = f"""
