@@ -3,7 +3,8 @@ the cube table, and the backfill that recomputes every logged day.
 
 Days are replaced whole, so reruns leave exactly one copy of a day and
 other stored days are never touched. Profiles always come from message
-rows of all days.
+rows of all days. The daily job keeps them in a table, which every run extends
+by the messages received since the one before, whatever day they are from.
 """
 
 from __future__ import annotations
@@ -17,13 +18,39 @@ from feedlens.functions.expressions import as_date, utc_date
 from feedlens.functions.joins import join_small
 from feedlens.operators.cube import CUBE_COUNTERS, daily_cube_rows, user_profiles
 from feedlens.operators.filters import between_dates
-from feedlens.session import materialize
+from feedlens.session import complete_parts, materialize
 from feedlens.sources.sinks import ensure_cube_table, read_cube_table, write_cube
 
 
-def cube_for_day(feed: DataFrame, messages: DataFrame, day: dt.date) -> DataFrame:
-    """Cube rows of one day; profiles from the whole message log."""
-    return daily_cube_rows(between_dates(feed, day, day), between_dates(messages, day, day), user_profiles(messages))
+def extend_profiles(spark: SparkSession, messages: DataFrame, path: str) -> DataFrame:
+    """The distinct sender profiles of all messages, kept in the table at ``path``.
+
+    Reads only messages received since the last call (all of them in the first one)
+    and adds the profiles they bring, each once. Returns the whole table.
+    """
+    table, progress = f"{path.rstrip('/')}/profiles", f"{path.rstrip('/')}/received_until"
+    parts = complete_parts(spark, progress)
+    known, fresh = None, messages
+    if parts:
+        known = spark.read.parquet(*[f"{table}/part={n}" for n in parts])
+        until = spark.read.parquet(f"{progress}/part={parts[-1]}").first()["until"]
+        # Messages may share their last moment, so that moment is read again.
+        fresh = messages.where(F.col("received_at") >= F.timestamp_micros(F.lit(until)))
+    latest = fresh.agg(F.max(F.unix_micros("received_at"))).first()[0]
+    if latest is None:
+        return known if known is not None else user_profiles(messages)
+    number = parts[-1] + 1 if parts else 0
+    found = user_profiles(fresh.where(F.col("received_at") <= F.timestamp_micros(F.lit(latest))))
+    new = found if known is None else found.subtract(known)
+    new.write.mode("overwrite").parquet(f"{table}/part={number}")
+    # A part counts once this is written; until then the next run replaces it.
+    spark.range(1).select(F.lit(latest).alias("until")).coalesce(1).write.mode("overwrite").parquet(f"{progress}/part={number}")
+    return spark.read.parquet(*[f"{table}/part={n}" for n in [*parts, number]])
+
+
+def cube_for_day(feed: DataFrame, messages: DataFrame, day: dt.date, profiles: DataFrame) -> DataFrame:
+    """Cube rows of one day, with the sender ``profiles`` of all days."""
+    return daily_cube_rows(between_dates(feed, day, day), between_dates(messages, day, day), profiles)
 
 
 def daily_cube_etl(
@@ -33,15 +60,18 @@ def daily_cube_etl(
     as_of,
     target: str,
     stored: DataFrame | None = None,
+    profiles: str | None = None,
 ) -> DataFrame:
     """Compute day D = as_of - 1 and replace its rows in the cube table at ``target``.
 
     A missing table is created first, seeded with ``stored`` (the cube as
-    kept so far) when given. Returns the day's rows as written.
+    kept so far) when given. ``profiles`` names the folder of the profile table, by
+    default one beside the cube table. Returns the day's rows as written.
     """
     day = as_date(as_of) - dt.timedelta(days=1)
     ensure_cube_table(spark, target, stored)
-    write_cube(cube_for_day(feed, messages, day), target, days=[day])
+    known = extend_profiles(spark, messages, profiles or f"{target.rstrip('/')}-profiles")
+    write_cube(cube_for_day(feed, messages, day, known), target, days=[day])
     return read_cube_table(spark, target).where(F.col("event_date") == F.lit(day))
 
 

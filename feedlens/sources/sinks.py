@@ -41,26 +41,27 @@ def read_cube_table(spark: SparkSession, path: str) -> DataFrame:
 def write_cube(rows: DataFrame, path: str, days: list[dt.date] | None = None, append: bool = False) -> None:
     """Replace whole days of the cube table with ``rows``; other days stay untouched.
 
-    With ``days`` given, each of those days is replaced even when ``rows``
-    has nothing for it (its partition is emptied). Without, every day
-    present in ``rows`` is replaced (dynamic partition overwrite). ``append``
-    adds the rows and replaces nothing.
+    Every day present in ``rows`` is replaced, and with ``days`` given each of those,
+    even when ``rows`` has nothing for it (it is emptied then). New rows are written
+    beside the old ones and swapped in once complete, so a write that fails leaves the
+    stored days as they were. ``append`` adds the rows and replaces nothing.
     """
     rows = _conform(rows, CUBE_SCHEMA)
     if append:
         rows.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(path)
         return
-    if days is None:
-        (
-            rows.hint("rebalance", "event_date").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_date")
-            .parquet(path)
-        )
-        return
-    for day in days:
-        part = f"{path.rstrip('/')}/event_date={day.isoformat()}"
-        rows.where(F.col("event_date") == F.lit(day)).drop("event_date").write.mode("overwrite").parquet(part)
+    if days is not None:
+        rows = materialize(rows.where(F.col("event_date").isin(days)), "cube-days")
+    (
+        rows.hint("rebalance", "event_date").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("event_date")
+        .parquet(path)
+    )
+    if days is not None:
+        filled = {row["event_date"] for row in rows.select("event_date").distinct().collect()}
+        for day in set(days) - filled:
+            rows.limit(0).drop("event_date").write.mode("overwrite").parquet(f"{path.rstrip('/')}/event_date={day.isoformat()}")
 
 
 def export_csv(df: DataFrame, path: str, order_by: str = "date", index_col: str = "idx") -> DataFrame:
