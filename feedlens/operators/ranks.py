@@ -14,13 +14,8 @@ from feedlens.functions.joins import join_small
 from feedlens.session import materialize
 
 
-def running_counts(distinct: DataFrame, by: list[str], constant_key: bool = False, ranges: int = 64) -> DataFrame:
-    """Add ``before``: how many values of the same key are smaller than ``v``.
-
-    ``distinct`` has one row per ``by`` key and value ``v``, seen ``k`` times.
-    ``constant_key`` tells that all rows share one key, so that its range
-    bounds are a single row.
-    """
+def value_ranges(distinct: DataFrame, by: list[str], constant_key: bool = False, ranges: int = 64) -> DataFrame:
+    """Add ``range``: which of up to ``ranges`` stretches of its key's values holds ``v``, from 0."""
     probs = [i / ranges for i in range(1, ranges)]
     bounds = distinct.groupBy(*by).agg(F.percentile_approx("v", probs, 10_000).alias("_bounds"))
     if constant_key:
@@ -29,9 +24,18 @@ def running_counts(distinct: DataFrame, by: list[str], constant_key: bool = Fals
         cut = join_small(distinct, materialize(bounds, "range-bounds"), by)
     below = F.size(F.filter("_bounds", lambda x: x < F.col("v")))
     # A single range has no bounds.
-    cut = cut.withColumn("range", F.when(F.col("_bounds").isNull(), 0).otherwise(below)).drop("_bounds")
+    return cut.withColumn("range", F.when(F.col("_bounds").isNull(), 0).otherwise(below)).drop("_bounds")
+
+
+def running_counts(distinct: DataFrame, by: list[str], constant_key: bool = False, ranges: int = 64) -> DataFrame:
+    """Add ``before``: how many values of the same key are smaller than ``v``.
+
+    ``distinct`` has one row per ``by`` key and value ``v``, seen ``k`` times.
+    ``constant_key`` tells that all rows share one key, so that its range
+    bounds are a single row.
+    """
     # Without this, a layout by key alone would satisfy the window, with one task per key.
-    cut = cut.repartition(*by, "range")
+    cut = value_ranges(distinct, by, constant_key, ranges).repartition(*by, "range")
 
     earlier = Window.partitionBy(*by, "range").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
     cut = cut.withColumn("_in_range", F.coalesce(F.sum("k").over(earlier), F.lit(0)))

@@ -13,14 +13,16 @@ Poisson bootstrap
 
 Repeated subsamples
     For every replicate and arm, ``size`` distinct units without
-    replacement, every subset equally likely. Each (unit, replicate) gets
-    an independent uniform key and the ``size`` smallest keys win. Keys are
-    only generated below a threshold ``q`` chosen so that about
-    ``size + slack`` candidates survive per replicate. A hash decides in which
-    replicate a unit is first a candidate; most units of a large arm never are
-    and stay out of Python. The others draw the rest of their replicates, so
-    no (unit x replicate) grid is ever materialized. The rare replicate with
-    fewer than ``size`` candidates is drawn again exactly from all units.
+    replacement, every subset equally likely. The units of an arm are
+    numbered once, each replicate draws ``size`` distinct numbers, and a join
+    turns them into units: nothing is drawn beyond what is kept, and nothing ranked.
+
+Tests on subsamples
+    A test needs only the mean and variance of the chosen values, and units
+    with equal values are interchangeable. So an arm is collapsed to its distinct
+    values with their counts, cut into ranges. A multivariate hypergeometric
+    draw says how many units each range gives to a replicate, and each range
+    adds up the values it gives, so no chosen unit is ever a row.
 
 Draws are seeded from the job seed and the row's own keys, never from task
 or partition ids, so the same seed gives the same rows on any cluster.
@@ -36,9 +38,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.functions.expressions import safe_ratio, uniform_hash
-from feedlens.functions.joins import BROADCAST_ROW_LIMIT, join_small
+from feedlens.functions.expressions import safe_ratio
+from feedlens.functions.joins import join_small
 from feedlens.operators.hypothesis_tests import welch_from_summaries
+from feedlens.operators.ranks import running_counts, value_ranges
 from feedlens.session import materialize
 
 def _bootstrap_partials(replicates: int, seed: int, key_cols: list[str]):
@@ -142,157 +145,106 @@ def summarize_difference(diffs: DataFrame, by: list[str] | None = None) -> DataF
     return diffs.groupBy(*by).agg(*agg) if by else diffs.agg(*agg)
 
 
-def _candidate_rows(replicates: int, seed: int, key_cols: list[str], flush_rows: int = 1 << 18):
-    """mapInPandas body: for each unit, the replicates it is a candidate in, from its first one on.
+# Replicates that are drawn at once, and distinct values that a task holds of an arm.
+REPLICATE_BLOCK = 500
+RANGE_VALUES = 4000
+
+
+def _blocks(replicates: int) -> "F.Column":
+    """One row for each block of replicates."""
+    return F.explode(F.sequence(F.lit(0), F.lit((replicates - 1) // REPLICATE_BLOCK))).alias("_block")
 
-    Output frames are flushed every ``flush_rows`` rows so a task's memory
-    stays bounded whatever the batch size.
-    """
-    mask = (1 << 63) - 1
+
+def _spread(work: DataFrame, *keys: str) -> DataFrame:
+    """A few rows that stand for much work, dealt over all cores whatever their size."""
+    return work.repartition(3 * work.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def _numbers(size: int, replicates: int, seed: int, group_col: str):
+    """mapInPandas body: ``size`` different unit numbers per arm and replicate."""
 
     def run(batches):
         for pdf in batches:
-            out_rep, out_key, out_idx, pending = [], [], [], 0
-            for i, (keys, user, q, first) in enumerate(
-                zip(pdf[key_cols].itertuples(index=False, name=None), pdf["user_id"], pdf["_q"], pdf["_first"])
-            ):
-                entropy = [int(p) & mask for p in (seed, *keys, int(user), 7)]
-                rng = np.random.default_rng(entropy)
-                later = replicates - int(first)
-                k = 1 + int(rng.binomial(later, float(q)))
-                reps = np.append(rng.choice(later, size=k - 1, replace=False) + 1, 0) + int(first)
-                out_rep.append(reps.astype(np.int32))
-                out_key.append(rng.random(k))
-                out_idx.append(np.full(k, i, np.int64))
-                pending += k
-                if pending >= flush_rows:
-                    yield _frame(pdf, out_idx, out_rep, out_key)
-                    out_rep, out_key, out_idx, pending = [], [], [], 0
-            if out_rep:
-                yield _frame(pdf, out_idx, out_rep, out_key)
-
-    def _frame(pdf, out_idx, out_rep, out_key):
-        idx = np.concatenate(out_idx)
-        frame = pdf.iloc[idx].drop(columns=["_q", "_first"]).reset_index(drop=True)
-        frame["replicate"] = np.concatenate(out_rep)
-        frame["_u"] = np.concatenate(out_key)
-        return frame
+            for arm, n, block in zip(pdf[group_col], pdf["_n"], pdf["_block"]):
+                first = int(block) * REPLICATE_BLOCK
+                reps = np.arange(first + 1, min(first + REPLICATE_BLOCK, replicates) + 1, dtype=np.int32)
+                random = np.random.default_rng([seed, int(arm) & (1 << 63) - 1, int(block), 7])
+                numbers = [random.choice(int(n), size, replace=False, shuffle=False) for _ in reps]
+                yield pd.DataFrame({group_col: arm, "replicate": np.repeat(reps, size), "_number": np.concatenate(numbers)})
 
     return run
 
 
-def _sampling_rate(size: int, n: "F.Column") -> "F.Column":
-    """Candidate rate giving about ``size`` + a few standard deviations per replicate."""
-    slack = 5.0 * math.sqrt(size) + 10.0
-    return F.least(F.lit(1.0), F.lit(size + slack) / n.cast("double"))
-
-
-def _draw(eligible: DataFrame, rates: DataFrame, size: int, replicates: int, seed: int, value: str, group_col: str):
-    """The ranked candidates (rank <= size) and the (replicate, arm) pairs that need a draw."""
-    spark = eligible.sparkSession
-    arms = rates.count()
-    # The draw expands a small unit table into about replicates * (size + slack)
-    # rows per arm: spread the units so the expansion runs on every core.
-    expected = replicates * (size + 5.0 * math.sqrt(size) + 10.0) * max(arms, 1)
-    parts = max(spark.sparkContext.defaultParallelism, math.ceil(expected / 1_000_000))
-    small = F.broadcast(rates) if arms <= BROADCAST_ROW_LIMIT else rates
-    # The first replicate that takes the unit: a geometric draw, beyond the last for most units.
-    u = uniform_hash(F.lit(seed), F.lit(13), F.col(group_col), F.col("user_id"))
-    first = F.when(F.col("_q") < 1, F.floor(F.log1p(-u) / F.log1p(-F.col("_q"))) + 1).otherwise(1)
-    with_q = eligible.join(small, group_col, "inner").withColumn("_first", first)
-    with_q = with_q.where(F.col("_first") <= replicates).repartition(parts, "user_id")
-    schema = T.StructType(
-        [eligible.schema[group_col], eligible.schema["user_id"], eligible.schema[value]]
-        + [T.StructField("replicate", T.IntegerType()), T.StructField("_u", T.DoubleType())]
-    )
-    candidates = with_q.select(group_col, "user_id", value, "_q", "_first").mapInPandas(
-        _candidate_rows(replicates, seed, [group_col]), schema
-    )
-    rank_w = Window.partitionBy("replicate", group_col).orderBy("_u", "user_id")
-    ranked = candidates.withColumn("_rank", F.row_number().over(rank_w)).where(F.col("_rank") <= size)
-    all_reps = spark.range(1, replicates + 1).select(F.col("id").cast("int").alias("replicate"), F.lit(1).alias("_one"))
-    needed = join_small(all_reps, rates.select(group_col, F.lit(1).alias("_one")), "_one").drop("_one")
-    return ranked.select("replicate", group_col, "user_id", value), needed
-
+def subsample_arms(eligible: DataFrame, sizes: DataFrame, size: int, replicates: int, seed: int, value: str = "ctr", group_col: str = "exp_group") -> DataFrame:
+    """``size`` distinct rows per replicate and arm.
 
-def _redraw(eligible: DataFrame, missing: DataFrame, size: int, seed: int, value: str, group_col: str) -> DataFrame:
-    """Exact draw from all eligible rows for the (replicate, arm) pairs in ``missing``.
-
-    The smallest keys are first found within 64 shares of an arm, so no task sorts a whole arm.
+    ``sizes`` lists the arms with their number of eligible rows ``_n``, at least ``size``.
     """
-    share_w = Window.partitionBy("replicate", group_col, "_share").orderBy("_u", "user_id")
-    rank_w = Window.partitionBy("replicate", group_col).orderBy("_u", "user_id")
-    redraw = join_small(eligible, missing, group_col, "inner").withColumn(
-        "_u", uniform_hash(F.lit(seed), F.lit(11), F.col(group_col), F.col("replicate"), F.col("user_id"))
-    )
-    smallest = (
-        redraw.withColumn("_share", F.pmod(F.xxhash64("user_id"), F.lit(64)))
-        .repartition("replicate", group_col, "_share")
-        .withColumn("_rank", F.row_number().over(share_w))
-        .where(F.col("_rank") <= size)
-    )
-    return (
-        smallest.withColumn("_rank", F.row_number().over(rank_w))
-        .where(F.col("_rank") <= size)
-        .select("replicate", group_col, "user_id", value)
-    )
+    # The smallest unit of an arm has number 0.
+    numbered = running_counts(eligible.select("*", F.col("user_id").alias("v"), F.lit(1).alias("k")), [group_col])
+    units = materialize(numbered.select(group_col, F.col("before").cast("long").alias("_number"), "user_id", value), "numbered-units")
+    kind = sizes.schema[group_col].dataType.simpleString()
+    blocks = _spread(sizes.select(group_col, "_n", _blocks(replicates)), group_col, "_block")
+    drawn = blocks.mapInPandas(_numbers(size, replicates, seed, group_col), f"{group_col} {kind}, replicate int, _number long")
+    return join_small(drawn, units, [group_col, "_number"]).select("replicate", group_col, "user_id", value)
 
 
-def _summaries(rows: DataFrame, value: str, group_col: str) -> DataFrame:
-    v = F.col(value).cast("double")
-    return rows.groupBy("replicate", group_col).agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.var_samp(v).alias("var")
-    )
-
+def _range_sums(size: int, replicates: int, seed: int, group_col: str):
+    """mapInPandas body: what one range of an arm's values adds to the sums of each replicate."""
 
-def subsample_arms(
-    eligible: DataFrame,
-    rates: DataFrame,
-    size: int,
-    replicates: int,
-    seed: int,
-    value: str = "ctr",
-    group_col: str = "exp_group",
-) -> DataFrame:
-    """``size`` distinct rows per replicate and arm, for the arms listed in ``rates``.
+    def run(batches):
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                arm = getattr(row, group_col)
+                first = int(row.block) * REPLICATE_BLOCK
+                reps = min(REPLICATE_BLOCK, replicates - first)
+                keys = [seed, int(arm) & (1 << 63) - 1, int(row.block)]
+                # All ranges of an arm draw the same shares, and each takes its own.
+                share = np.full(reps, size)
+                if len(row.totals) > 1:
+                    share = np.random.default_rng([*keys, 21]).multivariate_hypergeometric(row.totals, size, reps)[:, int(row.nth)]
+                random = np.random.default_rng([*keys, 22, int(row.nth)])
+                taken = np.zeros((reps, len(row.counts)))
+                for wanted in np.unique(share):
+                    same = share == wanted
+                    taken[same] = random.multivariate_hypergeometric(row.counts, wanted, int(same.sum()))
+                values = np.asarray(row.values)
+                yield pd.DataFrame({
+                    group_col: arm, "replicate": np.arange(first + 1, first + reps + 1, dtype=np.int32),
+                    "n": share, "one": taken @ values, "two": taken @ values**2,
+                })
 
-    ``rates`` has one row per arm to sample with its candidate rate ``_q``;
-    every listed arm must have at least ``size`` eligible rows.
-    """
-    ranked, needed = _draw(eligible, rates, size, replicates, seed, value, group_col)
-    # Materialize the draw once in the shared checkpoint folder: it feeds both
-    # the completeness check and the result, and must not be drawn twice.
-    chosen = materialize(ranked, "subsample")
-    filled = (
-        chosen.groupBy("replicate", group_col).agg(F.count(F.lit(1)).alias("_got"))
-        .where(F.col("_got") >= size)
-        .select("replicate", group_col)
-    )
-    missing = needed.join(filled, ["replicate", group_col], "left_anti")
-    complete = chosen.join(filled, ["replicate", group_col], "left_semi")
-    return complete.unionByName(_redraw(eligible, missing, size, seed, value, group_col))
+    return run
 
 
-def subsample_summaries(
-    eligible: DataFrame,
-    rates: DataFrame,
-    size: int,
-    replicates: int,
-    seed: int,
-    value: str = "ctr",
-    group_col: str = "exp_group",
-) -> DataFrame:
-    """Count, mean and variance of each (replicate, arm) subsample of ``subsample_arms``.
+def subsample_summaries(eligible: DataFrame, sizes: DataFrame, size: int, replicates: int, seed: int, value: str = "ctr", group_col: str = "exp_group") -> DataFrame:
+    """Count, mean and variance of a subsample of ``size`` distinct rows per replicate and arm.
 
-    The same draw, reduced before anything is stored: only one summary row
-    per replicate and arm is materialized, never the chosen rows.
+    ``sizes`` lists the arms as in ``subsample_arms``; an arm may have up to a billion rows.
     """
-    ranked, needed = _draw(eligible, rates, size, replicates, seed, value, group_col)
-    stats = materialize(_summaries(ranked, value, group_col), "subsample-summaries")
-    filled = stats.where(F.col("n") >= size)
-    missing = needed.join(filled.select("replicate", group_col), ["replicate", group_col], "left_anti")
-    redrawn = _summaries(_redraw(eligible, missing, size, seed, value, group_col), value, group_col)
-    return filled.unionByName(redrawn)
+    wanted = join_small(eligible, sizes.select(group_col), group_col, "left_semi")
+    distinct = materialize(wanted.groupBy(group_col, F.col(value).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("k")), "distinct-values")
+    arms = distinct.groupBy(group_col).agg(F.min("v").alias("least"), F.count(F.lit(1)).alias("values"))
+    most = arms.agg(F.max("values")).first()[0] or 1
+    # Sums of squares keep their digits when the values start at 0.
+    shifted = join_small(distinct, arms.select(group_col, "least"), group_col).withColumn("v", F.col("v") - F.col("least"))
+    ranges = value_ranges(shifted, [group_col], ranges=math.ceil(most / RANGE_VALUES)).groupBy(group_col, "range", "least").agg(
+        F.sort_array(F.collect_list(F.struct("v", "k"))).alias("pairs"), F.sum("k").alias("total")
+    )
+    arm = Window.partitionBy(group_col).orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranges = ranges.withColumn("totals", F.collect_list("total").over(arm)).withColumn(
+        "nth", F.row_number().over(Window.partitionBy(group_col).orderBy("range")) - 1
+    )
+    work = ranges.select(group_col, "nth", "totals", F.col("pairs.v").alias("values"), F.col("pairs.k").alias("counts"), _blocks(replicates))
+    work = _spread(work.withColumnRenamed("_block", "block"), group_col, "nth", "block")
+    kind = eligible.schema[group_col].dataType.simpleString()
+    sums = work.mapInPandas(_range_sums(size, replicates, seed, group_col), f"{group_col} {kind}, replicate int, n long, one double, two double")
+    whole = sums.groupBy("replicate", group_col).agg(*[F.sum(c).alias(c) for c in ("n", "one", "two")])
+    spread = (F.col("two") - F.col("one") * F.col("one") / F.col("n")) / (F.col("n") - 1)
+    return join_small(whole, arms, group_col).select(
+        "replicate", group_col, "n", (F.col("least") + F.col("one") / F.col("n")).alias("mean"),
+        F.when(F.col("n") > 1, F.greatest(spread, F.lit(0.0))).alias("var"),
+    )
 
 
 def _eligible(units: DataFrame, value: str, group_col: str) -> DataFrame:
@@ -301,8 +253,8 @@ def _eligible(units: DataFrame, value: str, group_col: str) -> DataFrame:
     )
 
 
-def _checked_rates(units: DataFrame, groups, size: int, value: str, group_col: str):
-    """(eligible rows of the arms, candidate rate per arm); fails on a short arm."""
+def _checked_sizes(units: DataFrame, groups, size: int, value: str, group_col: str):
+    """(eligible rows of the arms, their number ``_n`` per arm); fails on a short arm."""
     spark = units.sparkSession
     groups = [int(g) for g in groups]
     eligible = _eligible(units, value, group_col).where(F.col(group_col).isin(groups))
@@ -312,10 +264,8 @@ def _checked_rates(units: DataFrame, groups, size: int, value: str, group_col: s
     failure = F.raise_error(
         F.concat(F.lit("arm "), F.col(group_col).cast("string"), F.lit(f" has fewer than {size} eligible units"))
     )
-    rates = wanted.join(counts, group_col, "left").select(
-        group_col, F.when(n >= F.lit(size), _sampling_rate(size, n)).otherwise(failure).alias("_q")
-    )
-    return eligible, rates
+    sizes = wanted.join(counts, group_col, "left").select(group_col, F.when(n >= F.lit(size), n).otherwise(failure.cast("long")).alias("_n"))
+    return eligible, materialize(sizes, "arm-sizes")
 
 
 def repeated_subsample(
@@ -332,8 +282,8 @@ def repeated_subsample(
     Eligible units have a non-null ``value``. Fails when an arm has fewer
     than ``size`` eligible units.
     """
-    eligible, rates = _checked_rates(units, groups, size, value, group_col)
-    return subsample_arms(eligible, rates, size, replicates, seed, value, group_col)
+    eligible, sizes = _checked_sizes(units, groups, size, value, group_col)
+    return subsample_arms(eligible, sizes, size, replicates, seed, value, group_col)
 
 
 def aa_test_pvalues(
@@ -346,13 +296,13 @@ def aa_test_pvalues(
     value: str = "ctr",
     group_col: str = "exp_group",
 ) -> DataFrame:
-    """One Welch test per replicate on the subsamples of ``repeated_subsample``.
+    """One Welch test per replicate on subsamples as ``repeated_subsample`` draws them.
 
-    Same draws and values as ``aa_pvalues(repeated_subsample(...))``, but
-    only per-replicate summaries are ever stored.
+    The tests follow the same law as ``aa_pvalues(repeated_subsample(...))``, but
+    only counts of equal values are drawn, never units.
     """
-    eligible, rates = _checked_rates(units, [a, b], size, value, group_col)
-    stats = subsample_summaries(eligible, rates, size, replicates, seed, value, group_col)
+    eligible, sizes = _checked_sizes(units, [a, b], size, value, group_col)
+    stats = subsample_summaries(eligible, sizes, size, replicates, seed, value, group_col)
     sa = stats.where(F.col(group_col) == F.lit(a)).drop(group_col)
     sb = stats.where(F.col(group_col) == F.lit(b)).drop(group_col)
     return welch_from_summaries(sa, sb, ["replicate"]).select("replicate", "t", "df", "pvalue")
@@ -375,8 +325,8 @@ def aa_all_pairs(
     """
     eligible = _eligible(units, value, group_col)
     counts = eligible.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
-    rates = counts.where(F.col("_n") >= size).select(group_col, _sampling_rate(size, F.col("_n")).alias("_q"))
-    stats = subsample_summaries(eligible, rates, size, replicates, seed, value, group_col)
+    sizes = counts.where(F.col("_n") >= size)
+    stats = subsample_summaries(eligible, sizes, size, replicates, seed, value, group_col)
     arms = units.select(group_col).distinct().withColumn("_one", F.lit(1))
     pairs = (
         arms.select(F.col(group_col).alias("group_a"), "_one")

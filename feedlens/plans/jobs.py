@@ -22,7 +22,7 @@ from feedlens.operators import metrics as metric_ops
 from feedlens.operators.distributions import histogram, histogram_auto
 from feedlens.operators.hypothesis_tests import mann_whitney, welch_ttest
 from feedlens.operators.resampling import (
-    aa_test_pvalues,
+    aa_pvalues,
     bootstrap_difference,
     false_positive_rate,
     poisson_bootstrap,
@@ -459,15 +459,14 @@ def repeated_subsample_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aa_pvalues_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One Welch test per A/A replicate."""
+    """One Welch test per A/A replicate, on the users of ``repeated_subsample``."""
     a, b = AA_ARMS
-    return aa_test_pvalues(_aa_units(spark, data_dir), a, b, AA_SIZE, REPLICATES, SEED)
+    return aa_pvalues(repeated_subsample_job(spark, data_dir), a, b)
 
 
 def false_positive_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of A/A replicates that reject at 0.05."""
-    a, b = AA_ARMS
-    return false_positive_rate(aa_test_pvalues(_aa_units(spark, data_dir), a, b, AA_SIZE, REPLICATES, SEED), 0.05)
+    return false_positive_rate(aa_pvalues_job(spark, data_dir), 0.05)
 
 
 def aa_test_report(spark: SparkSession, data_dir: str) -> DataFrame:

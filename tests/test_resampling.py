@@ -117,13 +117,34 @@ def test_poisson_weights_have_unit_mean_and_variance(spark):
     assert abs(zero - math.exp(-1)) < 4 * math.sqrt(math.exp(-1) * (1 - math.exp(-1)) / draws.count())
 
 
-def test_summary_path_equals_row_path(spark):
-    from feedlens.operators.resampling import aa_test_pvalues
+def test_drawn_counts_follow_the_law_of_drawn_units(spark, monkeypatch):
+    from feedlens.operators import resampling
 
     units = make_units(spark, {2: 150, 3: 140}, seed=8)
-    rows = aa_pvalues(repeated_subsample(units, [2, 3], 50, 200, seed=4), 2, 3)
-    fast = aa_test_pvalues(units, 2, 3, 50, 200, seed=4)
-    a = {r["replicate"]: (r["t"], r["pvalue"]) for r in rows.collect()}
-    b = {r["replicate"]: (r["t"], r["pvalue"]) for r in fast.collect()}
-    assert a.keys() == b.keys() and len(a) == 200
-    assert all(a[k][0] == pytest.approx(b[k][0], rel=1e-12) for k in a)
+    size, reps = 50, 3000
+    plain = repeated_subsample(units, [2, 3], size, reps, seed=4).groupBy("replicate", "exp_group").agg(
+        F.count("ctr").alias("n"), F.avg("ctr").alias("mean"), F.var_samp("ctr").alias("var")
+    )
+    eligible = units.where("ctr IS NOT NULL")
+    sizes = eligible.groupBy("exp_group").agg(F.count("*").alias("_n"))
+    # Few values a range make the draw go over several ranges.
+    for values in (4000, 9):
+        monkeypatch.setattr(resampling, "RANGE_VALUES", values)
+        drawn = resampling.subsample_summaries(eligible, sizes, size, reps, seed=5)
+        assert drawn.count() == 2 * reps and drawn.where(F.col("n") != size).count() == 0
+        for arm in (2, 3):
+            a, b = (
+                t.where(F.col("exp_group") == arm).agg(F.avg("mean"), F.stddev("mean"), F.avg("var"), F.stddev("var")).first()
+                for t in (plain, drawn)
+            )
+            assert abs(a[0] - b[0]) < 5 * a[1] * math.sqrt(2 / reps)
+            assert abs(a[2] - b[2]) < 5 * a[3] * math.sqrt(2 / reps)
+            assert b[1] == pytest.approx(a[1], rel=0.1) and b[3] == pytest.approx(a[3], rel=0.1)
+
+
+def test_subsamples_of_nearly_whole_arms(spark):
+    units = make_units(spark, {2: 40, 3: 40}, seed=3)
+    n = {r[0]: r[1] for r in units.where("ctr IS NOT NULL").groupBy("exp_group").count().collect()}
+    size = min(n.values())
+    sub = repeated_subsample(units, [2, 3], size, 20, seed=3).groupBy("replicate", "exp_group").agg(F.count_distinct("user_id").alias("d"))
+    assert {r["d"] for r in sub.collect()} == {size} and sub.count() == 40
