@@ -20,18 +20,24 @@ from feedlens.session import materialize
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules; null and empty texts do not, repeated rows all stay."""
     return apply_quality_rules(docs)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages of earlier ones; a document goes when nothing of it is left."""
-    cut = delete_repeated_blocks(docs)
+    """Documents without passages of earlier ones; a document goes when nothing of it is left.
+
+    Null and empty texts stay as they are, and equal rows with one id count as one document.
+    """
+    # The operator adds columns, so those of the documents are out of its way in a struct.
+    others = F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    cut = delete_repeated_blocks(docs.select("doc_id", "text", others.alias("others")))
     left = cut.where((F.col("deleted_lines") == 0) | F.col("text").rlike(WORD))
-    if "n_chars" in docs.columns:
-        changed = F.when(F.col("deleted_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
-        left = left.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))
-    return left.select(*[f"`{c}`" for c in docs.columns])
+    columns = {c: F.col("text" if c == "text" else f"others.`{c}`") for c in docs.columns}
+    if "n_chars" in columns:
+        changed = F.when(F.col("deleted_lines") > 0, F.length("text")).otherwise(columns["n_chars"])
+        columns["n_chars"] = changed.cast(docs.schema["n_chars"].dataType)
+    return left.select(*[value.alias(c) for c, value in columns.items()])
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
@@ -44,7 +50,10 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row of each group of near-duplicates: the one with the smallest id."""
+    """One row of each group of near-duplicates: the one with the smallest id.
+
+    Null ids come last. Texts without a word, null ones included, are copies of each other.
+    """
     rows = keyed_rows(docs)
     groups = simhash_groups(rows.select("key", "row.text"), key="key")
     counted = groups.groupBy("key").agg(F.first("group").alias("group"), F.count("*").alias("times"))
@@ -57,7 +66,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them; a null source is a source."""
     rows = keyed_rows(docs)
     mixed = mix_sources(rows.select("key", "row.text", "row.source"), key="key")
     taken = mixed.where("copies > 0").select("key", "copies").distinct()
@@ -66,7 +75,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with the piece ids of their text."""
+    """Documents with the piece ids of their text as ``pieces`` and ``n_pieces``, which replace columns of these names."""
     return encode_documents(docs)
 
 
