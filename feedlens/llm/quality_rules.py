@@ -129,9 +129,12 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with one struct column ``measures`` holding the counts and ratios the rules use."""
-    content = F.coalesce(F.col(f"`{text}`"), F.lit(""))
+def text_measures(text: Column) -> Column:
+    """Struct of the counts and ratios of a text that the rules use.
+
+    Every part is worked out once, also where Spark moves the whole expression into a filter.
+    """
+    content = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(content, "\n"), lambda line: line.rlike(WORD))
     stops = [*STOP_WORDS, *[w.capitalize() for w in STOP_WORDS]]
     others = [w for word in OTHER_STOP_WORDS for w in (word, word.capitalize()) if w not in stops]
@@ -151,40 +154,41 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         )
 
-    counts = docs.withColumn(
-        "measures",
-        F.struct(
-            _let(split_words(content), word_counts).alias("words"),
-            _let(lines, line_counts).alias("lines"),
-            F.regexp_count(content, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
-            F.regexp_count(content, F.lit(OTHER_LETTER)).cast("long").alias("n_other_letters"),
-        ),
-    ).withColumn("measures", F.struct("measures.words.*", "measures.lines.*", "measures.n_symbols", "measures.n_other_letters"))
-    m = F.col("measures")
-
-    def share(part: str, whole: str) -> Column:
-        return F.coalesce(F.try_divide(m[part].cast("double"), m[whole]), F.lit(0.0))
-
-    return counts.withColumn(
-        "measures",
-        F.struct(
-            "measures.*",
-            share("word_chars", "n_words").alias("mean_word_length"),
-            share("n_symbols", "word_chars").alias("symbol_ratio"),
-            share("n_stop_words", "n_words").alias("stop_word_ratio"),
-            F.greatest(share("n_other_letters", "word_chars"), share("n_other_stop_words", "n_words")).alias("other_language_ratio"),
-            share("n_dup_lines", "n_lines").alias("dup_line_ratio"),
-            share("n_repeat_words", "n_words").alias("repeat_word_ratio"),
-        ),
+    counts = F.struct(
+        _let(split_words(content), word_counts).alias("words"),
+        _let(lines, line_counts).alias("lines"),
+        F.regexp_count(content, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
+        F.regexp_count(content, F.lit(OTHER_LETTER)).cast("long").alias("n_other_letters"),
     )
 
+    def with_ratios(c: Column) -> Column:
+        words, lines = c["words"], c["lines"]
+
+        def share(part: Column, whole: Column) -> Column:
+            return F.coalesce(F.try_divide(part.cast("double"), whole), F.lit(0.0))
+
+        foreign = F.greatest(share(c["n_other_letters"], words["word_chars"]), share(words["n_other_stop_words"], words["n_words"]))
+        return F.struct(
+            *[words[n].alias(n) for n in ("n_words", "word_chars", "n_repeat_words")],
+            lines["n_dup_lines"].alias("n_dup_lines"),
+            c["n_symbols"].alias("n_symbols"),
+            share(words["word_chars"], words["n_words"]).alias("mean_word_length"),
+            share(c["n_symbols"], words["word_chars"]).alias("symbol_ratio"),
+            share(words["n_stop_words"], words["n_words"]).alias("stop_word_ratio"),
+            foreign.alias("other_language_ratio"),
+            share(lines["n_dup_lines"], lines["n_lines"]).alias("dup_line_ratio"),
+            share(words["n_repeat_words"], words["n_words"]).alias("repeat_word_ratio"),
+        )
+
+    return _let(counts, with_ratios)
+
 
-def passes(rules: Sequence[Rule]) -> Column:
-    """The rules as one boolean expression over the ``measures`` column."""
+def passes(measures: Column, rules: Sequence[Rule]) -> Column:
+    """The rules as one boolean expression over the measures of a text."""
     verdict = F.lit(True)
     for rule in rules:
-        value = F.col("measures")[rule.measure]
-        spared = F.lit(False) if rule.unless is None else F.col("measures")[rule.unless] >= rule.reaches
+        value = measures[rule.measure]
+        spared = F.lit(False) if rule.unless is None else measures[rule.unless] >= rule.reaches
         if rule.low is not None:
             verdict = verdict & ((value >= rule.low) | spared)
         if rule.high is not None:
@@ -196,11 +200,9 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", rules: Sequence[Rul
     """Documents that pass every rule, with the columns they came with.
 
     Null and empty texts go, repeated rows stay repeated, and an empty table
-    gives an empty one. A column of ``docs`` named ``measures`` is kept as it is.
+    gives an empty one.
     """
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    judged = text_measures(docs.select(row, F.col(f"`{text}`").alias("text")))
-    return judged.where(passes(rules)).select("row.*")
+    return docs.where(_let(text_measures(F.col(f"`{text}`")), lambda m: passes(m, rules)))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,10 +210,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     ratios = ("mean_word_length", "symbol_ratio", "stop_word_ratio", "dup_line_ratio")
-    return text_measures(docs).select(
+    return docs.select("doc_id", text_measures(F.col("text")).alias("measures")).select(
         "doc_id",
         *[f"measures.{c}" for c in counts],
-        (~passes(BASE_RULES)).alias("base_failed"),
-        passes(RULES).alias("kept"),
+        (~passes(F.col("measures"), BASE_RULES)).alias("base_failed"),
+        passes(F.col("measures"), RULES).alias("kept"),
         *[f"measures.{c}" for c in ratios],
     )

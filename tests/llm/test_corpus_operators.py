@@ -229,7 +229,7 @@ def test_components_of_chains_and_stars(spark):
 def test_quality_measures_equal_plain_python(spark, odd_docs):
     texts = ["a b c a b c a b", "one two three four", "x\nx\n \ny", "a a a a a", "# b * c|d", " "]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    for row in quality_rules.text_measures(table).collect():
+    for row in table.withColumn("measures", quality_rules.text_measures(F.col("text"))).collect():
         own, m = row["text"].split(), row["measures"]
         windows = [tuple(own[n : n + 3]) for n in range(len(own) - 2)]
         covered = {n + k for n, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
