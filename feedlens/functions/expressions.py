@@ -102,6 +102,22 @@ def hash_bucket(c: str | Column, buckets: int, salt: str | int | Column | None =
     return F.pmod(digest, F.lit(buckets)).cast("int")
 
 
+def split_bits(c: str | Column, word: Column) -> Column:
+    """64 bits of an id, each of which puts it in half 0 or 1 of a split of its own.
+
+    Bit ``b`` of word ``w`` is the split under salt ``64 * w + b``. The bits are the first
+    16 hex digits of the MD5 of ``word:id``.
+    """
+    text = F.concat(word.cast("string"), F.lit(":"), col(c).cast("string"))
+    return F.conv(F.substring(F.md5(text), 1, 16), 16, -10).cast("long")
+
+
+def salted_half(c: str | Column, salt: int | Column) -> Column:
+    """The half, 0 or 1, that an id falls into under a whole-number ``salt``."""
+    salt = salt if isinstance(salt, Column) else F.lit(salt)
+    return F.getbit(split_bits(c, F.floor(salt / 64)), (salt % 64).cast("int")).cast("int")
+
+
 def uniform_hash(*parts: Column) -> Column:
     """A pseudo-random double in [0, 1) that depends only on ``parts``."""
     h = F.xxhash64(*parts)

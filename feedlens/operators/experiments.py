@@ -43,6 +43,13 @@ def plan_arms(plans: DataFrame) -> DataFrame:
     )
 
 
+def plan_days(plans: DataFrame) -> DataFrame:
+    """One row per plan, arm and day of the plan's window."""
+    return plan_arms(plans).select(
+        "exp_id", "role", "exp_group", F.explode(F.sequence("start_date", "end_date")).alias("day")
+    )
+
+
 def plan_activity(
     feed: DataFrame, plans: DataFrame, window_bounds: tuple[dt.date, dt.date] | None = None, by: list[str] | None = None
 ) -> DataFrame:
@@ -53,15 +60,12 @@ def plan_activity(
     ``window_bounds`` (the union of all windows) lets the feed scan skip other days.
     """
     by = list(by or [])
-    days = plan_arms(plans).select(
-        "exp_id", "role", "exp_group", F.explode(F.sequence("start_date", "end_date")).alias("day")
-    )
     rows = between_dates(feed, *window_bounds) if window_bounds is not None else feed
     daily = rows.groupBy("exp_group", utc_date("time").alias("day"), "user_id", *by).agg(
         count_action("like").alias("likes"), count_action("view").alias("views")
     )
     return (
-        join_small(daily, days, ["exp_group", "day"])
+        join_small(daily, plan_days(plans), ["exp_group", "day"])
         .groupBy("exp_id", "role", "exp_group", "user_id", *by)
         .agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"))
     )

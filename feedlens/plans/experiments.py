@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.functions.expressions import hash_bucket, safe_ratio
+from feedlens.functions.expressions import safe_ratio, split_bits
 from feedlens.functions.joins import join_small
 from feedlens.operators.distributions import histogram, histogram_auto
 from feedlens.operators.experiments import (
@@ -307,16 +307,20 @@ def experiment_segment_effects(feed: DataFrame, plans: DataFrame, dimensions=SEG
 def resplit_salt_check(feed: DataFrame, start, end, salts: int = 1000) -> DataFrame:
     """An A/A test of the split of all users into two halves under each salt from 1 to ``salts``.
 
-    The halves are those of ``hash_bucket(user_id, 2, salt)``, so an experiment
-    that splits by a salt chosen here gets the halves that were tested. Users are
-    summed per salt and half before anything is shuffled.
+    The halves are those of ``salted_half(user_id, salt)``, so an experiment that
+    splits by a salt chosen here gets the halves that were tested. One hash of a
+    user serves 64 salts, and users are summed per salt and half before anything
+    is shuffled.
     """
     units = feed_users(feed, start, end)
     parts = feed.sparkSession.sparkContext.defaultParallelism
-    tried = units.repartition(parts, "user_id").select(
-        "user_id", "ctr", F.explode(F.sequence(F.lit(1), F.lit(salts))).alias("salt")
+    words = units.repartition(parts, "user_id").select(
+        "user_id", "ctr", F.explode(F.sequence(F.lit(0), F.lit(salts // 64))).alias("word")
     )
-    halves = tried.groupBy("salt", hash_bucket("user_id", 2, F.col("salt")).alias("half")).agg(
+    hashed = words.select("ctr", "word", split_bits("user_id", F.col("word")).alias("bits"))
+    of_word = F.sequence(F.greatest(F.col("word") * 64, F.lit(1)), F.least(F.col("word") * 64 + 63, F.lit(salts)))
+    tried = hashed.select("ctr", "bits", F.explode(of_word).alias("salt"))
+    halves = tried.groupBy("salt", F.getbit("bits", F.col("salt") % 64).alias("half")).agg(
         F.count(F.lit(1)).alias("users"), F.count("ctr").alias("n"), F.avg("ctr").alias("mean"), F.var_samp("ctr").alias("var")
     )
     halves = materialize(halves, "salt-halves")

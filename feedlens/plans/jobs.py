@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import cube as cube_ops
 from feedlens.operators import experiments as exp_ops
 from feedlens.operators import metrics as metric_ops
+from feedlens.operators import retention, user_bitmaps
 from feedlens.operators.distributions import histogram, histogram_auto
 from feedlens.operators.hypothesis_tests import mann_whitney, welch_ttest
 from feedlens.operators.resampling import (
@@ -29,7 +30,7 @@ from feedlens.operators.resampling import (
     repeated_subsample,
     summarize_difference,
 )
-from feedlens.plans import alerts, cube_etl, experiments, reports
+from feedlens.plans import alerts, cube_etl, experiments, reports, unit_effects
 from feedlens.session import materialize, workspace
 from feedlens.sources import ingest, sinks
 from feedlens.sources.tables import (
@@ -264,6 +265,16 @@ def daily_metrics_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_ops.daily_feed_metrics(read_feed(spark, data_dir), by=["exp_group"])
 
 
+def metric_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key metrics per quarter of an hour, hour and day, from one pass over each log."""
+    return user_bitmaps.metric_rollups(*_logs(spark, data_dir))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's new feed users active on every later day, per source."""
+    return retention.retention_cohorts(read_feed(spark, data_dir))
+
+
 def feed_daily_report(spark: SparkSession, data_dir: str, as_of=AS_OF, folder: str | None = None) -> DataFrame:
     """Yesterday's feed metrics; records the report message and its chart series."""
     feed, messages = _logs(spark, data_dir)
@@ -416,6 +427,16 @@ def experiment_segment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.experiment_segment_effects(read_feed(spark, data_dir), read_plans(spark, data_dir))
 
 
+def experiment_cuped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every planned experiment tested on CTR adjusted for the users' earlier CTR."""
+    return unit_effects.experiment_cuped(read_feed(spark, data_dir), read_plans(spark, data_dir))
+
+
+def experiment_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every planned experiment changed in views, likes, messages and active days."""
+    return unit_effects.experiment_guardrails(*_logs(spark, data_dir), read_plans(spark, data_dir))
+
+
 def resplit_salt_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """A/A tests of 1,000 new splits of last week's users."""
     return experiments.resplit_salt_check(read_feed(spark, data_dir), *RESPLIT_WINDOW, SALTS)

@@ -703,7 +703,7 @@ FROM feed_actions
 WHERE time >= TIMESTAMPTZ '2026-03-22 00:00:00+00' AND time < TIMESTAMPTZ '2026-03-29 00:00:00+00' GROUP BY user_id"""
 _RESPLIT_HALVES = f"""
 SELECT s.salt::INTEGER AS salt, u.v,
-       CAST('0x' || substr(md5(s.salt || ':' || u.user_id), 1, 13) AS BIGINT) % 2 AS arm
+       (CAST('0x' || substr(md5((s.salt // 64) || ':' || u.user_id), 1, 16) AS UBIGINT) >> (s.salt % 64)::UBIGINT) % 2 AS arm
 FROM ({_RESPLIT_UNITS}) u, range(1, 1001) s(salt)"""
 
 RESPLIT_SALT_CHECK = f"""
@@ -712,6 +712,92 @@ FROM (SELECT salt, count_if(arm = 0)::BIGINT AS users_a, count_if(arm = 1)::BIGI
 JOIN ({_welch_by(_RESPLIT_HALVES, 'salt', '0', '1')}) w USING (salt)
 """
 
+EXPERIMENT_CUPED = f"""
+WITH units AS (SELECT exp_id, role AS arm, user_id, ctr AS y FROM ({PLAN_UNITS}) u WHERE ctr IS NOT NULL),
+before AS (
+    SELECT p.exp_id, f.user_id, count_if(f.action = 'like')::DOUBLE / nullif(count_if(f.action = 'view'), 0) AS x
+    FROM experiment_plans p JOIN feed_actions f
+      ON {_date('f.time')} >= p.start_date - 7 AND {_date('f.time')} < p.start_date
+    GROUP BY 1, 2
+),
+filled AS (
+    SELECT u.*, b.x IS NOT NULL AS found, coalesce(b.x, avg(b.x) OVER (PARTITION BY u.exp_id)) AS x
+    FROM units u LEFT JOIN before b ON b.exp_id = u.exp_id AND b.user_id = u.user_id
+),
+slope AS (
+    SELECT exp_id, count_if(found)::BIGINT AS matched, avg(x) AS mx, var_samp(y) AS vy,
+           CASE WHEN max(x) > min(x) THEN covar_samp(x, y) / var_samp(x) ELSE 0 END AS theta
+    FROM filled GROUP BY 1
+),
+adjusted AS (
+    SELECT f.exp_id, f.arm, CASE WHEN s.mx IS NULL THEN f.y ELSE f.y - s.theta * (f.x - s.mx) END AS v
+    FROM filled f JOIN slope s USING (exp_id)
+),
+means AS (
+    SELECT exp_id, avg(v) FILTER (arm = 'control') AS control_mean, avg(v) FILTER (arm = 'treatment') AS treatment_mean,
+           var_samp(v) AS va
+    FROM adjusted GROUP BY 1
+)
+SELECT p.exp_id, coalesce(w.n_a, 0)::BIGINT AS n_control, coalesce(w.n_b, 0)::BIGINT AS n_treatment,
+       coalesce(s.matched, 0)::BIGINT AS matched, s.theta, m.control_mean, m.treatment_mean, w.t, w.pvalue,
+       m.va / nullif(s.vy, 0) AS variance_ratio
+FROM experiment_plans p LEFT JOIN slope s USING (exp_id) LEFT JOIN means m USING (exp_id)
+LEFT JOIN ({_welch_by('SELECT * FROM adjusted', 'exp_id', "'control'", "'treatment'")}) w USING (exp_id)
+"""
+
+_GUARDRAILS = ["views", "likes", "messages_sent", "active_days"]
+
+EXPERIMENT_GUARDRAILS = f"""
+WITH arms AS (
+    SELECT exp_id, 'control' AS arm, control_group AS exp_group, start_date, end_date FROM experiment_plans
+    UNION ALL
+    SELECT exp_id, 'treatment', treatment_group, start_date, end_date FROM experiment_plans
+),
+logged AS (
+    SELECT exp_group, user_id, {_date('time')} AS day, (action = 'view')::INT AS seen, (action = 'like')::INT AS liked, 0 AS sent
+    FROM feed_actions
+    UNION ALL
+    SELECT exp_group, user_id, {_date('time')}, 0, 0, (receiver_id IS NOT NULL)::INT FROM message_actions
+),
+units AS (
+    SELECT a.exp_id, a.arm, l.user_id, sum(seen) AS views, sum(liked) AS likes, sum(sent) AS messages_sent,
+           count(DISTINCT day) AS active_days
+    FROM arms a JOIN logged l ON l.exp_group = a.exp_group AND l.day BETWEEN a.start_date AND a.end_date GROUP BY 1, 2, 3
+),
+values_of AS ({" UNION ALL ".join(f"SELECT exp_id, arm, '{m}' AS metric, {m}::DOUBLE AS v FROM units" for m in _GUARDRAILS)}),
+means AS (
+    SELECT exp_id, metric, avg(v) FILTER (arm = 'control') AS control_mean, avg(v) FILTER (arm = 'treatment') AS treatment_mean
+    FROM values_of GROUP BY 1, 2
+)
+SELECT p.exp_id, k.metric, coalesce(w.n_a, 0)::BIGINT AS n_control, coalesce(w.n_b, 0)::BIGINT AS n_treatment,
+       m.control_mean, m.treatment_mean, m.treatment_mean / nullif(m.control_mean, 0) - 1 AS lift, w.t, w.pvalue
+FROM experiment_plans p CROSS JOIN (SELECT unnest({_GUARDRAILS}) AS metric) k
+LEFT JOIN means m ON m.exp_id = p.exp_id AND m.metric = k.metric
+LEFT JOIN ({_welch_by('SELECT * FROM values_of', 'exp_id, metric', "'control'", "'treatment'")}) w
+       ON w.exp_id = p.exp_id AND w.metric = k.metric
+"""
+
+RETENTION_COHORTS = f"""
+WITH active AS (SELECT DISTINCT source, user_id, {_date('time')} AS day FROM feed_actions),
+members AS (SELECT source, user_id, min(day) AS cohort_date FROM active GROUP BY 1, 2),
+cohorts AS (SELECT source, cohort_date, count(*) AS cohort_users FROM members GROUP BY 1, 2),
+days AS (
+    SELECT c.*, unnest(range(0, ((SELECT max(day) FROM active) - cohort_date) + 1)) AS day_number FROM cohorts c
+),
+seen AS (SELECT source, cohort_date, day - cohort_date AS day_number, count(*) AS n FROM active JOIN members USING (source, user_id) GROUP BY 1, 2, 3)
+SELECT cohort_date, source, day_number::INTEGER AS day_number, cohort_users, coalesce(n, 0)::BIGINT AS active_users,
+       coalesce(n, 0) / cohort_users::DOUBLE AS retention
+FROM days LEFT JOIN seen USING (source, cohort_date, day_number)
+"""
+
+METRIC_ROLLUPS = "\nUNION ALL\n".join(f"""
+SELECT {seconds} AS every_seconds, ts, users_feed, likes, views, likes::DOUBLE / nullif(views, 0) AS ctr,
+       users_msg, messages_sent, messages
+FROM ({_feed_buckets(seconds)}) f
+FULL JOIN (SELECT * FROM ({_message_buckets(seconds)}) b
+           JOIN (SELECT {_bucket(seconds)} AS ts, count(*) AS messages FROM message_actions GROUP BY 1) r USING (ts)) m USING (ts)"""
+    for seconds in (900, 3600, 86400))
+
 CUBE_MISSING_DAYS = f"""
 SELECT * FROM ({DIMENSION_SLICES}) s
 WHERE event_date < DATE '2026-03-29' AND event_date NOT IN (SELECT event_date FROM activity_cube)
@@ -799,6 +885,10 @@ FROM ({_judged(_long(_STREAM_WIDE, 'ts', _ALERT_METRICS))}) j WHERE is_alert
 def statements() -> dict[str, str]:
     """Reference statement per job name."""
     return {
+        "experiment_cuped": EXPERIMENT_CUPED,
+        "experiment_guardrails": EXPERIMENT_GUARDRAILS,
+        "retention_cohorts": RETENTION_COHORTS,
+        "metric_rollups": METRIC_ROLLUPS,
         "interval_feed_metrics": INTERVAL_FEED_METRICS,
         "interval_message_metrics": INTERVAL_MESSAGE_METRICS,
         "interval_metrics": INTERVAL_METRICS,
