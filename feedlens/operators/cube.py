@@ -54,8 +54,12 @@ def receiver_stats(messages: DataFrame) -> DataFrame:
 
 def user_message_activity(messages: DataFrame) -> DataFrame:
     """Sent and received counters per day and user, keeping one-sided users."""
-    sent = sender_stats(messages)
-    received = receiver_stats(messages).withColumnRenamed("event_date", "r_date")
+    return join_message_stats(sender_stats(messages), receiver_stats(messages))
+
+
+def join_message_stats(sent: DataFrame, received: DataFrame) -> DataFrame:
+    """Sender and receiver statistics side by side per day and user, keeping one-sided users."""
+    received = received.withColumnRenamed("event_date", "r_date")
     joined = sent.join(
         received,
         (sent["event_date"] == received["r_date"]) & (sent["user_id"] == received["receiver_id"]),
