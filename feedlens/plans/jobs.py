@@ -30,6 +30,7 @@ from feedlens.operators.resampling import (
     repeated_subsample,
     summarize_difference,
 )
+from feedlens.plans import alert_drivers as drivers
 from feedlens.plans import alerts, cube_etl, experiments, reports, unit_effects
 from feedlens.session import materialize, workspace
 from feedlens.sources import ingest, sinks
@@ -121,6 +122,11 @@ def iqr_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.iqr_band(*_logs(spark, data_dir))
 
 
+def alert_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past alert broken down by the segments that moved the metric."""
+    return drivers.alert_drivers(*_logs(spark, data_dir))
+
+
 def metric_alerts(spark: SparkSession, data_dir: str, now=NOW, folder: str | None = None) -> DataFrame:
     """The live check at ``now``: metrics anomalous in the last closed bucket.
 

@@ -143,6 +143,43 @@ SELECT ts, metric, value, up_band, low_band, is_alert
 FROM ({_judged(_long(_interval_wide(3600), 'ts', _ALERT_METRICS))}) j
 """
 
+_SEGMENTS = ["os", "gender", "age", "country", "city", "source"]
+
+
+def _segmented(log: str, metrics: dict[str, str]) -> str:
+    """Metrics per bucket, dimension and segment of ``log``."""
+    return "\nUNION ALL\n".join(
+        f"SELECT {_bucket(900)} AS ts, '{d}' AS dimension, {d}::VARCHAR AS segment, '{m}' AS metric, ({v})::DOUBLE AS value FROM {log} GROUP BY ALL"
+        for d in _SEGMENTS for m, v in metrics.items()
+    )
+
+
+_FEED_VALUES = {
+    "users_feed": "count(DISTINCT user_id)", "likes": "count_if(action = 'like')", "views": "count_if(action = 'view')",
+    "ctr": "count_if(action = 'like')::DOUBLE / nullif(count_if(action = 'view'), 0)",
+}
+_MESSAGE_VALUES = {"users_msg": "count(DISTINCT user_id)", "messages_sent": "count(receiver_id)"}
+
+ALERT_DRIVERS = f"""
+WITH judged AS ({_judged(_long(_interval_wide(900), 'ts', _ALERT_METRICS))}),
+alerts AS (
+    SELECT * FROM (SELECT ts, metric, is_alert, lag(ts) OVER (PARTITION BY metric ORDER BY ts) AS before, value - previous AS change FROM judged) j
+    WHERE is_alert
+),
+vals AS ({_segmented('feed_actions', _FEED_VALUES)} UNION ALL {_segmented('message_actions', _MESSAGE_VALUES)}),
+sides AS (
+    SELECT a.ts, a.metric, a.change, v.dimension, v.segment, max(v.value) FILTER (v.ts = a.ts) AS value, max(v.value) FILTER (v.ts = a.before) AS previous
+    FROM alerts a JOIN vals v ON v.metric = a.metric AND v.ts IN (a.ts, a.before) GROUP BY ALL
+),
+filled AS (
+    SELECT * REPLACE (CASE WHEN metric = 'ctr' THEN value ELSE coalesce(value, 0) END AS value,
+                      CASE WHEN metric = 'ctr' THEN previous ELSE coalesce(previous, 0) END AS previous) FROM sides
+)
+SELECT ts, metric, dimension, segment, value, previous, 1 - value / nullif(previous, 0) AS diff,
+       CASE WHEN metric <> 'ctr' THEN (value - previous) / nullif(change, 0) END AS contribution
+FROM filled
+"""
+
 SEGMENT_METRIC_ALERTS = f"""
 SELECT os, ts, metric, value, up_band, low_band, is_alert
 FROM ({_judged(_long(_interval_wide(900, by='os'), 'os, ts', _ALERT_METRICS), 'os, metric')}) j
@@ -885,6 +922,7 @@ FROM ({_judged(_long(_STREAM_WIDE, 'ts', _ALERT_METRICS))}) j WHERE is_alert
 def statements() -> dict[str, str]:
     """Reference statement per job name."""
     return {
+        "alert_drivers": ALERT_DRIVERS,
         "experiment_cuped": EXPERIMENT_CUPED,
         "experiment_guardrails": EXPERIMENT_GUARDRAILS,
         "retention_cohorts": RETENTION_COHORTS,
