@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.stats import normal_two_sided, student_t_two_sided, welch_columns
-from feedlens.operators.ranks import running_counts
+from feedlens.operators.ranks import counts_across_ranges, running_counts
 
 
 def _arm(group_col: str, arm) -> Column:
@@ -91,21 +91,35 @@ def mann_whitney(
         F.count_if(~F.col("_is_a")).cast("double").alias("cb"),
     ).withColumn("k", F.col("ca") + F.col("cb"))
 
-    ranked = running_counts(distinct, by, constant_key=not keys, ranges=ranges).withColumn(
-        "midrank", F.col("before") + (F.col("k") + F.lit(1.0)) / F.lit(2.0)
-    )
-    stats = ranked.groupBy(*by).agg(
-        F.sum("ca").alias("n_a"),
-        F.sum("cb").alias("n_b"),
-        F.sum(F.col("ca") * F.col("midrank")).alias("r_a"),
-        F.sum(F.col("k") * F.col("k") * F.col("k") - F.col("k")).alias("ties"),
-    )
+    stats = _rank_sums(running_counts(distinct, by, constant_key=not keys, ranges=ranges), by)
     if not keys:
         one = df.sparkSession.range(1).select(F.lit(0).alias("_all"))
         stats = one.join(stats, "_all", "left")
     return _mann_whitney_finish(stats, keys)
 
 
+def _rank_sums(counted: DataFrame, by: list[str]) -> DataFrame:
+    """Sizes, rank sum of the first sample and tie term per key, from values with running counts."""
+    midrank = F.col("before") + (F.col("k") + F.lit(1.0)) / F.lit(2.0)
+    return counted.groupBy(*by).agg(
+        F.sum("ca").alias("n_a"),
+        F.sum("cb").alias("n_b"),
+        F.sum(F.col("ca") * midrank).alias("r_a"),
+        F.sum(F.col("k") * F.col("k") * F.col("k") - F.col("k")).alias("ties"),
+    )
+
+
+def mann_whitney_from_counts(cut: DataFrame, by: list[str]) -> DataFrame:
+    """``mann_whitney`` per key from counted values.
+
+    ``cut`` has one row per key and value ``v``: how often each sample holds it
+    (``ca`` and ``cb``), and its ``range`` as in ``ranks.counts_across_ranges``.
+    """
+    counts = cut.withColumn("ca", F.col("ca").cast("double")).withColumn("cb", F.col("cb").cast("double"))
+    counted = counts_across_ranges(counts.withColumn("k", F.col("ca") + F.col("cb")), by)
+    return _mann_whitney_finish(_rank_sums(counted, by), by)
+
+
 def _mann_whitney_finish(stats: DataFrame, by: list[str]) -> DataFrame:
     na = F.coalesce(F.col("n_a"), F.lit(0.0))
     nb = F.coalesce(F.col("n_b"), F.lit(0.0))

@@ -34,9 +34,13 @@ def running_counts(distinct: DataFrame, by: list[str], constant_key: bool = Fals
     ``constant_key`` tells that all rows share one key, so that its range
     bounds are a single row.
     """
-    # Without this, a layout by key alone would satisfy the window, with one task per key.
-    cut = value_ranges(distinct, by, constant_key, ranges).repartition(*by, "range")
+    return counts_across_ranges(value_ranges(distinct, by, constant_key, ranges), by)
+
 
+def counts_across_ranges(cut: DataFrame, by: list[str]) -> DataFrame:
+    """``running_counts`` of values whose ``range`` is known: larger ranges hold larger values."""
+    # Without this, a layout by key alone would satisfy the window, with one task per key.
+    cut = cut.repartition(*by, "range")
     earlier = Window.partitionBy(*by, "range").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
     cut = cut.withColumn("_in_range", F.coalesce(F.sum("k").over(earlier), F.lit(0)))
     totals = cut.groupBy(*by, "range").agg(F.sum("k").alias("_total"))

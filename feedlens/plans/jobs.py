@@ -31,7 +31,7 @@ from feedlens.operators.resampling import (
     summarize_difference,
 )
 from feedlens.plans import alert_drivers as drivers
-from feedlens.plans import alerts, cube_etl, experiments, reports, unit_effects
+from feedlens.plans import alerts, cube_etl, experiments, method_power, reports, unit_effects
 from feedlens.session import materialize, workspace
 from feedlens.sources import ingest, sinks
 from feedlens.sources.tables import (
@@ -57,6 +57,8 @@ SALTS = 1000
 AA_SIZE = 500
 REPLICATES = 10_000
 BUCKETS = 50
+LIFTS = (0, 2, 5)
+POWER_REPLICATES = 1_000
 SEED = 20260301
 RECIPIENT = "chat:analytics-team"
 
@@ -448,6 +450,11 @@ def resplit_salt_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.resplit_salt_check(read_feed(spark, data_dir), *RESPLIT_WINDOW, SALTS)
 
 
+def test_method_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each A/B method finds a lift of 0, 2 and 5 percent among last week's users."""
+    return method_power.test_method_power(read_feed(spark, data_dir), *RESPLIT_WINDOW, LIFTS, POWER_REPLICATES, BUCKETS, SEED)
+
+
 def ab_chart_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the A/B arms: smoothed, bootstrap and bucket CTR, and the bootstrap difference."""
     a, b = AB_ARMS
