@@ -3,16 +3,19 @@
 Every notice is a template of words with one mandatory key phrase. One scan keeps,
 per document, only the places of words that occur in some template. Their
 document frequencies over the whole corpus give each word its inverse document
-frequency, and the rarest words of a template are its postings: a document is a
-candidate where their places agree on one start of the template. A candidate
-counts when its key phrase stands there word for word.
+frequency. The two rarest words of every key phrase are its postings: each place
+of the rarer one is looked up, and the other must stand at its distance. Only
+there is the key phrase compared word for word, and the notice around it weighed.
 
+The index of postings is one constant, so neither the plan nor the work on a
+document without rare words grows with the number and length of the notices.
 All of it is built-in Spark functions. Nothing is shuffled but the word counts,
 of which there are at most as many as template words.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -54,14 +57,24 @@ NOTICES = (
     Notice("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
            "redistribution and use in source and binary forms"),
+    Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+           "granted provided that the above copyright notice and this permission notice appear in all copies",
+           "distribute this software for any purpose with or without fee is hereby granted"),
+    Notice("unlicense", "this is free and unencumbered software released into the public domain anyone is free to copy modify "
+           "publish use compile sell or distribute this software either in source code form or as a compiled binary for any "
+           "purpose commercial or non commercial and by any means",
+           "free and unencumbered software released into the public domain"),
 )
 
 # Notices whose labels the short digest of a scan reports on their own.
 BASE_LABELS = ("mit", "apache-2", "cc-by-nc")
 BASE_KEYS = ("under the mit license", "apache license version 2", "cc by nc")
 
-# How many of a template's rarest words must agree on its start.
-RARE_WORDS = 2
+# Postings: where a rare word stands in which key phrase, and which other rare word stands how many words after it.
+INDEX = """
+    postings map<string, array<struct<notice: int, offset: int, other: string, gap: int>>>,
+    notices array<struct<label: string, key: string, phrase: array<string>, before: int, words: array<string>, weights: array<double>>>
+"""
 
 
 def _vocabulary(notices: Sequence[Notice]) -> list[str]:
@@ -105,44 +118,66 @@ def word_rarity(found: DataFrame) -> dict[str, float]:
     return {word: math.log((1 + total) / (1 + n)) for word, n in counts.items()}
 
 
-def _starts(word: str, offset: int) -> Column:
-    """Where the template would start, judging by each place of one of its words."""
-    return F.transform(F.filter("hits", lambda h: h["word"] == word), lambda h: h["at"] - offset)
-
-
-def _phrase_starts(words: Sequence[str], rarity: Mapping[str, float]) -> Column:
-    """Starts on which all words of a phrase agree, rarest words first."""
-    order = sorted(range(len(words)), key=lambda i: (-rarity.get(words[i], math.inf), i))
-    starts = _starts(words[order[0]], order[0])
-    for i in order[1:]:
-        starts = F.array_intersect(starts, _starts(words[i], i))
-    return starts
-
-
-def _notice_match(notice: Notice, rarity: Mapping[str, float]) -> Column:
-    """Struct of the key phrase's places and the share of the template found around the best of them."""
-    words, key = notice.text.split(), notice.key.split()
-    at = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
-    weight = [1 + rarity.get(w, 0.0) for w in words]
-    rare = sorted(range(at, at + len(key)), key=lambda i: (-rarity.get(words[i], math.inf), i))[:RARE_WORDS]
-    candidates = _starts(words[rare[0]], rare[0])
-    for i in rare[1:]:
-        candidates = F.array_intersect(candidates, _starts(words[i], i))
-    verified = F.array_intersect(candidates, F.transform(_phrase_starts(key, rarity), lambda s: s - at))
-    held = F.exists("hits", lambda h: h["word"] == words[rare[0]])
-
-    def share(start: Column) -> Column:
-        near = F.filter("hits", lambda h: (h["at"] >= start) & (h["at"] < start + len(words)))
-        expected = F.array(*[F.lit(w) for w in words])
-        found = F.filter(near, lambda h: h["word"] == F.get(expected, (h["at"] - start).cast("int")))
-        weights = F.array(*[F.lit(x / sum(weight)) for x in weight])
-        return F.aggregate(found, F.lit(0.0), lambda total, h: total + F.get(weights, (h["at"] - start).cast("int")))
-
-    match = F.struct(
-        F.transform(verified, lambda s: s + at).alias("places"),
-        F.least(F.coalesce(F.array_max(F.transform(verified, share)), F.lit(0.0)), F.lit(1.0)).alias("share"),
-    )
-    return F.when(held, match)
+def notice_index(notices: Sequence[Notice], rarity: Mapping[str, float]) -> dict:
+    """Postings of every key phrase's rarest words, and the notices they lead to (see ``INDEX``).
+
+    Words that no document holds count as the rarest.
+    """
+    postings: dict[str, list] = {}
+    entries = []
+    for number, notice in enumerate(notices):
+        words, phrase = notice.text.split(), notice.key.split()
+        before = next(i for i in range(len(words)) if words[i : i + len(phrase)] == phrase)
+        rare = sorted(range(len(phrase)), key=lambda i: (-rarity.get(phrase[i], math.inf), i))
+        first, other = rare[0], rare[min(1, len(rare) - 1)]
+        postings.setdefault(phrase[first], []).append(
+            {"notice": number, "offset": first, "other": phrase[other], "gap": other - first}
+        )
+        weights = [1 + rarity.get(word, 0.0) for word in words]
+        entries.append({
+            "label": notice.label, "key": notice.key, "phrase": phrase, "before": before,
+            "words": words, "weights": [weight / sum(weights) for weight in weights],
+        })
+    return {"postings": postings, "notices": entries}
+
+
+def _matches(index: Column, posted: Sequence[str]) -> Column:
+    """Array of ``notice``, ``place`` of its key phrase and ``share`` of the notice around it.
+
+    Every word of a notice is a hit, so a key phrase is a run of neighbouring hits.
+    """
+    hits = F.col("hits")
+
+    def looked_up(hit: Column, i: Column) -> Column:
+        def agreed(posting: Column) -> Column:
+            other = F.get(hits, i + posting["gap"])
+            stands = (other["word"] == posting["other"]) & (other["at"] == hit["at"] + posting["gap"]) & (i >= posting["offset"])
+            place = hit["at"] - posting["offset"]
+            return F.when(stands, F.struct(posting["notice"].alias("notice"), (i - posting["offset"]).alias("first"), place.alias("place")))
+
+        return F.when(hit["word"].isin(list(posted)), F.transform(F.try_element_at(index["postings"], hit["word"]), agreed))
+
+    def verified(found: Column) -> Column:
+        phrase = F.get(index["notices"], found["notice"])["phrase"]
+        run = F.slice(hits, found["first"] + 1, F.size(phrase))
+        return (F.transform(run, lambda h: h["word"]) == phrase) & (
+            F.element_at(run, -1)["at"] == found["place"] + F.size(phrase) - 1
+        )
+
+    def weighed(found: Column) -> Column:
+        notice = F.get(index["notices"], found["notice"])
+        start = found["place"] - notice["before"]
+        near = F.slice(hits, F.greatest(found["first"] - notice["before"], F.lit(0)) + 1, F.size(notice["words"]))
+
+        def add(total: Column, hit: Column) -> Column:
+            at = (hit["at"] - start).cast("int")
+            return total + F.when(F.get(notice["words"], at) == hit["word"], F.get(notice["weights"], at)).otherwise(0.0)
+
+        share = F.least(F.aggregate(near, F.lit(0.0), add), F.lit(1.0))
+        return F.struct(found["notice"].alias("notice"), found["place"].alias("place"), share.alias("share"))
+
+    candidates = F.array_compact(F.flatten(F.array_compact(F.transform(hits, looked_up))))
+    return F.transform(F.filter(candidates, verified), weighed)
 
 
 def scan_licenses(
@@ -158,20 +193,23 @@ def scan_licenses(
     """
     found = materialize(notice_words(docs, key, text, notices), "license-words")
     rarity = word_rarity(found)
-    matches = F.array(
-        *[
-            F.struct(F.lit(n.label).alias("label"), F.lit(n.key).alias("key_phrase"), _notice_match(n, rarity).alias("match"))
-            for n in notices
-        ]
-    )
-    return found.select(
-        F.col("key").alias(key),
-        "n_words",
-        F.transform(
-            F.filter(matches, lambda m: F.size(m["match"]["places"]) > 0),
-            lambda m: F.struct(m["label"], m["key_phrase"], m["match"]["places"].alias("places"), m["match"]["share"].alias("share")),
-        ).alias("matches"),
-    )
+    index = notice_index(notices, rarity)
+    constant = F.from_json(F.lit(json.dumps(index)), INDEX)
+
+    def by_notice(index: Column, matches: Column) -> Column:
+        def of(number: Column) -> Column:
+            own = F.filter(matches, lambda m: m["notice"] == number)
+            notice = F.get(index["notices"], number)
+            return F.struct(
+                notice["label"].alias("label"), notice["key"].alias("key_phrase"),
+                F.transform(own, lambda m: m["place"]).alias("places"),
+                F.array_max(F.transform(own, lambda m: m["share"])).alias("share"),
+            )
+
+        return F.transform(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["notice"]))), of)
+
+    matched = found.select("key", "n_words", _matches(constant, sorted(index["postings"])).alias("matches"))
+    return matched.select(F.col("key").alias(key), "n_words", by_notice(constant, F.col("matches")).alias("matches"))
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
