@@ -50,11 +50,28 @@ def test_top_k_equals_brute_force_with_ties_and_odd_vectors(spark):
     assert topk_search.top_k(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_top_k_over_many_shards_and_lengths(spark, monkeypatch):
+    monkeypatch.setattr(topk_search, "SHARD_ROWS", 60)
+    monkeypatch.setattr(topk_search, "LEAF_ROWS", 7)
+    random_ = np.random.default_rng(8)
+    # Few vectors have three numbers, so most shards hold none of them.
+    points = {n: random_.integers(-9, 10, 3 if n % 100 == 0 else 4).astype(float) for n in range(900)}
+    table = spark.createDataFrame([(n, p.tolist()) for n, p in points.items()], "id long, vector array<double>")
+    found = topk_search.top_k(table, F.col("id") % 20 == 0, k=10).collect()
+    expected = []
+    for q in range(0, 900, 20):
+        others = ((-float(points[q] @ p), n) for n, p in points.items() if n != q and len(p) == len(points[q]))
+        expected += [(q, rank, n, -s) for rank, (s, n) in enumerate(sorted(others)[:10], 1)]
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_ball_tree_search_prunes_by_the_shared_score():
     random_ = np.random.default_rng(5)
     points, queries = random_.normal(size=(1000, 4)), random_.normal(size=(20, 4))
     everything = np.sort(queries @ points.T, axis=1)[:, ::-1]
-    who, _, scores = topk_search.search_tree(points, np.arange(1000), queries, np.arange(20) + 5000, everything[:, 2], 5)
+    tree = topk_search.BallTree.load(topk_search.ball_tree(points, np.arange(1000)).dump())
+    who, ids, scores = topk_search.search_tree(tree, queries, np.arange(20) + 5000, everything[:, 2], 5)
+    assert np.allclose((queries[who] * points[ids]).sum(axis=1), scores)
     assert all(np.allclose(scores[who == q][:3], everything[q, :3]) for q in range(20))
 
 
