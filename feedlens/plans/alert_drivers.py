@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,16 +20,19 @@ DIMENSIONS = ("os", "gender", "age", "country", "city", "source")
 def _segment_values(log: DataFrame, buckets: DataFrame, counts: dict, users: str, dimensions, every_seconds: int) -> DataFrame:
     """Distinct users and ``counts`` per bucket, dimension and segment, for the given ``buckets`` alone."""
     rows = join_small(log.withColumn("bucket", floor_time("time", every_seconds)), buckets, "bucket", "left_semi")
-    # Events are summed per user before each is listed under its six segments.
-    per_user = rows.groupBy("bucket", "user_id", *dimensions).agg(*[c.alias(n) for n, c in counts.items()])
-    # Grouping needs a key for the missing value that no text can equal.
-    labels = F.array(*[
-        F.struct(F.lit(d).alias("dimension"), F.coalesce(F.concat(F.lit("="), F.col(d).cast("string")), F.lit("")).alias("key"))
-        for d in dimensions
-    ])
-    listed = per_user.select("bucket", "user_id", *counts, F.explode(labels).alias("label"))
-    per_segment = listed.groupBy("bucket", "label.dimension", "label.key", "user_id").agg(*[F.sum(n).alias(n) for n in counts])
-    return per_segment.groupBy("bucket", "dimension", "key").agg(F.count(F.lit(1)).alias(users), *[F.sum(n).alias(n) for n in counts])
+    # Events are summed per user before each is counted under its six segments.
+    per_user = materialize(rows.groupBy("bucket", "user_id", *dimensions).agg(*[c.alias(n) for n, c in counts.items()]), "alert-users")
+    sums = [F.sum(n).alias(n) for n in counts]
+
+    def segments(dimension: str) -> DataFrame:
+        # Grouping needs a key for the missing value that no text can equal.
+        key = F.coalesce(F.concat(F.lit("="), F.col(dimension).cast("string")), F.lit(""))
+        members = per_user.groupBy("bucket", key.alias("key"), "user_id").agg(*sums)
+        found = members.groupBy("bucket", "key").agg(F.count(F.lit(1)).alias(users), *sums)
+        return found.withColumn("dimension", F.lit(dimension))
+
+    # One dimension at a time: a task that grouped all six would hold every user six times.
+    return reduce(DataFrame.unionByName, map(segments, dimensions))
 
 
 def alert_drivers(
