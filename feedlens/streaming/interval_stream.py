@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.expressions import floor_time, safe_ratio, utc_date
+from feedlens.functions.joins import join_small
 from feedlens.session import complete_parts
 
 FLAGS = ("is_like", "is_view", "has_receiver")
@@ -187,7 +188,8 @@ class CorrectedCounts(BucketCounts):
         by_day.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "closing").parquet(filed)
         touched = spark.read.option("basePath", filed).parquet(*[f"{filed}/day={day}" for day in days])
         # A closing that is carried out again must not see later ones.
-        counts = touched.where(F.col("closing") <= closing.number).join(new.select("ts").distinct(), "ts", "left_semi")
+        # Joined by a shuffle on ``ts``, all users of a bucket would meet in one task.
+        counts = join_small(touched.where(F.col("closing") <= closing.number), new.select("ts").distinct(), "ts", "left_semi")
         whole = [(F.col(c) + F.col(f"late_{c}")).alias(c) for c in ("rows", *FLAGS)]
         late = [F.sum(F.when(F.col("log") == log, F.col("late_rows")).otherwise(0)).alias(name) for log, name in (("feed", "late_feed"), ("msg", "late_messages"))]
         corrected = counts.groupBy("ts").agg(*late).where("late_feed + late_messages > 0").join(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import os
 import tempfile
 
@@ -16,6 +18,7 @@ from feedlens.plans.alerts import alert_backtest
 from feedlens.schemas import ALERT_METRICS, FEED_SCHEMA, MESSAGE_SCHEMA
 from feedlens.sources.ingest import feed_rejection, split_valid
 from feedlens.sources.tables import read_feed, read_messages
+from feedlens.streaming import interval_stream
 from feedlens.streaming.alerts_stream import read_alerts, read_verdicts, recorded_verdicts
 from feedlens.streaming.ingest_stream import read_ingested, start_feed_ingest
 from feedlens.streaming.interval_stream import BucketCounts, read_log_stream, tagged_events
@@ -225,3 +228,34 @@ def test_batch_alert_backtest_equals_stream_rule_on_final_windows(spark, sf0001)
     # The stream judges with the same rule; on the full series the batch replay is its reference.
     feed, messages = read_feed(spark, sf0001), read_messages(spark, sf0001)
     assert alert_backtest(feed, messages).count() == 6 * interval_metrics(feed, messages).count()
+
+
+def written_log(spark, schema, path, late="0 seconds", files=6):
+    """Sixty rows, one a minute and user, that reached the log ``late``."""
+    time = F.timestamp_seconds(F.lit(1_772_323_200) + F.col("id") * 60)
+    own = {"user_id": F.col("id"), "action": F.lit("view"), "time": time, "received_at": time + F.expr(f"INTERVAL {late}")}
+    columns = [own.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
+    spark.range(60).repartition(files).select(*columns).write.parquet(path)
+
+
+def test_corrections_do_not_gather_a_bucket_in_one_task(spark, scratch, monkeypatch):
+    written_log(spark, FEED_SCHEMA, f"{scratch}/feed", late="1 hour")
+    written_log(spark, MESSAGE_SCHEMA, f"{scratch}/messages")
+    plans = []
+
+    def noted(per_user, metrics=interval_stream.bucket_metrics):
+        with contextlib.redirect_stdout(io.StringIO()) as text:
+            per_user.explain()
+        plans.append(text.getvalue())
+        return metrics(per_user)
+
+    monkeypatch.setattr(interval_stream, "bucket_metrics", noted)
+    logs = read_log_stream(spark, f"{scratch}/feed", FEED_SCHEMA), read_log_stream(spark, f"{scratch}/messages", MESSAGE_SCHEMA)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        query, buckets = run_corrections(*logs, f"{scratch}/store", f"{scratch}/ckpt")
+        query.awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [tuple(r) for r in buckets.corrections(spark).select("late_feed", "users_feed", "users_msg").collect()] == [(15, 15, 15)] * 4
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
