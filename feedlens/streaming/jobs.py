@@ -20,8 +20,8 @@ from feedlens.streaming.ingest_stream import read_ingested, start_feed_ingest
 from feedlens.streaming.interval_stream import BucketCounts, ClosingQuery, CorrectedCounts, read_log_stream, tagged_events
 
 LATENESS_SECONDS = 900
-# Input of one micro-batch, so that a backlog is worked off in steps.
-BATCH_BYTES = 64 << 30
+# Input of one micro-batch for each core, so that a backlog is worked off in steps whose tasks stay small.
+CORE_BYTES = 32 << 20
 RECIPIENT = "chat:analytics-team"
 METRIC_COLUMNS = "ts timestamp, users_feed bigint, users_msg bigint, likes bigint, views bigint, ctr double, messages_sent bigint"
 
@@ -39,9 +39,10 @@ def _log_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFr
     streamed from ``data_dir`` with a file-name filter.
     """
     path = table_path(data_dir, name)
+    step = CORE_BYTES * spark.sparkContext.defaultParallelism
     if is_folder(spark, path):
-        return read_log_stream(spark, path, schema, max_bytes_per_trigger=BATCH_BYTES)
-    return read_log_stream(spark, data_dir, schema, glob=f"{name}.parquet", max_bytes_per_trigger=BATCH_BYTES)
+        return read_log_stream(spark, path, schema, max_bytes_per_trigger=step)
+    return read_log_stream(spark, data_dir, schema, glob=f"{name}.parquet", max_bytes_per_trigger=step)
 
 
 def _streams(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -18,7 +18,7 @@ from feedlens.plans.alerts import alert_backtest
 from feedlens.schemas import ALERT_METRICS, FEED_SCHEMA, MESSAGE_SCHEMA
 from feedlens.sources.ingest import feed_rejection, split_valid
 from feedlens.sources.tables import read_feed, read_messages
-from feedlens.streaming import interval_stream
+from feedlens.streaming import interval_stream, jobs
 from feedlens.streaming.alerts_stream import read_alerts, read_verdicts, recorded_verdicts
 from feedlens.streaming.ingest_stream import read_ingested, start_feed_ingest
 from feedlens.streaming.interval_stream import BucketCounts, read_log_stream, tagged_events
@@ -238,6 +238,14 @@ def written_log(spark, schema, path, late="0 seconds", files=6):
     spark.range(60).repartition(files).select(*columns).write.parquet(path)
 
 
+def test_a_backlog_is_read_in_steps(spark, scratch, monkeypatch):
+    written_log(spark, FEED_SCHEMA, f"{scratch}/data/feed_actions.parquet")
+    monkeypatch.setattr(jobs, "CORE_BYTES", 1)
+    assert jobs.stream_ingest_feed(spark, f"{scratch}/data", f"{scratch}/space").count() == 60
+    steps = [n for n in os.listdir(f"{scratch}/space/checkpoints/stream_ingest/feed_log/commits") if n.isdigit()]
+    assert len(steps) == 6
+
+
 def test_corrections_do_not_gather_a_bucket_in_one_task(spark, scratch, monkeypatch):
     written_log(spark, FEED_SCHEMA, f"{scratch}/feed", late="1 hour")
     written_log(spark, MESSAGE_SCHEMA, f"{scratch}/messages")
