@@ -12,7 +12,8 @@ them, so links grow with the fingerprints and not with the pairs.
 
 Fingerprints without any neighbour emit nothing: three bits touch at most three
 of the eight bytes, so a neighbour agrees on the other five, which a grouping by
-five bytes rules out at a fraction of the cost.
+five bytes rules out at a fraction of the cost. The others flip only bits that
+differ within one of their groups, as those alone can lead to a neighbour.
 """
 
 from __future__ import annotations
@@ -60,19 +61,23 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", shing
 
 
 def _possible_neighbours(prints: DataFrame) -> DataFrame:
-    """Fingerprints that agree with another one on five of the eight bytes."""
+    """Fingerprints that agree with another one on five of the eight bytes, and the bits ``free`` in which a neighbour may differ."""
     masks = []
     for erased in combinations(range(8), MAX_DISTANCE):
         kept = bytes(0 if byte in erased else 0xFF for byte in range(8))
         bits = F.lit(int.from_bytes(kept, "big", signed=True)).cast("long")
         masks.append(F.struct(F.lit(len(masks)).alias("n"), bits.alias("bits")))
-    # A fingerprint meets the others under every mask, so each group keeps only its extremes until it proves mixed.
+    # A fingerprint meets the others under every mask, so each group keeps only its common bits until it proves mixed.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = prints.repartition(tasks, "fingerprint").select("fingerprint", F.explode(F.array(*masks)).alias("mask"))
     keyed = spread.select("fingerprint", F.col("mask.n").alias("n"), F.col("fingerprint").bitwiseAND(F.col("mask.bits")).alias("part"))
-    extremes = keyed.groupBy("n", "part").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
-    mixed = materialize(extremes.where("low <> high").select("n", "part"), "simhash-mixed")
-    return keyed.join(mixed, ["n", "part"], "left_semi").select("fingerprint").distinct()
+    groups = keyed.groupBy("n", "part").agg(
+        F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varied"), F.count(F.lit(1)).alias("members")
+    )
+    # Two members differ in exactly the varied bits.
+    close = (F.col("members") > 2) | (F.bit_count("varied") <= MAX_DISTANCE)
+    mixed = materialize(groups.where("varied <> 0").where(close).select("n", "part", "varied"), "simhash-mixed")
+    return keyed.join(mixed, ["n", "part"]).groupBy("fingerprint").agg(F.bit_or("varied").alias("free"))
 
 
 def _flip(value: Column, bit: Column) -> Column:
@@ -86,13 +91,14 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     would, with one link per member of each meeting.
     """
     near = materialize(_possible_neighbours(prints), "simhash-near")
-    one = near.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("i")).withColumn(
+    bits = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit("free", bit) == 1)
+    one = near.select("fingerprint", bits.alias("bits")).select("fingerprint", "bits", F.explode("bits").alias("i")).withColumn(
         "value", _flip(F.col("fingerprint"), F.col("i"))
     )
     within_one = one.select("value", "fingerprint").unionByName(near.select(F.col("fingerprint").alias("value"), "fingerprint"))
     hosts = within_one.groupBy("value").agg(F.min("fingerprint").alias("host"))
-    even = one.where(F.bit_count("fingerprint") % 2 == 0).where("i < 63")
-    two = even.select("fingerprint", "value", F.explode(F.sequence(F.col("i") + 1, F.lit(63))).alias("j")).select(
+    even = one.where(F.bit_count("fingerprint") % 2 == 0)
+    two = even.select("fingerprint", "value", F.explode(F.filter("bits", lambda bit: bit > F.col("i"))).alias("j")).select(
         _flip(F.col("value"), F.col("j")).alias("value"), "fingerprint"
     )
     # Spark judges the size of ``hosts`` by its input, which exploding has outgrown, so it must not send it to all tasks.

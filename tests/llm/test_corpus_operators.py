@@ -228,6 +228,15 @@ def test_simhash_groups_equal_brute_force(spark, odd_docs):
     assert odd.count() == odd_docs.count() and simhash_dedup.simhash_groups(odd_docs.limit(0)).count() == 0
 
 
+def test_only_bits_that_differ_among_likely_neighbours_are_flipped(spark):
+    low, spread, other = 0b111, 1 << 40 | 1 << 33 | 1 << 20, 0x0F0F0F0F00000000
+    prints = spark.createDataFrame([(p,) for p in (0, low, spread, other, other ^ 0b11111)], "fingerprint long")
+    found = {tuple(r) for r in simhash_dedup._possible_neighbours(prints).collect()}
+    assert found == {(0, low | spread), (low, low), (spread, spread)}
+    links = {frozenset(r) for r in simhash_dedup.fingerprint_links(prints).collect()}
+    assert links == {frozenset((0, low)), frozenset((0, spread))}
+
+
 def test_fingerprint_bits_follow_the_shingle_hashes(spark):
     text = "Ä One two\tTHREE four  five two three four"
     parts = re.sub("[A-Z]+", lambda m: m[0].lower(), text).split()
